@@ -20,7 +20,11 @@ PARTITIONS = list(schemas.ARCHIVE_PARTITIONS)
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ARCHIVE.fields])
+    """Archive column types; ``timestamp`` keeps its stored width (INT, or BIGINT when
+    the archive was written from parsed topic fixes that may lie past 2038)."""
+    return df.select(*[F.col(f.name) if f.name == "timestamp"
+                       else F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in schemas.ARCHIVE.fields])
 
 
 def scan(spark: SparkSession, root: str) -> DataFrame:

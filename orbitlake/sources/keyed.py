@@ -81,17 +81,18 @@ class KeyedTable:
             .select(*schema.fieldNames())
 
     def upsert(self, rows: DataFrame, version: int | None = None,
-               prefer: Sequence[str] | None = None) -> int:
+               prefer: Sequence[str] | None = None, null_keys: bool = False) -> int:
         """Write rows as one version; within the write, the greatest ``prefer`` row wins per key.
 
-        Rows with a NULL key are rejected, as a keyed store would reject them.
+        Rows with a NULL key are rejected, as a keyed store would reject them,
+        unless ``null_keys`` allows NULL as a key value.
         """
         schema, key = self.definition()
         version = version if version is not None else time.time_ns() // 1000
-        present = F.col(key[0]).isNotNull()
-        for k in key[1:]:
-            present = present & F.col(k).isNotNull()
-        keyed = rows.where(present)
+        keyed = rows
+        if not null_keys:
+            for k in key:
+                keyed = keyed.where(F.col(k).isNotNull())
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         shaped = keyed.select(*cols)
