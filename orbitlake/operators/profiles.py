@@ -14,12 +14,12 @@ from orbitlake.functions.timecols import hour_start, utc_date
 from orbitlake.operators.envelopes import nearest_rank
 from orbitlake.operators.rollups import names_per_satellite
 
-_ONE = F.lit(1)
+
 
 
 def null_profile(table: DataFrame) -> DataFrame:
     """NULL and NaN counts for every column of a table, in one scan."""
-    aggs = [F.count(_ONE).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(table.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
@@ -39,16 +39,16 @@ def null_profile(table: DataFrame) -> DataFrame:
 def duplicate_fixes(archive: DataFrame) -> DataFrame:
     """(satid, timestamp) keys archived more than once, with the number of distinct rows."""
     keyed = archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-    per_row = keyed.groupBy(*archive.columns).agg(F.count(_ONE).alias("_copies"))
+    per_row = keyed.groupBy(*archive.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (per_row.groupBy("satid", "timestamp")
-            .agg(F.sum("_copies").alias("rows"), F.count(_ONE).alias("variants"))
+            .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
             .where(F.col("rows") > 1))
 
 
 def archive_partition_stats(archive: DataFrame) -> DataFrame:
     """Rows, satellites and time range per hourly archive partition."""
     return (archive.groupBy("year", "month", "day", "hour")
-            .agg(F.count(_ONE).alias("rows"), F.count_distinct("satid").alias("satellites"),
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("satid").alias("satellites"),
                  F.min("timestamp").alias("min_timestamp"),
                  F.max("timestamp").alias("max_timestamp")))
 
@@ -60,7 +60,7 @@ def satname_history(archive: DataFrame) -> DataFrame:
     per_name = (named.groupBy("satid", "satname")
                 .agg(F.min("timestamp").cast("long").alias("first_seen"),
                      F.max("timestamp").cast("long").alias("last_seen"),
-                     F.count(_ONE).alias("fixes")))
+                     F.count(F.lit(1)).alias("fixes")))
     return names_per_satellite(per_name)
 
 
@@ -68,7 +68,7 @@ def fix_rate_hourly(archive: DataFrame) -> DataFrame:
     """Rows and distinct fix times per satellite and UTC hour."""
     keyed = archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
     return (keyed.groupBy("satid", hour_start(F.col("timestamp")).alias("hour"))
-            .agg(F.count(_ONE).alias("rows"),
+            .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("timestamp").alias("distinct_timestamps")))
 
 
@@ -77,7 +77,7 @@ def hourly_speed_profile(archive: DataFrame) -> DataFrame:
     keyed = archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull()
                           & F.col("speed_km_s").isNotNull())
     return (keyed.groupBy("satid", hour_start(F.col("timestamp")).alias("hour"))
-            .agg(F.count(_ONE).alias("fixes"), F.avg("speed_km_s").alias("avg_speed"),
+            .agg(F.count(F.lit(1)).alias("fixes"), F.avg("speed_km_s").alias("avg_speed"),
                  F.min("speed_km_s").alias("min_speed"), F.max("speed_km_s").alias("max_speed")))
 
 
@@ -87,7 +87,7 @@ def satellite_summary(archive: DataFrame) -> DataFrame:
     ts = F.col("timestamp")
     latest = F.max(F.when(F.col("satname").isNotNull(), F.struct(ts.alias("t"), F.col("satname").alias("n"))))
     return (keyed.groupBy("satid")
-            .agg(F.count(_ONE).alias("fixes"),
+            .agg(F.count(F.lit(1)).alias("fixes"),
                  F.min(ts).cast("long").alias("first_seen"),
                  F.max(ts).cast("long").alias("last_seen"),
                  F.count_distinct(utc_date(ts)).alias("active_days"),
@@ -104,7 +104,7 @@ def altitude_decay_trend(archive: DataFrame) -> DataFrame:
                          & F.col("sataltitude").isNotNull())
     days = F.col("timestamp").cast("double") / 86400.0
     return (used.groupBy("satid")
-            .agg(F.count(_ONE).alias("n"), F.avg("sataltitude").alias("mean_altitude"),
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("sataltitude").alias("mean_altitude"),
                  F.regr_slope(F.col("sataltitude"), days).alias("slope_km_per_day"),
                  F.var_pop(days).alias("_spread"))
             .select("satid", "n", "mean_altitude",
@@ -117,7 +117,7 @@ def altitude_histogram_daily(archive: DataFrame, band_km: int = 50) -> DataFrame
     used = archive.where(F.col("timestamp").isNotNull() & F.col("sataltitude").isNotNull())
     band = (F.floor(F.col("sataltitude") / band_km) * band_km).cast("long")
     return (used.groupBy(utc_date(F.col("timestamp")).alias("day"), band.alias("band_km"))
-            .agg(F.count(_ONE).alias("fixes"), F.count_distinct("satid").alias("satellites")))
+            .agg(F.count(F.lit(1)).alias("fixes"), F.count_distinct("satid").alias("satellites")))
 
 
 def speed_percentiles_daily(archive: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def speed_percentiles_daily(archive: DataFrame) -> DataFrame:
     used = archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull()
                          & s.isNotNull() & ~F.isnan(s))
     return (used.groupBy("satid", utc_date(F.col("timestamp")).alias("day"))
-            .agg(F.count(_ONE).alias("n"), nearest_rank("speed_km_s", 0.5).alias("p50"),
+            .agg(F.count(F.lit(1)).alias("n"), nearest_rank("speed_km_s", 0.5).alias("p50"),
                  nearest_rank("speed_km_s", 0.95).alias("p95")))
 
 
@@ -134,7 +134,7 @@ def inclination_estimate(archive: DataFrame) -> DataFrame:
     """Highest absolute latitude reached per satellite: a lower bound of inclination."""
     lat = F.col("satlatitude")
     used = archive.where(F.col("satid").isNotNull() & lat.isNotNull() & ~F.isnan(lat))
-    return used.groupBy("satid").agg(F.count(_ONE).alias("fixes"),
+    return used.groupBy("satid").agg(F.count(F.lit(1)).alias("fixes"),
                                      F.max(F.abs(lat)).alias("max_abs_lat"))
 
 
@@ -143,7 +143,7 @@ def eclipse_share_daily(archive: DataFrame) -> DataFrame:
     used = archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull()
                          & F.col("eclipsed").isNotNull())
     return (used.groupBy("satid", utc_date(F.col("timestamp")).alias("day"))
-            .agg(F.count(_ONE).alias("fixes"), F.count_if("eclipsed").alias("eclipsed_fixes"))
+            .agg(F.count(F.lit(1)).alias("fixes"), F.count_if("eclipsed").alias("eclipsed_fixes"))
             .withColumn("eclipsed_share", F.col("eclipsed_fixes") / F.col("fixes")))
 
 
@@ -169,4 +169,4 @@ def speed_anomalies(archive: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def api_status_hourly(responses: DataFrame) -> DataFrame:
     """API calls and mean response time per UTC hour and status."""
     return (responses.groupBy(F.date_trunc("hour", "requested_at").alias("hour"), "status")
-            .agg(F.count(_ONE).alias("calls"), F.avg("elapsed_ms").alias("avg_elapsed_ms")))
+            .agg(F.count(F.lit(1)).alias("calls"), F.avg("elapsed_ms").alias("avg_elapsed_ms")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,46 +15,21 @@ from orbitlake.sources import archive, keyed
 from orbitlake.sources.keyed import KeyedTable
 
 
-def _tuple_at_least(cols, values):
-    """Lexicographic (cols) >= (values) as plain comparisons a Parquet reader can push down."""
-    c, v = cols[0], values[0]
-    if len(cols) == 1:
-        return F.col(c) >= F.lit(v)
-    return (F.col(c) > F.lit(v)) | ((F.col(c) == F.lit(v)) & _tuple_at_least(cols[1:], values[1:]))
-
-
-def _tuple_below(cols, values):
-    c, v = cols[0], values[0]
-    if len(cols) == 1:
-        return F.col(c) < F.lit(v)
-    return (F.col(c) < F.lit(v)) | ((F.col(c) == F.lit(v)) & _tuple_below(cols[1:], values[1:]))
-
-
 def hour_range_filter(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Rows whose UTC instant lies in [start, end), both on whole hours.
+    """Rows whose UTC instant lies in [start, end); NULL instants are outside.
 
-    The predicate on year, month, day and hour prunes hourly folders of a
-    partitioned archive and skips row groups of a flat one; the predicate on
-    ``datetime`` then keeps the exact range.
+    On a flat table the comparison on ``datetime`` is pushed to the Parquet
+    reader, which skips row groups outside the range; a partitioned archive
+    is read with ``archive.range_scan``, which also prunes hour folders.
     """
-    s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
-    parts = ["year", "month", "day", "hour"]
-    folders = (_tuple_at_least(parts, [s.year, s.month, s.day, s.hour])
-               & _tuple_below(parts, [e.year, e.month, e.day, e.hour]))
-    lo = F.lit(s.replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
-    hi = F.lit(e.replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
-    return rows.where(folders).where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
+    lo, hi = archive.instant_literal(start), archive.instant_literal(end)
+    return rows.where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
 
 
 def day_range_filter(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Rows of the UTC days [first_day, last_day], by folder and by epoch time."""
-    after = last_day + timedelta(days=1)
-    parts = ["year", "month", "day"]
-    folders = (_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
-               & _tuple_below(parts, [after.year, after.month, after.day]))
-    lo = int(datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc).timestamp())
-    hi = int(datetime(after.year, after.month, after.day, tzinfo=timezone.utc).timestamp())
-    return rows.where(folders).where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    """Rows whose epoch time falls on the UTC days [first_day, last_day]."""
+    lo, hi = archive.day_bounds(first_day, last_day)
+    return rows.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
 
 
 def ensure_serving_tables(spark: SparkSession, positions_path: str, daily_path: str,

@@ -353,3 +353,9 @@ def served_track_window(spark: SparkSession, folder: str, satid: int | None = No
         satid, start, end = busiest["satid"], busiest["lo"], busiest["hi"]
     window = served.where((F.col("satid") == satid) & F.col("timestamp").between(start, end))
     return window.orderBy("timestamp")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what query ``name`` returns, over views named like the tables."""
+    from pathlib import Path
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()

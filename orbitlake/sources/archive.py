@@ -8,7 +8,7 @@ Readers drop that level.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +36,59 @@ def scan(spark: SparkSession, root: str) -> DataFrame:
     return _typed(spark.read.option("basePath", root).parquet(root))
 
 
+def _tuple_at_least(cols, values):
+    """Lexicographic (cols) >= (values) as plain comparisons the planner can prune with."""
+    c, v = cols[0], values[0]
+    if len(cols) == 1:
+        return F.col(c) >= F.lit(v)
+    return (F.col(c) > F.lit(v)) | ((F.col(c) == F.lit(v)) & _tuple_at_least(cols[1:], values[1:]))
+
+
+def _tuple_below(cols, values):
+    c, v = cols[0], values[0]
+    if len(cols) == 1:
+        return F.col(c) < F.lit(v)
+    return (F.col(c) < F.lit(v)) | ((F.col(c) == F.lit(v)) & _tuple_below(cols[1:], values[1:]))
+
+
+def instant_literal(moment: datetime):
+    """A TIMESTAMP literal for an aware datetime, independent of the session zone."""
+    utc = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.lit(utc).cast("timestamp_ntz").cast("timestamp")
+
+
+def day_bounds(first_day: date, last_day: date) -> tuple[int, int]:
+    """Epoch seconds [start of first_day, start of the day after last_day) in UTC."""
+    after = last_day + timedelta(days=1)
+    lo = int(datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc).timestamp())
+    hi = int(datetime(after.year, after.month, after.day, tzinfo=timezone.utc).timestamp())
+    return lo, hi
+
+
 def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
-    """Rows whose instant lies in [start, end); only the partitions of that range are listed.
+    """Rows whose instant lies in [start, end), both whole hours, listing only those hours.
 
-    The predicate on the partition columns alone lets the planner prune
+    The predicate on the partition columns alone lets the planner prune hour
     folders before any file is opened; the predicate on ``datetime`` then
     keeps the exact range.
     """
-    df = spark.read.option("basePath", root).parquet(root)
-    folder_hour = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
-                                   F.lit(0), F.lit(0))
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    pruned = df.where((folder_hour >= lo) & (folder_hour < hi))
-    return _typed(pruned.where((F.col("datetime") >= lo) & (F.col("datetime") < hi)))
-
-
-def day_scan(spark: SparkSession, root: str, first_day, last_day) -> DataFrame:
-    """Rows of the UTC days [first_day, last_day], pruned on the partition columns."""
-    df = spark.read.option("basePath", root).parquet(root)
-    folder_day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
-    keep = (folder_day >= F.lit(first_day)) & (folder_day <= F.lit(last_day))
-    return _typed(df.where(keep))
+    s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
+    folders = (_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
+               & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour]))
+    df = spark.read.option("basePath", root).parquet(root).where(folders)
+    lo, hi = instant_literal(start), instant_literal(end)
+    return _typed(df.where((F.col("datetime") >= lo) & (F.col("datetime") < hi)))
+
+
+def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
+    """Rows of the UTC days [first_day, last_day], listing only those days' folders."""
+    after = last_day + timedelta(days=1)
+    parts = PARTITIONS[:3]
+    folders = (_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
+               & _tuple_below(parts, [after.year, after.month, after.day]))
+    lo, hi = day_bounds(first_day, last_day)
+    df = spark.read.option("basePath", root).parquet(root).where(folders)
+    return _typed(df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
 
 
 def append(rows: DataFrame, root: str) -> None:
