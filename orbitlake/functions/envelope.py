@@ -34,10 +34,19 @@ def parse_envelope(text) -> Column:
     return F.from_json(_col(text), schemas.ENVELOPE_CHECKED, _PARSE_OPTIONS)
 
 
-def is_json_object(parsed) -> Column:
-    """True when the parsed text was a JSON object (NULL or corrupt text is not)."""
+def is_json_object(parsed, text) -> Column:
+    """True when ``text`` is a JSON object; ``parsed`` is its ``parse_envelope`` result.
+
+    A field of the wrong type also fills the corrupt-record column while the
+    other fields survive, so a flagged record is checked once more against a
+    schema without typed fields, where only syntax can fail. Records that
+    parse cleanly skip that second look.
+    """
     p = _col(parsed)
-    return F.coalesce(p.isNotNull() & p.getField(schemas.CORRUPT_COLUMN).isNull(), F.lit(False))
+    flagged = p.getField(schemas.CORRUPT_COLUMN).isNotNull()
+    syntax_ok = F.from_json(_col(text), schemas.OBJECT_CHECK, _PARSE_OPTIONS) \
+        .getField(schemas.CORRUPT_COLUMN).isNull()
+    return F.coalesce(p.isNotNull() & (~flagged | syntax_ok), F.lit(False))
 
 
 def envelope_struct(parsed) -> Column:

@@ -17,14 +17,17 @@ from orbitlake.functions.timecols import checked_epoch, epoch_fraction_of
 
 
 def with_parsed(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_env``: the value parsed leniently against the envelope schema."""
-    return records.withColumn("_env", env.parse_envelope(env.decode_value(value_col)))
+    """Add ``_env``, the value parsed leniently against the envelope schema, and
+    ``_obj``, whether the value is a JSON object at all."""
+    text = env.decode_value(value_col)
+    parsed = records.withColumn("_env", env.parse_envelope(text))
+    return parsed.withColumn("_obj", env.is_json_object(F.col("_env"), text))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """One row per record: whether it is a JSON object, its header and fix count."""
     e = F.col("_env")
-    parsed = env.is_json_object(e)
+    parsed = F.col("_obj")
     positions = e.getField("positions")
     info = e.getField("info")
     return with_parsed(records).select(
@@ -59,7 +62,7 @@ def flatten_parsed(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
         *id_cols,
         e.getField("info").getField("satname").alias("satname"),
         e.getField("info").getField("satid").alias("satid"),
-        F.posexplode(F.when(env.is_json_object(e), e.getField("positions"))).alias("pos", "_fix"),
+        F.posexplode(F.when(F.col("_obj"), e.getField("positions"))).alias("pos", "_fix"),
     )
     return exploded.select(*id_cols, "pos", "satname", "satid", *_fix_columns(F.col("_fix")))
 
@@ -90,7 +93,7 @@ def defect_reason(text: Column) -> Column:
         | _bad_number(p.getField("satlongitude"))
         | _bad_number(p.getField("sataltitude"))
         | checked_epoch(p.getField("timestamp")).isNull()))
-    return (F.when(~env.is_json_object(e), F.lit("not_json"))
+    return (F.when(~env.is_json_object(e, text), F.lit("not_json"))
             .when(positions.isNull() | (F.size(positions) == 0), F.lit("no_positions"))
             .when(info.isNull(), F.lit("no_header"))
             .when(info.getField("satid").isNull() | info.getField("satname").isNull(),
@@ -134,7 +137,7 @@ def usable_flags(body: Column) -> tuple[Column, Column]:
     lenient parse decides, and such an object necessarily holds a key.
     """
     keys = env.object_keys(body)
-    lenient = env.is_json_object(env.parse_envelope(body))
+    lenient = env.is_json_object(env.parse_envelope(body), body)
     usable = F.when(keys.isNotNull(), F.size(keys) > 0).otherwise(lenient)
     has_positions = F.when(keys.isNotNull(), F.array_contains(keys, "positions")) \
         .otherwise(lenient & body.rlike(r'"positions"\s*:'))
@@ -161,7 +164,7 @@ def publishable_messages(responses: DataFrame) -> DataFrame:
 def response_fixes(responses: DataFrame) -> DataFrame:
     """Flat fixes of successful responses, parsed as topic records are."""
     ok = responses.where(F.col("status") == 200)
-    parsed = ok.withColumn("_env", env.parse_envelope(F.col("body")))
+    parsed = with_parsed(ok, "body")
     flat = flatten_parsed(parsed, ["request_id", "requested_at"])
     return flat.select("request_id", "pos", "requested_at", "satname", "satid", "satlatitude",
                        "satlongitude", "sataltitude", "timestamp", "eclipsed")
@@ -170,7 +173,7 @@ def response_fixes(responses: DataFrame) -> DataFrame:
 def encode_envelopes(records: DataFrame) -> DataFrame:
     """Re-serialise every parsed record as JSON with explicit nulls."""
     e = F.col("_env")
-    parsed = with_parsed(records).where(env.is_json_object(e))
+    parsed = with_parsed(records).where(F.col("_obj"))
     return parsed.select("offset", env.encode_envelope(env.envelope_struct(e)).alias("value_out"))
 
 
@@ -184,7 +187,7 @@ def envelope_report(records: DataFrame) -> DataFrame:
     positions = e.getField("positions")
     first, second = F.get(positions, 0), F.get(positions, 1)
     parsed = with_parsed(records).where(
-        env.is_json_object(e) & (F.size(positions) >= 2) & first.isNotNull() & second.isNotNull())
+        F.col("_obj") & (F.size(positions) >= 2) & first.isNotNull() & second.isNotNull())
     distance = geo.ground_distance_km(first.getField("satlatitude"), first.getField("satlongitude"),
                                       second.getField("satlatitude"),
                                       second.getField("satlongitude"))
