@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitlake.session import checkpoint_root
+
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_NULL_CHUNK = 1 << 20
 _NULL_TIME_BUCKET = -(1 << 62)
@@ -52,7 +54,8 @@ def _bucketed(df: DataFrame, track: Sequence[str], time_col: str, tiebreak: Sequ
 def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str,
                       tiebreak: Sequence[str], carry: dict[str, str],
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      null_chunk: int = DEFAULT_NULL_CHUNK) -> DataFrame:
+                      null_chunk: int = DEFAULT_NULL_CHUNK,
+                      materialize: bool = False) -> DataFrame:
     """Attach, for every row, columns of the preceding row of its track.
 
     Rows are ordered by ``time_col`` (NULL first) and then by ``tiebreak``.
@@ -60,22 +63,37 @@ def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str,
     previous row; they are NULL on a track's first row. NULL track values
     form one track. Rows tied on the whole order are taken in an arbitrary
     but fixed order.
+
+    The bucketed input is read twice (rows and bucket summaries). When it is
+    expensive to recompute - parsed JSON, say - ``materialize`` writes the
+    shuffled buckets once to the checkpoint folder (a reliable checkpoint
+    that keeps the partitioning, so neither read shuffles again); cheap
+    inputs such as Parquet columns or a cached micro-batch are simply read
+    twice.
     """
     keyed, key_names = _bucketed(df, track, time_col, tiebreak, bucket_seconds, null_chunk)
     part = key_names + ["_b1", "_b2"]
     order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in carry.items()])
 
-    # One shuffle of the full input; both branches below read it.
+    # The full input is shuffled once. The bucket summaries are taken from the
+    # window's output, which is already clustered and sorted by bucket, so they
+    # need neither a second shuffle nor a sort; they carry every column so that
+    # both consumers share one exchange.
     shuffled = keyed.repartition(*part)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        shuffled = shuffled.checkpoint()
     inner = shuffled.withColumn("_lp", F.lag(payload).over(Window.partitionBy(*part).orderBy(*order)))
 
     sort_key = [F.col(time_col)] + [F.col(c) for c in tiebreak]
-    tails = (shuffled.groupBy(*part)
-             .agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(sort_key)],
-                                 payload.alias("_p"))).alias("_last")))
+    whole = F.struct(*[F.col(c) for c in keyed.columns]).alias("_r")
+    tails = (inner.groupBy(*part)
+             .agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(sort_key)], whole))
+                  .alias("_last")))
+    last_payload = F.struct(*[F.col(f"_last._r.{src}").alias(dst) for dst, src in carry.items()])
     bucket_order = Window.partitionBy(*key_names).orderBy("_b1", "_b2")
-    handoff = tails.select(*part, F.lag(F.col("_last._p")).over(bucket_order).alias("_bp"))
+    handoff = tails.select(*part, F.lag(last_payload).over(bucket_order).alias("_bp"))
 
     joined = inner.join(handoff, on=part, how="left")
     prev = F.coalesce(F.col("_lp"), F.col("_bp"))

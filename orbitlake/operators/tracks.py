@@ -26,10 +26,14 @@ ARCHIVE_TIEBREAK = ("_row_hash",)
 
 
 def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                      bucket_seconds: int = 3600) -> DataFrame:
-    """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track."""
+                      bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
+    """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track.
+
+    Pass ``materialize=True`` when ``fixes`` is costly to recompute, such as
+    fixes parsed from topic JSON.
+    """
     return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS,
-                             bucket_seconds=bucket_seconds)
+                             bucket_seconds=bucket_seconds, materialize=materialize)
 
 
 def speed_column():
@@ -43,20 +47,22 @@ def ground_km_column():
 
 
 def with_orbital_speed(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
     """Add ``speed_km_s`` between each fix and the previous fix of its track."""
-    prev = with_previous_fix(fixes, track, tiebreak, bucket_seconds)
+    prev = with_previous_fix(fixes, track, tiebreak, bucket_seconds, materialize)
     return prev.withColumn("speed_km_s", speed_column()).drop(*PREVIOUS)
 
 
 def previous_fix(fixes: DataFrame) -> DataFrame:
     """Each topic fix with the previous latitude, longitude and time of its track."""
-    return with_previous_fix(fixes).select("offset", "pos", "satid", "timestamp", *PREVIOUS)
+    return with_previous_fix(fixes, materialize=True).select("offset", "pos", "satid", "timestamp",
+                                                             *PREVIOUS)
 
 
 def orbital_speed_track(fixes: DataFrame) -> DataFrame:
     """Whole-track orbital speed of every topic fix."""
-    return with_orbital_speed(fixes).select("offset", "pos", "satid", "timestamp", "speed_km_s")
+    return with_orbital_speed(fixes, materialize=True).select("offset", "pos", "satid", "timestamp",
+                                                              "speed_km_s")
 
 
 def micro_batch_id(broker_time, batch_seconds: int = 30):
@@ -68,19 +74,19 @@ def orbital_speed_per_batch(fixes_with_broker_time: DataFrame, batch_seconds: in
     """Speeds as a micro-batch job computes them: each batch is its own set of tracks."""
     batched = fixes_with_broker_time.withColumn(
         "batch_id", micro_batch_id(F.col("broker_time"), batch_seconds))
-    sped = with_orbital_speed(batched, track=("satid", "batch_id"))
+    sped = with_orbital_speed(batched, track=("satid", "batch_id"), materialize=True)
     return sped.select("offset", "pos", "batch_id", "satid", "timestamp", "speed_km_s")
 
 
 def ground_distance_pairs(fixes: DataFrame) -> DataFrame:
     """Surface distance from the previous fix of the track to each fix."""
-    return with_previous_fix(fixes).select("offset", "pos", "satid",
-                                           ground_km_column().alias("ground_km"))
+    return with_previous_fix(fixes, materialize=True).select(
+        "offset", "pos", "satid", ground_km_column().alias("ground_km"))
 
 
 def ground_speed_track(fixes: DataFrame) -> DataFrame:
     """Surface distance, elapsed seconds and ground speed from the previous fix."""
-    prev = with_previous_fix(fixes)
+    prev = with_previous_fix(fixes, materialize=True)
     ground = ground_km_column()
     elapsed = F.col("timestamp") - F.col("prev_timestamp")
     speed = F.when(ground.isNotNull() & elapsed.isNotNull(), geo.ground_speed(ground, elapsed))

@@ -87,7 +87,7 @@ def topic_backfill(spark: SparkSession, records: DataFrame, archive_root: str) -
     """Rebuild an archive from the whole topic with whole-track speeds, replacing it."""
     use_utc(spark)
     fixes = envelopes.flatten_positions(records)
-    sped = tracks.with_orbital_speed(fixes)
+    sped = tracks.with_orbital_speed(fixes, materialize=True)
     archive.replace(tracks.archive_rows(sped), archive_root)
 
 

@@ -111,7 +111,7 @@ def ground_speed_track(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_position(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.latest_position(tracks.with_orbital_speed(_fixes(spark, folder)))
+    return tracks.latest_position(tracks.with_orbital_speed(_fixes(spark, folder), materialize=True))
 
 
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_stats_whole_track(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.daily_stats(tracks.with_orbital_speed(_fixes(spark, folder)))
+    return rollups.daily_stats(tracks.with_orbital_speed(_fixes(spark, folder), materialize=True))
 
 
 def topic_backfill_batch(spark: SparkSession, folder: str) -> DataFrame:
