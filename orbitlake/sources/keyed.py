@@ -1,7 +1,7 @@
 """Keyed serving tables with upsert, on plain Parquet.
 
 Parquet files cannot be updated in place, so a keyed table is a folder of
-write versions: every upsert writes its rows under ``v=<version>`` and a
+write versions: every upsert writes its rows under ``write_version=<n>`` and a
 read keeps, per key, the row of the greatest version (``max_by`` with
 partial aggregation). Rewriting the same version replaces it, which makes a
 replayed micro-batch harmless. The declared schema lives in ``_schema.json``;
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from orbitlake.sources import fs
 
-VERSION = "v"
+VERSION = "write_version"
 
 
 class KeyedTable:

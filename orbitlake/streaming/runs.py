@@ -30,8 +30,17 @@ def batch_version(base: int, batch_id: int) -> int:
 
 
 def start_and_wait(writer, trigger: dict | None):
-    """Start a stream with the given trigger; block until a bounded trigger finishes."""
-    trigger = trigger or {"processingTime": "30 seconds"}
+    """Start a stream with the given trigger; block until a bounded trigger finishes.
+
+    ``{"drain": True}`` runs back-to-back micro-batches until everything
+    available is processed and then stops the query.
+    """
+    trigger = dict(trigger or {"processingTime": "30 seconds"})
+    if trigger.pop("drain", False):
+        query = writer.trigger(processingTime="0 seconds").start()
+        query.processAllAvailable()
+        query.stop()
+        return query
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
