@@ -91,14 +91,29 @@ def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) ->
     return _typed(df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
 
 
+def _writers(rows: DataFrame) -> int:
+    """Number of writing tasks: the session's shuffle width.
+
+    Given explicitly, so adaptive execution does not merge a small batch
+    into a single task that would then create every hour folder in turn.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def append(rows: DataFrame, root: str) -> None:
     """Append rows; each hour folder receives the rows of its UTC hour."""
     rows.select(*schemas.ARCHIVE_COLUMNS).write.mode("append").partitionBy(*PARTITIONS).parquet(root)
 
 
 def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
-    """Write one micro-batch so that a replay of the same batch replaces it."""
-    (rows.select(*schemas.ARCHIVE_COLUMNS).withColumn("ingest_batch", F.lit(batch_tag))
+    """Write one micro-batch so that a replay of the same batch replaces it.
+
+    Rows are clustered by hour first, so each hour folder receives one file
+    per batch instead of one per task; the trigger bounds a batch, and so an
+    hour's share of it.
+    """
+    (rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
+     .withColumn("ingest_batch", F.lit(batch_tag))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS, "ingest_batch").parquet(root))
 
@@ -115,7 +130,8 @@ def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame
     joined = rows.join(spec, [rows[c].eqNullSafe(spec[c]) for c in PARTITIONS], "left") \
         .drop(*[spec[c] for c in PARTITIONS])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.ARCHIVE_COLUMNS]), F.col("_files"))
-    return joined.withColumn("_file", salt).repartition(*PARTITIONS, "_file").drop("_files", "_file")
+    return (joined.withColumn("_file", salt).repartition(_writers(rows), *PARTITIONS, "_file")
+            .drop("_files", "_file"))
 
 
 def rewrite(spark: SparkSession, rows: DataFrame, target: str,
