@@ -359,3 +359,33 @@ def reference_sql(name: str) -> str:
     """DuckDB SQL stating what query ``name`` returns, over views named like the tables."""
     from pathlib import Path
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
+# -- orbit analyses ------------------------------------------------------------------
+def orbit_period_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import orbits
+    return orbits.orbit_period_estimate(_archive(spark, folder))
+
+
+def orbit_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import orbits
+    from orbitlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return orbits.orbit_fit(_archive(spark, folder))
+
+
+def orbit_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import orbits
+    from orbitlake.session import checkpoint_root
+    checkpoint_root(spark)
+    return orbits.orbit_clusters(_archive(spark, folder))
+
+
+def maneuver_detection(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import orbits
+    return orbits.maneuver_detection(_archive(spark, folder))
+
+
+def speed_model_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import orbits
+    return orbits.speed_model_anomalies(_archive(spark, folder))

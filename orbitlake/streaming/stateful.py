@@ -8,8 +8,11 @@ the group.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -17,6 +20,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from orbitlake.functions.geo import EARTH_RADIUS_KM
 from orbitlake.functions.timecols import utc_date
 
+# Functions of this module run inside Python workers; ship their code with
+# the task so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPEED_OUTPUT = ("offset long, pos int, satid int, satname string, timestamp long, "
                 "sataltitude double, speed_km_s double")
 STATE_SCHEMA = "timestamp long, offset long, pos int, satlatitude double, satlongitude double, " \
