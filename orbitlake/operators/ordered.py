@@ -76,10 +76,11 @@ def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str,
     order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in carry.items()])
 
-    # The full input is shuffled once. The bucket summaries are taken from the
-    # window's output, which is already clustered and sorted by bucket, so they
-    # need neither a second shuffle nor a sort; they carry every column so that
-    # both consumers share one exchange.
+    # The full input is shuffled once, for the window. Bucket summaries come
+    # either from a checkpoint of that shuffle (already clustered and sorted by
+    # bucket: no further exchange or sort) or, for cheap inputs, from a second
+    # read aggregated partially inside each task, so that only one summary
+    # row per bucket and task crosses the network.
     shuffled = keyed.repartition(*part)
     if materialize:
         checkpoint_root(df.sparkSession)
@@ -87,11 +88,11 @@ def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str,
     inner = shuffled.withColumn("_lp", F.lag(payload).over(Window.partitionBy(*part).orderBy(*order)))
 
     sort_key = [F.col(time_col)] + [F.col(c) for c in tiebreak]
-    whole = F.struct(*[F.col(c) for c in keyed.columns]).alias("_r")
-    tails = (inner.groupBy(*part)
-             .agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(sort_key)], whole))
+    summary_source = inner if materialize else keyed
+    tails = (summary_source.groupBy(*part)
+             .agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(sort_key)], payload.alias("_p")))
                   .alias("_last")))
-    last_payload = F.struct(*[F.col(f"_last._r.{src}").alias(dst) for dst, src in carry.items()])
+    last_payload = F.col("_last._p")
     bucket_order = Window.partitionBy(*key_names).orderBy("_b1", "_b2")
     handoff = tails.select(*part, F.lag(last_payload).over(bucket_order).alias("_bp"))
 

@@ -188,3 +188,16 @@ def out_of_order_arrivals(fixes: DataFrame, offset_bucket: int = 1 << 16) -> Dat
     late = with_max.where(F.col("timestamp") < F.col("earlier_max"))
     return late.select("offset", "pos", "satid", "timestamp", "earlier_max",
                        (F.col("earlier_max") - F.col("timestamp")).alias("lateness_s"))
+
+
+def archive_speed_gaps(archive: DataFrame) -> DataFrame:
+    """Per satellite and UTC day: archived fixes, stored speeds, whole-track speeds, and
+    the fixes whose stored speed is NULL although the whole track gives one - the
+    speeds a micro-batch boundary dropped and a backfill would restore."""
+    rows = with_previous_fix(with_row_hash(archive), tiebreak=ARCHIVE_TIEBREAK) \
+        .withColumn("track_speed", speed_column())
+    known = rows.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
+    lost = F.col("speed_km_s").isNull() & F.col("track_speed").isNotNull()
+    return (known.groupBy("satid", utc_date(F.col("timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("fixes"), F.count("speed_km_s").alias("stored_speeds"),
+                 F.count("track_speed").alias("track_speeds"), F.count_if(lost).alias("recoverable")))

@@ -389,3 +389,7 @@ def maneuver_detection(spark: SparkSession, folder: str) -> DataFrame:
 def speed_model_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from orbitlake.operators import orbits
     return orbits.speed_model_anomalies(_archive(spark, folder))
+
+
+def archive_speed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tracks.archive_speed_gaps(_archive(spark, folder))

@@ -140,3 +140,14 @@ def test_encode_round_trip(spark):
         x, y = a[k].asDict(recursive=True), b[k].asDict(recursive=True)
         x.pop("_corrupt_record"), y.pop("_corrupt_record")
         assert repr(x) == repr(y)
+
+
+def test_archive_speed_gaps(spark):
+    from tests.fixtures import archive_rows
+    # A made-up track whose second batch lost the speed of its first fix.
+    rows = [("S", 1, 0.0, 0.0, 400.0, T + 20, False, None),
+            ("S", 1, 0.0, 1.0, 410.0, T + 30, False, 11.8),
+            ("S", 1, 0.0, 2.0, 420.0, T + 40, False, None),
+            ("S", 1, 0.0, 3.0, 430.0, T + 50, False, 11.9)]
+    got = tracks.archive_speed_gaps(archive_rows(spark, rows)).collect()
+    assert [(r.fixes, r.stored_speeds, r.track_speeds, r.recoverable) for r in got] == [(4, 2, 3, 1)]
