@@ -15,6 +15,6 @@ d AS (
             + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2) AS h
   FROM l WHERE pts IS NOT NULL)
 SELECT satid, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day,
-       sum(6371.0 * 2 * asin(sqrt(least(greatest(h, 0.0), 1.0)))) AS distance_km,
+       sum(6371.0 * 2 * asin(sqrt(CASE WHEN h IS NULL THEN NULL WHEN isnan(h) THEN h ELSE least(greatest(h, 0.0), 1.0) END))) AS distance_km,
        CAST(sum(ts - pts) AS BIGINT) AS seconds, count(*) AS pairs
 FROM d GROUP BY satid, day
