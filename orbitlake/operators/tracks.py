@@ -114,14 +114,31 @@ def archive_track_speed(archive: DataFrame) -> DataFrame:
                        "sataltitude", "speed_km_s")
 
 
-def latest_position(fixes_with_speed: DataFrame) -> DataFrame:
-    """Each satellite's newest fix (by time, then offset, then pos) with its speed."""
-    cols = ["satname", "timestamp", "satlatitude", "satlongitude", "sataltitude", "eclipsed",
-            "speed_km_s"]
-    newest = F.max(F.struct("timestamp", "offset", "pos", *[F.col(c).alias(f"_{c}") for c in cols]))
-    picked = (fixes_with_speed.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-              .groupBy("satid").agg(newest.alias("_n")))
-    return picked.select("satid", *[F.col(f"_n._{c}").alias(c) for c in cols])
+def latest_position(fixes: DataFrame) -> DataFrame:
+    """Each satellite's newest fix (by time, then offset, then pos) with its whole-track speed.
+
+    Only the newest fix needs a speed, and its predecessor is the greatest
+    fix ordered before it, so two per-satellite aggregations (combined
+    inside each task) replace a window over every track. The per-satellite
+    table is joined back without a hint: adaptive execution broadcasts it
+    when small and splits a hot satellite's partition when not.
+    """
+    cols = ["satname", "satlatitude", "satlongitude", "sataltitude", "eclipsed"]
+    known = fixes.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
+    order = F.struct("timestamp", "offset", "pos")
+    newest = (known.groupBy("satid")
+              .agg(F.max(F.struct(order.alias("k"), *[F.col(c) for c in cols])).alias("_n"))
+              .select("satid", F.col("_n.k").alias("_k"), *[F.col(f"_n.{c}").alias(c) for c in cols]))
+    before = (known.join(newest.select("satid", "_k"), "satid")
+              .where(order < F.col("_k"))
+              .groupBy("satid")
+              .agg(F.max(F.struct(order.alias("k"), "satlatitude", "satlongitude")).alias("_p")))
+    both = newest.join(before, "satid", "left")
+    speed = geo.orbital_speed(F.col("_p.satlatitude"), F.col("_p.satlongitude"), F.col("_p.k.timestamp"),
+                              F.col("satlatitude"), F.col("satlongitude"), F.col("_k.timestamp"),
+                              F.col("sataltitude"))
+    return both.select("satid", "satname", F.col("_k.timestamp").alias("timestamp"), "satlatitude",
+                       "satlongitude", "sataltitude", "eclipsed", speed.alias("speed_km_s"))
 
 
 def distinct_times(archive: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def ground_speed_track(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_position(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.latest_position(tracks.with_orbital_speed(_fixes(spark, folder), materialize=True))
+    return tracks.latest_position(_fixes(spark, folder))
 
 
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:

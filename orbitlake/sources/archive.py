@@ -1,9 +1,10 @@
 """The hourly archive: Parquet partitioned by UTC year, month, day and hour.
 
 Fixes with a NULL time land in the default partition and stay readable.
-Writers that may replay a micro-batch add a fifth level, ``ingest_batch``,
-and overwrite only that batch's folders, so a replay never appends twice.
-Readers drop that level.
+Writers that may replay a micro-batch put each batch under its own
+``ingest_batch=<tag>`` folder, above the hour folders, and overwrite that
+one folder, so a replay replaces its own output and never appends twice.
+Readers drop that level; pruning on the hour columns works under it.
 """
 
 from __future__ import annotations
@@ -108,14 +109,15 @@ def append(rows: DataFrame, root: str) -> None:
 def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
     """Write one micro-batch so that a replay of the same batch replaces it.
 
-    Rows are clustered by hour first, so each hour folder receives one file
-    per batch instead of one per task; the trigger bounds a batch, and so an
-    hour's share of it.
+    The batch goes to its own folder, written in overwrite mode: only that
+    folder is replaced, with a single job commit rather than one move per
+    hour folder. Rows are clustered by hour first, so each hour folder gets
+    one file per batch instead of one per task; the trigger bounds a batch,
+    and so an hour's share of it.
     """
     (rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
-     .withColumn("ingest_batch", F.lit(batch_tag))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS, "ingest_batch").parquet(root))
+     .write.mode("overwrite").partitionBy(*PARTITIONS)
+     .parquet(f"{root.rstrip('/')}/ingest_batch={batch_tag}"))
 
 
 def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame:

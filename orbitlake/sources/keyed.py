@@ -101,9 +101,8 @@ class KeyedTable:
         pick = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)]))
         one = shaped.groupBy(*key).agg(pick.alias("_p")).select(
             *key, *[F.col(f"_p._{i}").alias(c) for i, c in enumerate(order)])
-        (one.select(*schema.fieldNames()).withColumn(VERSION, F.lit(version).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(f"{self.path}/data"))
+        (one.select(*schema.fieldNames())
+         .write.mode("overwrite").parquet(f"{self.path}/data/{VERSION}={version}"))
         return version
 
     def adopt(self, rows: DataFrame, version: int = 0) -> None:

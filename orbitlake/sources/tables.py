@@ -19,4 +19,17 @@ def read_archive_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_topic_table(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot of the message topic with the Kafka record columns."""
-    return read_table(spark, folder, "feed_messages")
+    return spread_over_cores(read_table(spark, folder, "feed_messages"))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    JSON parsing is the costly step on topic records; a snapshot stored as a
+    single Parquet row group would otherwise be parsed by one task. Inputs
+    with enough splits (any large table) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -54,6 +54,12 @@ def _advance(key, frames, state):
     prev_null = np.ones((n, 2), dtype=bool)
     has_prev = np.zeros(n, dtype=bool)
     times = rows["timestamp"].to_numpy(dtype="float64", na_value=np.nan)
+    offsets = rows["offset"].to_numpy(dtype="int64")
+    positions = rows["pos"].to_numpy(dtype="int64")
+    lats = rows["satlatitude"].to_numpy("float64")
+    lons = rows["satlongitude"].to_numpy("float64")
+    lat_null = rows["lat_null"].to_numpy(bool)
+    lon_null = rows["lon_null"].to_numpy(bool)
     for i in range(n):
         t = times[i]
         if np.isnan(t):
@@ -62,19 +68,15 @@ def _advance(key, frames, state):
             has_prev[i] = True
             prev[i] = (newest[0], newest[3], newest[4])
             prev_null[i] = (newest[5], newest[6])
-        cand = (int(t), int(rows.at[i, "offset"]), int(rows.at[i, "pos"]))
+        cand = (int(t), int(offsets[i]), int(positions[i]))
         if newest is None or cand > tuple(newest[:3]):
-            newest = cand + (float(rows.at[i, "satlatitude"]), float(rows.at[i, "satlongitude"]),
-                             bool(rows.at[i, "lat_null"]), bool(rows.at[i, "lon_null"]))
+            newest = cand + (float(lats[i]), float(lons[i]), bool(lat_null[i]), bool(lon_null[i]))
     if newest is not None:
         state.update(newest)
     dt = times - prev[:, 0]
-    speed = arc_speed(prev[:, 1], prev[:, 2], rows["satlatitude"].to_numpy("float64"),
-                      rows["satlongitude"].to_numpy("float64"),
-                      rows["sataltitude"].to_numpy("float64"), dt)
+    speed = arc_speed(prev[:, 1], prev[:, 2], lats, lons, rows["sataltitude"].to_numpy("float64"), dt)
     null = (~has_prev | np.isnan(dt) | (dt <= 0) | prev_null[:, 0] | prev_null[:, 1]
-            | rows["lat_null"].to_numpy(bool) | rows["lon_null"].to_numpy(bool)
-            | rows["alt_null"].to_numpy(bool))
+            | lat_null | lon_null | rows["alt_null"].to_numpy(bool))
     out = rows[["offset", "pos", "satid", "satname", "timestamp"]].copy()
     out["sataltitude"] = pd.arrays.FloatingArray(rows["sataltitude"].to_numpy("float64"),
                                                  rows["alt_null"].to_numpy(bool))
