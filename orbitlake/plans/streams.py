@@ -8,7 +8,6 @@ folder of the checkpoint root, and returns the sink's final content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orbitlake import schemas
 from orbitlake.plans import jobs

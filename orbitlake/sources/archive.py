@@ -101,9 +101,11 @@ def _writers(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def append(rows: DataFrame, root: str) -> None:
-    """Append rows; each hour folder receives the rows of its UTC hour."""
-    rows.select(*schemas.ARCHIVE_COLUMNS).write.mode("append").partitionBy(*PARTITIONS).parquet(root)
+def append(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) -> None:
+    """Append rows; each hour folder receives the rows of its UTC hour, in files of
+    about ``target_rows_per_file`` rows."""
+    spread = files_per_partition(rows.select(*schemas.ARCHIVE_COLUMNS), target_rows_per_file)
+    spread.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
 
 
 def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
