@@ -38,7 +38,7 @@ def heavy_satellites(archive: DataFrame, min_share: float = 0.045) -> DataFrame:
 
     Counting rows per satellite is itself a partial aggregation (one counter
     per satellite per task), so the shares are exact at sketch cost; only the
-    grand total, a single number, comes back to the driver.
+    grand total, a single number, comes back to the Spark driver.
     """
     keyed = archive.where(F.col("satid").isNotNull())
     counts = keyed.groupBy("satid").agg(F.count(F.lit(1)).alias("_n"))

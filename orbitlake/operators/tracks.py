@@ -107,11 +107,40 @@ def with_row_hash(archive: DataFrame) -> DataFrame:
     return archive.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in schemas.ARCHIVE_COLUMNS]))
 
 
+def collapse_copies(archive: DataFrame) -> DataFrame:
+    """Distinct archive rows with their number of copies (``_copies``).
+
+    Replayed batches repeat whole rows, and one group of copies may be very
+    large; counting them is a partial aggregation, so the copies collapse
+    inside each task before any shuffle.
+    """
+    return archive.groupBy(*schemas.ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _sped_distinct_rows(archive: DataFrame) -> DataFrame:
+    """Whole-track speed of each distinct archive row, computed once per group of copies.
+
+    Copies of a row are tied on the whole order, so they can be taken one
+    after another: the first copy has the speed against the row before, and
+    every further copy follows an identical row (time step 0, no speed).
+    """
+    distinct = with_row_hash(collapse_copies(archive))
+    prev = with_previous_fix(distinct, tiebreak=ARCHIVE_TIEBREAK)
+    return prev.withColumn("track_speed", speed_column()).drop(*PREVIOUS, "_row_hash")
+
+
 def archive_track_speed(archive: DataFrame) -> DataFrame:
-    """Recompute orbital speeds over each satellite's whole archived history."""
-    sped = with_orbital_speed(with_row_hash(archive).drop("speed_km_s"), tiebreak=ARCHIVE_TIEBREAK)
-    return sped.select("satid", "satname", "timestamp", "satlatitude", "satlongitude",
-                       "sataltitude", "speed_km_s")
+    """Recompute orbital speeds over each satellite's whole archived history.
+
+    One output row per archive row: the first copy of a repeated row carries
+    the speed, the other copies get NULL.
+    """
+    sped = _sped_distinct_rows(archive)
+    copy = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
+    expanded = sped.select("*", copy)
+    speed = F.when(F.col("_copy") == 1, F.col("track_speed"))
+    return expanded.select("satid", "satname", "timestamp", "satlatitude", "satlongitude",
+                           "sataltitude", speed.alias("speed_km_s"))
 
 
 def latest_position(fixes: DataFrame) -> DataFrame:
@@ -210,11 +239,15 @@ def out_of_order_arrivals(fixes: DataFrame, offset_bucket: int = 1 << 16) -> Dat
 def archive_speed_gaps(archive: DataFrame) -> DataFrame:
     """Per satellite and UTC day: archived fixes, stored speeds, whole-track speeds, and
     the fixes whose stored speed is NULL although the whole track gives one - the
-    speeds a micro-batch boundary dropped and a backfill would restore."""
-    rows = with_previous_fix(with_row_hash(archive), tiebreak=ARCHIVE_TIEBREAK) \
-        .withColumn("track_speed", speed_column())
+    speeds a micro-batch boundary dropped and a backfill would restore.
+
+    Only the first copy of a repeated row can have a whole-track speed, so
+    the counts come straight from the distinct rows and their copy counts.
+    """
+    rows = _sped_distinct_rows(archive)
     known = rows.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
+    stored = F.when(F.col("speed_km_s").isNotNull(), F.col("_copies")).otherwise(F.lit(0))
     lost = F.col("speed_km_s").isNull() & F.col("track_speed").isNotNull()
     return (known.groupBy("satid", utc_date(F.col("timestamp")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("fixes"), F.count("speed_km_s").alias("stored_speeds"),
+            .agg(F.sum("_copies").alias("fixes"), F.sum(stored).alias("stored_speeds"),
                  F.count("track_speed").alias("track_speeds"), F.count_if(lost).alias("recoverable")))

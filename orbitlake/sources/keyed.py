@@ -105,6 +105,22 @@ class KeyedTable:
          .write.mode("overwrite").parquet(f"{self.path}/data/{VERSION}={version}"))
         return version
 
+    def compact_into(self, target: str) -> "KeyedTable":
+        """Write the current rows as the single base version of a new table at ``target``.
+
+        Reads of a keyed table merge every version written so far; a
+        compacted copy holds one row per key. It is built beside the target
+        and published with one rename, so readers switch to it atomically.
+        """
+        if fs.exists(self.spark, target):
+            raise FileExistsError(target)
+        schema, key = self.definition()
+        staging = KeyedTable(self.spark, f"{target.rstrip('/')}.__staging")
+        staging.create_if_absent(schema, key)
+        self.read().write.parquet(f"{staging.path}/data/{VERSION}=0")
+        fs.rename(self.spark, staging.path, target)
+        return KeyedTable(self.spark, target)
+
     def adopt(self, rows: DataFrame, version: int = 0) -> None:
         """Load an existing table's rows as the base version, values unchanged."""
         self.upsert(rows, version=version)

@@ -151,3 +151,16 @@ def test_archive_speed_gaps(spark):
             ("S", 1, 0.0, 3.0, 430.0, T + 50, False, 11.9)]
     got = tracks.archive_speed_gaps(archive_rows(spark, rows)).collect()
     assert [(r.fixes, r.stored_speeds, r.track_speeds, r.recoverable) for r in got] == [(4, 2, 3, 1)]
+
+
+def test_archive_speed_with_copies(spark):
+    from collections import Counter
+
+    from tests.fixtures import archive_rows
+    # A made-up track whose middle fix was archived three times.
+    rows = [("S", 1, 0.0, 0.0, 400.0, T, False, None)] + \
+        [("S", 1, 0.0, 1.0, 410.0, T + 10, False, None)] * 3 + \
+        [("S", 1, 0.0, 2.0, 420.0, T + 20, False, None)]
+    got = Counter(round(r.speed_km_s, 6) if r.speed_km_s is not None else None
+                  for r in tracks.archive_track_speed(archive_rows(spark, rows)).collect())
+    assert got == Counter({None: 3, 11.835078: 1, 11.852531: 1})

@@ -37,3 +37,13 @@ def test_serving_migration_twice(spark):
         jobs.ensure_serving_tables(spark, f"{root}/positions", f"{root}/daily")
     rows = KeyedTable(spark, f"{root}/positions").read().collect()
     assert len(rows) == 1 and rows[0].speed_km_s is None and rows[0].satname == "S"
+
+
+def test_compaction_keeps_current_rows(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "kt"))
+    table.create_if_absent(SCHEMA, ["k"])
+    for version, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")]], start=1):
+        table.upsert(spark.createDataFrame(rows, SCHEMA), version=version)
+    compact = table.compact_into(new_work_dir(spark, "kt-compact"))
+    assert sorted(compact.read().collect()) == sorted(table.read().collect())
+    assert compact.versions().select("write_version").distinct().count() == 1
