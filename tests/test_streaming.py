@@ -170,3 +170,15 @@ def test_watermark_counts_are_closed_hours(spark, odd):
             counts[(r["satid"], hour)] += 1
     for row in got:
         assert row.fixes <= counts[(row.satid, row.hour)]
+
+
+def test_batch_without_fixes_writes_nothing(spark):
+    # A made-up error response in its own micro-batch.
+    src = _topic_folder(spark, [[envelope([fix(T, lon=0), fix(T + 10, lon=1)])], [b'{"error": "x"}']])
+    root = new_work_dir(spark, "ingest")
+    targets = ingest.IngestTargets(f"{root}/archive", f"{root}/positions", f"{root}/ck")
+    jobs.ensure_serving_tables(spark, targets.positions_path, f"{root}/daily")
+    ingest.start_ingest(spark, stream_topic_files(spark, src), targets, trigger=DRAIN)
+    assert archive.scan(spark, targets.archive_root).count() == 2
+    batches = spark.read.parquet(targets.archive_root).select("ingest_batch").distinct().count()
+    assert batches == 1
