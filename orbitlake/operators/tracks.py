@@ -23,6 +23,9 @@ from orbitlake.operators.ordered import previous_in_order, running_max_before
 PREVIOUS = {"prev_lat": "satlatitude", "prev_lon": "satlongitude", "prev_timestamp": "timestamp"}
 TOPIC_TIEBREAK = ("offset", "pos")
 ARCHIVE_TIEBREAK = ("_row_hash",)
+# Rows without a time are split by their first tie-break value: topic offsets
+# in runs of about a million, 64-bit row hashes into about a thousand ranges.
+NULL_TIME_CHUNK = {"offset": 1 << 20, "_row_hash": 1 << 54}
 
 
 def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
@@ -32,8 +35,10 @@ def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREA
     Pass ``materialize=True`` when ``fixes`` is costly to recompute, such as
     fixes parsed from topic JSON.
     """
+    chunk = NULL_TIME_CHUNK.get(tiebreak[0], 1 << 20) if tiebreak else 1
     return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS,
-                             bucket_seconds=bucket_seconds, materialize=materialize)
+                             bucket_seconds=bucket_seconds, null_chunk=chunk,
+                             materialize=materialize)
 
 
 def speed_column():

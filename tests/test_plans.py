@@ -51,3 +51,12 @@ def test_range_scan_prunes_hour_folders(spark):
                                                                   "formatted")
     filters = text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "year" in filters and "day" in filters and "hour" in filters
+
+
+def test_rows_without_time_share_few_buckets(spark):
+    from pyspark.sql import functions as F
+    from orbitlake.operators.ordered import _bucketed
+    rows = tracks.with_row_hash(q._archive(spark, folder("odd"))).where("timestamp is null")
+    keyed, _ = _bucketed(rows, ["satid"], "timestamp", ["_row_hash"], 3600, 1 << 54)
+    assert keyed.select("_b2").distinct().count() <= 1024
+    assert keyed.agg(F.min("_b2"), F.max("_b2")).first()[0] >= -512

@@ -182,3 +182,23 @@ def test_batch_without_fixes_writes_nothing(spark):
     assert archive.scan(spark, targets.archive_root).count() == 2
     batches = spark.read.parquet(targets.archive_root).select("ingest_batch").distinct().count()
     assert batches == 1
+
+
+def test_serving_holds_fixes_with_same_record_predecessor(spark, odd):
+    where, _, fixes = odd
+    serving = {(r.satid, r.timestamp): r for r in st.stream_ingest_serving(spark, where).collect()}
+    expected = 0
+    for r, p in brute.with_previous(fixes):
+        s = brute.orbital(p, r)
+        if (p is not None and p["offset"] == r["offset"] and s is not None and r["satid"] is not None
+                and -2 ** 31 <= r["timestamp"] < 2 ** 31 and s == s):
+            expected += 1
+            got = serving[(r["satid"], r["timestamp"])]
+            assert got.speed_km_s == pytest.approx(s, rel=1e-9)
+    assert expected > 0
+    legacy = spark.read.parquet(f"{where}/served_positions.parquet").collect()
+    stream_keys = {(r["satid"], r["timestamp"]) for r in fixes}
+    for row in legacy:
+        if (row.satid, row.timestamp) not in stream_keys:
+            kept = serving[(row.satid, row.timestamp)]
+            assert kept.speed_km_s is None and kept.satname == row.satname
