@@ -118,25 +118,24 @@ def newest_per_satellite(fixes: DataFrame) -> DataFrame:
 
 def latest_position_stream(spark: SparkSession, records: DataFrame, table_path: str,
                            checkpoint: str, trigger: dict | None = None):
-    """Keep a keyed table of each satellite's newest position, merged every micro-batch.
+    """Keep a keyed table of each satellite's newest position, updated every micro-batch.
 
-    A batch's candidates replace a stored row only when they are newer, so a
-    late fix never overwrites a newer one, and replaying a batch changes
-    nothing.
+    A streaming aggregation keeps the greatest (timestamp, offset, pos) fix
+    per satellite in the checkpointed state store; in update mode each batch
+    emits only the satellites whose newest fix changed, and those rows are
+    upserted. A late fix never wins against the stored maximum, and a
+    replayed batch rewrites its own version.
     """
     use_utc(spark)
     table = KeyedTable(spark, table_path)
     table.create_if_absent(LATEST, ["satid"])
     base = run_base(spark, checkpoint)
+    newest = newest_per_satellite(envelopes.flatten_positions(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = KeyedTable(batch.sparkSession, table_path).read()
-        candidates = newest_per_satellite(batch)
-        merged = newest_per_satellite(candidates.unionByName(current))
-        changed = merged.join(current, ["satid", "timestamp", "offset", "pos"], "left_anti")
-        KeyedTable(batch.sparkSession, table_path).upsert(changed, version=batch_version(base, batch_id))
+        KeyedTable(batch.sparkSession, table_path).upsert(batch, version=batch_version(base, batch_id))
 
-    writer = (envelopes.flatten_positions(records).writeStream.foreachBatch(write)
+    writer = (newest.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return start_and_wait(writer, trigger)
 
