@@ -170,3 +170,19 @@ def api_status_hourly(responses: DataFrame) -> DataFrame:
     """API calls and mean response time per UTC hour and status."""
     return (responses.groupBy(F.date_trunc("hour", "requested_at").alias("hour"), "status")
             .agg(F.count(F.lit(1)).alias("calls"), F.avg("elapsed_ms").alias("avg_elapsed_ms")))
+
+
+def served_staleness(served: DataFrame, archive: DataFrame) -> DataFrame:
+    """How far each satellite's newest served position lags its newest archived fix.
+
+    Both sides reduce to one row per satellite before the join. A satellite
+    missing on one side has NULL there; lag_s is archive minus served.
+    """
+    newest_served = (served.where(F.col("satid").isNotNull())
+                     .groupBy("satid").agg(F.max("timestamp").cast("long").alias("served_ts"),
+                                           F.count(F.lit(1)).alias("served_rows")))
+    newest_archived = (archive.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
+                       .groupBy("satid").agg(F.max("timestamp").cast("long").alias("archived_ts")))
+    both = newest_served.join(newest_archived, "satid", "full_outer")
+    return both.select("satid", "served_ts", "archived_ts", "served_rows",
+                       (F.col("archived_ts") - F.col("served_ts")).alias("lag_s"))

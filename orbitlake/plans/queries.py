@@ -393,3 +393,9 @@ def speed_model_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_speed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.archive_speed_gaps(_archive(spark, folder))
+
+
+def served_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    served = tables.read_table(spark, folder, "served_positions")
+    return profiles.served_staleness(served, _archive(spark, folder))
