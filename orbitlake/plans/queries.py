@@ -399,3 +399,8 @@ def served_staleness(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     served = tables.read_table(spark, folder, "served_positions")
     return profiles.served_staleness(served, _archive(spark, folder))
+
+
+def look_angle_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import lookangles
+    return lookangles.look_angle_audit(_responses(spark, folder))

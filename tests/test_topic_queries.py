@@ -244,3 +244,38 @@ def test_ingest_latency(spark, topic):
     expected = [(h, len(v), rank(v, 0.5), rank(v, 0.99), max(v), sum(1 for x in v if x > 3600))
                 for h, v in by_hour.items()]
     assert_same_rows(spark_rows(q.ingest_latency(spark, where)), _norm(expected), rel=1e-9)
+
+
+def _look(obs, sat):
+    la, lo = math.radians(obs[0]), math.radians(obs[1])
+
+    def vec(lat, lon, alt):
+        a, b, r = math.radians(lat), math.radians(lon), 6371.0 + alt
+        return (r * math.cos(a) * math.cos(b), r * math.cos(a) * math.sin(b), r * math.sin(a))
+
+    o, s = vec(*obs), vec(*sat)
+    d = [s[i] - o[i] for i in range(3)]
+    east = -math.sin(lo) * d[0] + math.cos(lo) * d[1]
+    north = -math.sin(la) * math.cos(lo) * d[0] - math.sin(la) * math.sin(lo) * d[1] + math.cos(la) * d[2]
+    up = math.cos(la) * math.cos(lo) * d[0] + math.cos(la) * math.sin(lo) * d[1] + math.sin(la) * d[2]
+    return math.degrees(math.atan2(east, north)) % 360, math.degrees(math.asin(up / math.sqrt(sum(x * x for x in d))))
+
+
+def test_look_angle_audit(spark, topic):
+    where, _, _ = topic
+    got = {(r.request_id, r.pos): r for r in q.look_angle_audit(spark, where).collect()}
+    checked = 0
+    for row in brute.load(where, "api_responses"):
+        doc = brute.parse(row["body"]) if row["status"] == 200 else None
+        for i, e in enumerate(brute.positions(doc) or []):
+            if e is None:
+                continue
+            lat, lon, alt = (brute._double(e.get(k)) for k in ("satlatitude", "satlongitude", "sataltitude"))
+            if None in (lat, lon, alt) or any(math.isnan(x) for x in (lat, lon, alt)):
+                continue
+            az, el = _look((row["observer_lat"], row["observer_lon"], row["observer_alt"]), (lat, lon, alt))
+            r = got[(row["request_id"], i)]
+            assert r.elevation_deg == pytest.approx(el, abs=1e-9)
+            assert min(abs(r.azimuth_deg - az), 360 - abs(r.azimuth_deg - az)) < 1e-6
+            checked += 1
+    assert checked > 0
