@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions import geo
 from orbitlake.functions.timecols import calendar_parts, to_instant, utc_date
-from orbitlake.operators.ordered import previous_in_order, running_max_before
+from orbitlake.operators.ordered import DEFAULT_HOT_ROWS, previous_in_order, running_max_before
 
 PREVIOUS = {"prev_lat": "satlatitude", "prev_lon": "satlongitude", "prev_timestamp": "timestamp"}
 TOPIC_TIEBREAK = ("offset", "pos")
@@ -29,16 +29,19 @@ NULL_TIME_CHUNK = {"offset": 1 << 20, "_row_hash": 1 << 54}
 
 
 def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                      bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
+                      bucket_seconds: int = 3600, materialize: bool = False,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track.
 
     Pass ``materialize=True`` when ``fixes`` is costly to recompute, such as
-    fixes parsed from topic JSON.
+    fixes parsed from topic JSON; the materialised fixes are then also
+    sampled for groups of at least ``hot_rows`` copies of one fix, which are
+    split over several tasks.
     """
     chunk = NULL_TIME_CHUNK.get(tiebreak[0], 1 << 20) if tiebreak else 1
     return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS,
                              bucket_seconds=bucket_seconds, null_chunk=chunk,
-                             materialize=materialize)
+                             materialize=materialize, hot_rows=hot_rows if materialize else None)
 
 
 def speed_column():

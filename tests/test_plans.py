@@ -26,8 +26,8 @@ def test_track_speed_shuffles_fixes_once(spark):
 
 def test_topic_speed_parses_once(spark):
     plan = _plan(q.orbital_speed_track(spark, folder("sf0.01")))
-    assert plan.count("from_json") <= 2
-    assert _full_shuffles(plan) == 0
+    assert "from_json" not in plan
+    assert _full_shuffles(plan) == 1
 
 
 def test_rollup_reads_only_needed_columns(spark):
@@ -58,5 +58,5 @@ def test_rows_without_time_share_few_buckets(spark):
     from orbitlake.operators.ordered import _bucketed
     rows = tracks.with_row_hash(q._archive(spark, folder("odd"))).where("timestamp is null")
     keyed, _ = _bucketed(rows, ["satid"], "timestamp", ["_row_hash"], 3600, 1 << 54)
-    assert keyed.select("_b2").distinct().count() <= 1024
-    assert keyed.agg(F.min("_b2"), F.max("_b2")).first()[0] >= -512
+    assert keyed.select("_b2y").distinct().count() <= 1024
+    assert keyed.agg(F.min("_b2y"), F.max("_b2y")).first()[0] >= -512
