@@ -70,3 +70,44 @@ def look_angle_audit(responses: DataFrame, max_elevation_error: float = 0.5,
         (F.col("elevation_deg") > 89.0) | (az_err <= max_azimuth_error))
     return out.select("*", el_err.alias("elevation_error_deg"), az_err.alias("azimuth_error_deg"),
                       consistent.alias("consistent"))
+
+
+def observer_passes(responses: DataFrame, min_elevation: float = 0.0, max_step_s: int = 60) -> DataFrame:
+    """Passes of each satellite over each observer site seen in the API responses.
+
+    A pass is a maximal run of consecutive fixes (steps of at most
+    ``max_step_s``) with the satellite above ``min_elevation`` degrees, as
+    computed from the site and the fix. Each (site, satellite, time) counts
+    once, whichever responses repeated it. Reported: rise and set time of
+    the observed run, the time and elevation of its highest fix, and fixes.
+    """
+    from orbitlake.functions.timecols import checked_epoch
+    from orbitlake.operators.ordered import previous_in_order, running_max_before
+
+    ok = with_parsed(responses.where(F.col("status") == 200), "body")
+    fixes = ok.select("observer_lat", "observer_lon", "observer_alt",
+                      F.col("_env.info.satid").alias("satid"),
+                      F.explode(F.when(F.col("_obj"), F.col("_env.positions"))).alias("_f"))
+    fixes = fixes.where(F.col("_f").isNotNull() & F.col("satid").isNotNull())
+    _, el = look_angles("observer_lat", "observer_lon", "observer_alt", F.col("_f.satlatitude"),
+                        F.col("_f.satlongitude"), F.col("_f.sataltitude"))
+    seen = (fixes.select("observer_lat", "observer_lon", "satid",
+                         checked_epoch(F.col("_f.timestamp")).alias("timestamp"), el.alias("elevation"))
+            .where(F.col("timestamp").isNotNull() & F.col("elevation").isNotNull()
+                   & ~F.isnan("elevation"))
+            .groupBy("observer_lat", "observer_lon", "satid", "timestamp")
+            .agg(F.max("elevation").alias("elevation")))
+    site = ["observer_lat", "observer_lon", "satid"]
+    seen = seen.withColumn("visible", F.col("elevation") > min_elevation)
+    prev = previous_in_order(seen, site, "timestamp", [], {"_pt": "timestamp", "_pv": "visible"})
+    starts = F.col("visible") & (F.col("_pt").isNull() | ~F.col("_pv")
+                                 | (F.col("timestamp") - F.col("_pt") > max_step_s))
+    marked = prev.withColumn("_start", F.when(starts, F.col("timestamp")))
+    carried = running_max_before(marked, site, "timestamp", "_start", "_earlier", 3600)
+    run = F.coalesce(F.col("_start"), F.col("_earlier"))
+    peak = F.max(F.struct(F.col("elevation").alias("e"), F.col("timestamp").alias("t")))
+    return (carried.where(F.col("visible"))
+            .groupBy(*site, run.alias("rise_ts"))
+            .agg(F.max("timestamp").alias("set_ts"), peak.alias("_peak"), F.count(F.lit(1)).alias("fixes"))
+            .select(*site, "rise_ts", "set_ts", F.col("_peak.t").alias("peak_ts"),
+                    F.col("_peak.e").alias("peak_elevation_deg"), "fixes"))

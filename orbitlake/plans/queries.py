@@ -404,3 +404,8 @@ def served_staleness(spark: SparkSession, folder: str) -> DataFrame:
 def look_angle_audit(spark: SparkSession, folder: str) -> DataFrame:
     from orbitlake.operators import lookangles
     return lookangles.look_angle_audit(_responses(spark, folder))
+
+
+def observer_passes(spark: SparkSession, folder: str) -> DataFrame:
+    from orbitlake.operators import lookangles
+    return lookangles.observer_passes(_responses(spark, folder))

@@ -164,3 +164,19 @@ def test_archive_speed_with_copies(spark):
     got = Counter(round(r.speed_km_s, 6) if r.speed_km_s is not None else None
                   for r in tracks.archive_track_speed(archive_rows(spark, rows)).collect())
     assert got == Counter({None: 3, 11.835078: 1, 11.852531: 1})
+
+
+def test_observer_pass_over_the_site(spark):
+    import json
+    # A made-up response: a satellite crossing the observer's meridian from south to north.
+    fixes = [fix(T + i * 30, lat=-30.0 + 2.0 * i, lon=10.0) for i in range(31)]
+    body = json.dumps({"info": {"satname": "S", "satid": 5, "transactionscount": 1}, "positions": fixes})
+    rows = [(1, None, 5, 0.0, 10.0, 0.0, 900, 200, 10, body)]
+    schema = ("request_id long, requested_at timestamp, satid int, observer_lat double, "
+              "observer_lon double, observer_alt double, seconds int, status int, elapsed_ms int, body string")
+    from orbitlake.operators import lookangles
+    passes = lookangles.observer_passes(spark.createDataFrame(rows, schema)).collect()
+    assert len(passes) == 1
+    p = passes[0]
+    assert p.peak_ts == T + 15 * 30 and p.peak_elevation_deg == pytest.approx(90.0, abs=1e-6)
+    assert p.rise_ts < p.peak_ts < p.set_ts and p.fixes >= 3
