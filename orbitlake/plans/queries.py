@@ -128,10 +128,7 @@ def topic_backfill_batch(spark: SparkSession, folder: str) -> DataFrame:
     records = _topic(spark, folder)
     jobs.topic_backfill(spark, records, root)
     jobs.topic_backfill(spark, records, root)
-    rows = spark.read.option("basePath", root).parquet(root)
-    return rows.select(*[F.col(c) for c in schemas.ARCHIVE_COLUMNS]).withColumns(
-        {"timestamp": F.col("timestamp").cast("long"), **{c: F.col(c).cast("int") for c in
-                                                          schemas.ARCHIVE_PARTITIONS}})
+    return archive.scan(spark, root).withColumn("timestamp", F.col("timestamp").cast("long"))
 
 
 # -- API responses ---------------------------------------------------------------

@@ -2,13 +2,20 @@
 
 Fixes with a NULL time land in the default partition and stay readable.
 Writers that may replay a micro-batch put each batch under its own
-``ingest_batch=<tag>`` folder, above the hour folders, and overwrite that
-one folder, so a replay replaces its own output and never appends twice.
+``ingest_batch=<tag>`` folder, above the hour folders; the folder is
+written to a staging place and moved in with one rename, and a replay that
+finds it already there writes nothing, so a batch is archived exactly once.
 Readers drop that level; pruning on the hour columns works under it.
+
+Full rebuilds never delete the archive they replace: each build is a new
+folder, published by adding a pointer file under ``_builds``, and readers
+follow the newest pointer.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +35,28 @@ def _typed(df: DataFrame) -> DataFrame:
                        for f in schemas.ARCHIVE.fields])
 
 
+BUILDS = "_builds"
+STAGING = "_staging"
+
+
+def current(spark: SparkSession, root: str) -> str:
+    """The folder readers use: the newest published build, or the root itself."""
+    base = root.rstrip("/")
+    pointers = sorted(fs.list_names(spark, f"{base}/{BUILDS}"))
+    if not pointers:
+        return root
+    build = fs.read_text(spark, f"{base}/{BUILDS}/{pointers[-1]}").strip()
+    return f"{base}/{build}"
+
+
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole archive, recovering partition columns from the folder names.
 
     A missing archive raises: an empty history is a result, a missing one is
     a configuration error.
     """
-    return _typed(spark.read.option("basePath", root).parquet(root))
+    base = current(spark, root)
+    return _typed(spark.read.option("basePath", base).parquet(base))
 
 
 def _tuple_at_least(cols, values):
@@ -76,7 +98,8 @@ def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -
     s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
     folders = (_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
                & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour]))
-    df = spark.read.option("basePath", root).parquet(root).where(folders)
+    base = current(spark, root)
+    df = spark.read.option("basePath", base).parquet(base).where(folders)
     lo, hi = instant_literal(start), instant_literal(end)
     return _typed(df.where((F.col("datetime") >= lo) & (F.col("datetime") < hi)))
 
@@ -88,7 +111,8 @@ def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) ->
     folders = (_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
                & _tuple_below(parts, [after.year, after.month, after.day]))
     lo, hi = day_bounds(first_day, last_day)
-    df = spark.read.option("basePath", root).parquet(root).where(folders)
+    base = current(spark, root)
+    df = spark.read.option("basePath", base).parquet(base).where(folders)
     return _typed(df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
 
 
@@ -111,15 +135,20 @@ def append(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) ->
 def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
     """Write one micro-batch so that a replay of the same batch replaces it.
 
-    The batch goes to its own folder, written in overwrite mode: only that
-    folder is replaced, with a single job commit rather than one move per
-    hour folder. Rows are clustered by hour first, so each hour folder gets
-    one file per batch instead of one per task; the trigger bounds a batch,
-    and so an hour's share of it.
+    The batch is written to a staging folder (ignored by readers) and moved
+    to its own ``ingest_batch`` folder with one rename. A replayed batch has
+    the same input and output, so when the folder is already there the
+    replay writes nothing. Rows are clustered by hour first, so each hour
+    folder gets one file per batch instead of one per task; the trigger
+    bounds a batch, and so an hour's share of it.
     """
+    final = f"{root.rstrip('/')}/ingest_batch={batch_tag}"
+    if fs.exists(rows.sparkSession, final):
+        return
+    staging = f"{root.rstrip('/')}/{STAGING}/ingest_batch={batch_tag}-{uuid.uuid4().hex}"
     (rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
-     .write.mode("overwrite").partitionBy(*PARTITIONS)
-     .parquet(f"{root.rstrip('/')}/ingest_batch={batch_tag}"))
+     .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging))
+    fs.publish(rows.sparkSession, staging, final)
 
 
 def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
@@ -154,7 +183,19 @@ def rewrite(spark: SparkSession, rows: DataFrame, target: str,
     fs.rename(spark, staging, target)
 
 
-def replace(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) -> None:
-    """Overwrite the archive at ``root`` with ``rows`` (used by full rebuilds)."""
+def replace(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) -> str:
+    """Publish ``rows`` as the archive at ``root``, replacing what readers saw before.
+
+    The rows become a new build folder, moved in by one rename once complete,
+    and a new pointer under ``_builds`` makes it current. Earlier builds
+    stay on disk untouched; nothing is deleted.
+    """
+    spark = rows.sparkSession
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    build = f"build-{stamp}"
+    staging = f"{root.rstrip('/')}/{STAGING}/{build}"
     spread = files_per_partition(rows.select(*schemas.ARCHIVE_COLUMNS), target_rows_per_file)
-    spread.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(root)
+    spread.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
+    fs.rename(spark, staging, f"{root.rstrip('/')}/{build}")
+    fs.write_text(spark, f"{root.rstrip('/')}/{BUILDS}/{stamp}", build)
+    return build

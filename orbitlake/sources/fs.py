@@ -1,7 +1,8 @@
 """Small file-system actions through Hadoop's FileSystem API.
 
-They work on every store Spark can write to. Only paths the library created
-in the same run are ever renamed or removed.
+They work on every store Spark can write to. Nothing here deletes or
+overwrites: files are created once, and only folders this run wrote are
+renamed into place.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, replacing any earlier version."""
+    """Create a small text file; an existing file is never replaced."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -52,3 +53,23 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def publish(spark: SparkSession, staging: str, final: str) -> bool:
+    """Move a fully written staging folder to ``final`` unless ``final`` already exists.
+
+    Returns False when an earlier attempt had already published ``final``;
+    the staging folder of this run is then left unused.
+    """
+    if exists(spark, final):
+        return False
+    rename(spark, staging, final)
+    return True

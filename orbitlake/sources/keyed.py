@@ -2,16 +2,19 @@
 
 Parquet files cannot be updated in place, so a keyed table is a folder of
 write versions: every upsert writes its rows under ``write_version=<n>`` and a
-read keeps, per key, the row of the greatest version (``max_by`` with
-partial aggregation). Rewriting the same version replaces it, which makes a
-replayed micro-batch harmless. The declared schema lives in ``_schema.json``;
-adding a column only changes that file, and older versions read NULL in it.
+read keeps, per key, the row of the greatest version. A version is written
+to a staging folder and moved in by one rename; writing a version that is
+already there does nothing, which makes a replayed micro-batch harmless.
+The declared schema lives in numbered files under ``_schema``, the newest
+one current; adding a column adds a file, and older versions read NULL in
+it. Nothing in a table is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +33,25 @@ class KeyedTable:
 
     # -- definition -------------------------------------------------------
     @property
-    def _meta_path(self) -> str:
-        return f"{self.path}/_schema.json"
+    def _meta_dir(self) -> str:
+        return f"{self.path}/_schema"
+
+    def _meta_files(self) -> list[str]:
+        return sorted(n for n in fs.list_names(self.spark, self._meta_dir) if n.endswith(".json"))
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self._meta_path)
+        return bool(self._meta_files())
 
     def definition(self) -> tuple[T.StructType, list[str]]:
-        text = fs.read_text(self.spark, self._meta_path)
-        if text is None:
-            raise FileNotFoundError(self._meta_path)
-        meta = json.loads(text)
+        files = self._meta_files()
+        if not files:
+            raise FileNotFoundError(self._meta_dir)
+        meta = json.loads(fs.read_text(self.spark, f"{self._meta_dir}/{files[-1]}"))
         return T.StructType.fromJson(meta["schema"]), list(meta["key"])
 
     def _save_definition(self, schema: T.StructType, key: Sequence[str]) -> None:
-        fs.write_text(self.spark, self._meta_path,
+        number = len(self._meta_files())
+        fs.write_text(self.spark, f"{self._meta_dir}/{number:06d}.json",
                       json.dumps({"schema": schema.jsonValue(), "key": list(key)}))
 
     def create_if_absent(self, schema: T.StructType, key: Sequence[str]) -> bool:
@@ -101,8 +108,12 @@ class KeyedTable:
         pick = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)]))
         one = shaped.groupBy(*key).agg(pick.alias("_p")).select(
             *key, *[F.col(f"_p._{i}").alias(c) for i, c in enumerate(order)])
-        (one.select(*schema.fieldNames())
-         .write.mode("overwrite").parquet(f"{self.path}/data/{VERSION}={version}"))
+        final = f"{self.path}/data/{VERSION}={version}"
+        if fs.exists(self.spark, final):
+            return version
+        staging = f"{self.path}/data/_staging/{VERSION}={version}-{uuid.uuid4().hex}"
+        one.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
+        fs.publish(self.spark, staging, final)
         return version
 
     def compact_into(self, target: str) -> "KeyedTable":

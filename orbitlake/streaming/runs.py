@@ -14,7 +14,7 @@ def run_base(spark: SparkSession, checkpoint: str) -> int:
 
     Batch ids restart at 0 with a new checkpoint, so versions and batch
     folders are named by (run base, batch id); a restart with the same
-    checkpoint reuses the same names and a replayed batch overwrites itself.
+    checkpoint reuses the same names, so a replayed batch finds its own output.
     """
     marker = f"{checkpoint.rstrip('/')}/_orbitlake_run"
     text = fs.read_text(spark, marker)
