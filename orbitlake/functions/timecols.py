@@ -53,10 +53,6 @@ def calendar_parts(instant) -> dict[str, Column]:
     return {"year": F.year(i), "month": F.month(i), "day": F.dayofmonth(i), "hour": F.hour(i)}
 
 
-def epoch_of(instant) -> Column:
-    """Whole epoch seconds of a TIMESTAMP."""
-    return F.unix_seconds(_col(instant))
-
 
 def epoch_fraction_of(instant) -> Column:
     """Epoch seconds of a TIMESTAMP with the fraction kept, as DOUBLE."""

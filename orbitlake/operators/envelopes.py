@@ -108,15 +108,6 @@ def malformed_messages(records: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull())
 
 
-def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into (good records, quarantine rows) by ``defect_reason``."""
-    text = env.decode_value("value")
-    tagged = records.withColumn("_reason", defect_reason(text))
-    good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).select(
-        "offset", F.col("_reason").alias("reason"), text.alias("value"))
-    return good, bad
-
 
 def fix_validation(fixes: DataFrame) -> DataFrame:
     """Mark each flat fix valid, or rejected with the first rule it breaks."""

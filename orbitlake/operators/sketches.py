@@ -49,6 +49,11 @@ def heavy_satellites(archive: DataFrame, min_share: float = 0.045) -> DataFrame:
     return counts.where(share >= min_share).select("satid", share.alias("est_share"))
 
 
-def archive_sample(archive: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of archive rows, repeatable for a given seed and input."""
-    return archive.sample(withReplacement=False, fraction=fraction, seed=seed)
+def archive_sample(scan: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of the rows of a Parquet scan, repeatable for a given seed and input.
+
+    Each row is decided by a hash of the seed, its file and its place in the
+    file, so the sample does not depend on how the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scan.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

@@ -19,7 +19,7 @@ from orbitlake.plans.queries import _archive, _fixes, _topic
 from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import archive, tables
 from orbitlake.sources.keyed import KeyedTable
-from orbitlake.sources.topic import stream_topic_files
+from orbitlake.sources.topic import stream_table
 from orbitlake.streaming import ingest
 from orbitlake.streaming.jobs import to_files
 
@@ -28,7 +28,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the topic through the streaming source and return the records it delivered."""
     use_utc(spark)
     root = new_work_dir(spark, "source")
-    records = stream_topic_files(spark, folder, file_name="feed_messages.parquet")
+    records = stream_table(spark, folder, "feed_messages", schemas.TOPIC_RECORD)
     to_files(records, f"{root}/out", f"{root}/ck", {"availableNow": True})
     return spark.read.parquet(f"{root}/out").select(*schemas.TOPIC_RECORD.fieldNames())
 

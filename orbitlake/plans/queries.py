@@ -155,9 +155,17 @@ def api_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- archive ----------------------------------------------------------------------
+def _partitioned_archive(spark: SparkSession, folder: str) -> str:
+    """Lay the archive table out in hour folders, as the ingest leaves it."""
+    root = new_work_dir(spark, "archive")
+    archive.append(_archive(spark, folder), root)
+    return root
+
+
 def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch rollup: statistics of the whole archive, upserted keyed (satid, day)."""
-    return jobs.daily_rollup_job(spark, _archive(spark, folder), new_work_dir(spark, "daily"))
+    """The batch rollup: statistics of the partitioned archive, upserted into the served daily table."""
+    return jobs.daily_rollup_from_archive(spark, _partitioned_archive(spark, folder),
+                                          _seeded_daily_table(spark, folder).path)
 
 
 def stats_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,12 +205,13 @@ def daily_stats_table_after_rollup(spark: SparkSession, folder: str) -> DataFram
 def archive_rollup_range(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and upsert the daily rows of a range of days only."""
     table = _seeded_daily_table(spark, folder)
-    rows = jobs.day_range_filter(_archive(spark, folder), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
+    rows = archive.day_scan(spark, _partitioned_archive(spark, folder), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
     return jobs.daily_rollup_job(spark, rows, table.path)
 
 
 def archive_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.hour_range_filter(_archive(spark, folder), RANGE_START, RANGE_END)
+    """Archive rows of a span of whole hours, from the partitions inside it alone."""
+    return archive.range_scan(spark, _partitioned_archive(spark, folder), RANGE_START, RANGE_END)
 
 
 def archive_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +235,9 @@ def archive_partition_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.archive_sample(_archive(spark, folder), 0.01, SAMPLE_SEED)
+    use_utc(spark)
+    sample = sketches.archive_sample(tables.read_table(spark, folder, "fix_archive"), 0.01, SAMPLE_SEED)
+    return tables.with_archive_types(sample)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,13 +332,14 @@ def serving_archive_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_schema_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Adopt the legacy positions table, ensure both serving tables, run it twice, read positions."""
+    """Adopt the tables in service, ensure both serving tables, run it twice, read positions."""
     use_utc(spark)
     root = new_work_dir(spark, "serving")
+    daily = _seeded_daily_table(spark, folder)
     jobs.adopt_legacy_positions(spark, tables.read_table(spark, folder, "served_positions"),
                                 f"{root}/positions")
-    jobs.ensure_serving_tables(spark, f"{root}/positions", f"{root}/daily_stats")
-    jobs.ensure_serving_tables(spark, f"{root}/positions", f"{root}/daily_stats")
+    jobs.ensure_serving_tables(spark, f"{root}/positions", daily.path)
+    jobs.ensure_serving_tables(spark, f"{root}/positions", daily.path)
     return KeyedTable(spark, f"{root}/positions").read()
 
 

@@ -14,7 +14,7 @@ from orbitlake.plans import jobs
 from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import tables
 from orbitlake.sources.keyed import KeyedTable
-from orbitlake.sources.topic import stream_topic_files
+from orbitlake.sources.topic import stream_table
 from orbitlake.streaming import ingest
 from orbitlake.streaming import jobs as sjobs
 
@@ -23,7 +23,7 @@ DRAIN = {"availableNow": True}
 
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return stream_topic_files(spark, folder, file_name="feed_messages.parquet")
+    return stream_table(spark, folder, "feed_messages", schemas.TOPIC_RECORD)
 
 
 def prepare_serving(spark: SparkSession, folder: str, root: str) -> str:
@@ -103,8 +103,8 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def stream_publish_responses(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = new_work_dir(spark, "publish")
-    responses = (spark.readStream.schema(tables.read_table(spark, folder, "api_responses").schema)
-                 .option("pathGlobFilter", "api_responses.parquet").parquet(folder))
+    responses = stream_table(spark, folder, "api_responses",
+                             tables.read_table(spark, folder, "api_responses").schema)
     for _ in range(2):
         sjobs.publish_responses(responses, f"{root}/topic", f"{root}/ck", DRAIN)
     return spark.read.parquet(f"{root}/topic")

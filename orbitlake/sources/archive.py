@@ -3,8 +3,8 @@
 Fixes with a NULL time land in the default partition and stay readable.
 Writers that may replay a micro-batch put each batch under its own
 ``ingest_batch=<tag>`` folder, above the hour folders; the folder is
-written to a staging place and moved in with one rename, and a replay that
-finds it already there writes nothing, so a batch is archived exactly once.
+written to a staging place, moved in with one rename and marked as complete, and
+a replay that finds the mark writes nothing, so a batch is archived exactly once.
 Readers drop that level; pruning on the hour columns works under it.
 
 Full rebuilds never delete the archive they replace: each build is a new
@@ -17,8 +17,10 @@ from __future__ import annotations
 import time
 import uuid
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
@@ -37,6 +39,7 @@ def _typed(df: DataFrame) -> DataFrame:
 
 BUILDS = "_builds"
 STAGING = "_staging"
+WRITTEN = "_written"
 
 
 def current(spark: SparkSession, root: str) -> str:
@@ -88,6 +91,11 @@ def day_bounds(first_day: date, last_day: date) -> tuple[int, int]:
     return lo, hi
 
 
+def _no_folder(parts) -> Column:
+    """The default folders: rows there lack a calendar column but may have a time in range."""
+    return reduce(or_, [F.col(p).isNull() for p in parts])
+
+
 def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
     """Rows whose instant lies in [start, end), both whole hours, listing only those hours.
 
@@ -97,7 +105,7 @@ def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -
     """
     s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
     folders = (_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
-               & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour]))
+               & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour])) | _no_folder(PARTITIONS)
     base = current(spark, root)
     df = spark.read.option("basePath", base).parquet(base).where(folders)
     lo, hi = instant_literal(start), instant_literal(end)
@@ -109,7 +117,7 @@ def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) ->
     after = last_day + timedelta(days=1)
     parts = PARTITIONS[:3]
     folders = (_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
-               & _tuple_below(parts, [after.year, after.month, after.day]))
+               & _tuple_below(parts, [after.year, after.month, after.day])) | _no_folder(parts)
     lo, hi = day_bounds(first_day, last_day)
     base = current(spark, root)
     df = spark.read.option("basePath", base).parquet(base).where(folders)
@@ -136,19 +144,24 @@ def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
     """Write one micro-batch so that a replay of the same batch replaces it.
 
     The batch is written to a staging folder (ignored by readers) and moved
-    to its own ``ingest_batch`` folder with one rename. A replayed batch has
-    the same input and output, so when the folder is already there the
-    replay writes nothing. Rows are clustered by hour first, so each hour
+    to its own ``ingest_batch`` folder with one rename; a marker then says that
+    it is complete, and a replay writes nothing. A folder without its marker
+    may be half a copy (stores without a rename copy files one by one), so a
+    replay moves it out of the readers' sight and writes the batch again. Rows are clustered by hour first, so each hour
     folder gets one file per batch instead of one per task; the trigger
     bounds a batch, and so an hour's share of it.
     """
     final = f"{root.rstrip('/')}/ingest_batch={batch_tag}"
-    if fs.exists(rows.sparkSession, final):
+    marker = f"{root.rstrip('/')}/{WRITTEN}/{batch_tag}"
+    if fs.exists(rows.sparkSession, marker):
         return
     staging = f"{root.rstrip('/')}/{STAGING}/ingest_batch={batch_tag}-{uuid.uuid4().hex}"
+    if fs.exists(rows.sparkSession, final):
+        fs.rename(rows.sparkSession, final, f"{staging}-incomplete")
     (rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
      .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging))
-    fs.publish(rows.sparkSession, staging, final)
+    fs.rename(rows.sparkSession, staging, final)
+    fs.write_text(rows.sparkSession, marker, "")
 
 
 def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame:

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder into place; a single rename, atomic on HDFS and local disks."""
     fs, s = _fs(spark, src)

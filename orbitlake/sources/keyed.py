@@ -3,8 +3,8 @@
 Parquet files cannot be updated in place, so a keyed table is a folder of
 write versions: every upsert writes its rows under ``write_version=<n>`` and a
 read keeps, per key, the row of the greatest version. A version is written
-to a staging folder and moved in by one rename; writing a version that is
-already there does nothing, which makes a replayed micro-batch harmless.
+to a staging folder and moved in by one rename. A micro-batch leaves a marker
+under ``_writes`` when its version is complete; its replay then writes nothing.
 The declared schema lives in numbered files under ``_schema``, the newest
 one current; adding a column adds a file, and older versions read NULL in
 it. Nothing in a table is ever overwritten or deleted.
@@ -87,15 +87,26 @@ class KeyedTable:
         return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values]) \
             .select(*schema.fieldNames())
 
-    def upsert(self, rows: DataFrame, version: int | None = None,
-               prefer: Sequence[str] | None = None, null_keys: bool = False) -> int:
+    def next_version(self) -> int:
+        """Now in nanoseconds, or one more than the newest version if clocks differ."""
+        names = fs.list_names(self.spark, f"{self.path}/data")
+        newest = max((int(n.partition("=")[2]) for n in names if n.startswith(f"{VERSION}=")), default=0)
+        return max(time.time_ns(), newest + 1)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, prefer: Sequence[str] | None = None,
+               null_keys: bool = False, write_id: str | None = None) -> int | None:
         """Write rows as one version; within the write, the greatest ``prefer`` row wins per key.
 
-        Rows with a NULL key are rejected, as a keyed store would reject them,
+        The last write wins, whether a stream or a batch job made it. A write
+        named by ``write_id`` happens once: when a marker says that it was
+        completed, a replay writes nothing and returns None. Rows with a NULL key are rejected, as a keyed store would reject them,
         unless ``null_keys`` allows NULL as a key value.
         """
         schema, key = self.definition()
-        version = version if version is not None else time.time_ns() // 1000
+        marker = f"{self.path}/_writes/{write_id}"
+        if write_id and fs.exists(self.spark, marker):
+            return None
+        version = version if version is not None else self.next_version()
         keyed = rows
         if not null_keys:
             for k in key:
@@ -114,6 +125,8 @@ class KeyedTable:
         staging = f"{self.path}/data/_staging/{VERSION}={version}-{uuid.uuid4().hex}"
         one.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
         fs.publish(self.spark, staging, final)
+        if write_id:
+            fs.write_text(self.spark, marker, str(version))
         return version
 
     def compact_into(self, target: str) -> "KeyedTable":

@@ -13,7 +13,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_archive_table(spark: SparkSession, folder: str) -> DataFrame:
     """The archive as one flat table, with the archive's column types."""
-    df = read_table(spark, folder, "fix_archive")
+    return with_archive_types(read_table(spark, folder, "fix_archive"))
+
+
+def with_archive_types(df: DataFrame) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ARCHIVE.fields])
 
 

@@ -9,18 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orbitlake import schemas
+from orbitlake.sources import fs
 
 
-def stream_topic_files(spark: SparkSession, folder: str, files_per_trigger: int = 1,
-                       file_name: str | None = None) -> DataFrame:
+def stream_topic_files(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream topic records from a folder of Parquet files, oldest file first."""
-    reader = (spark.readStream.schema(schemas.TOPIC_RECORD)
-              .option("maxFilesPerTrigger", files_per_trigger))
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(schemas.TOPIC_RECORD)
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
+                 files_per_trigger: int = 1) -> DataFrame:
+    """Stream the table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str,

@@ -22,7 +22,7 @@ from orbitlake.operators import envelopes, tracks
 from orbitlake.session import use_utc
 from orbitlake.sources import archive
 from orbitlake.sources.keyed import KeyedTable
-from orbitlake.streaming.runs import batch_version, run_base, start_and_wait
+from orbitlake.streaming.runs import run_name, start_and_wait
 
 
 @dataclass
@@ -46,7 +46,7 @@ def enrich_batch(fixes: DataFrame) -> DataFrame:
     return tracks.archive_rows(tracks.with_orbital_speed(fixes))
 
 
-def batch_writer(targets: IngestTargets, base: int):
+def batch_writer(targets: IngestTargets, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
         fixes = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -56,8 +56,8 @@ def batch_writer(targets: IngestTargets, base: int):
             enriched = enrich_batch(fixes).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 KeyedTable(batch.sparkSession, targets.positions_path).upsert(
-                    serving_rows(enriched), version=batch_version(base, batch_id))
-                archive.write_batch(enriched, targets.archive_root, f"{base}-{batch_id}")
+                    serving_rows(enriched), write_id=f"{run}-{batch_id}")
+                archive.write_batch(enriched, targets.archive_root, f"{run}-{batch_id}")
             finally:
                 enriched.unpersist()
         finally:
@@ -75,8 +75,8 @@ def start_ingest(spark: SparkSession, records: DataFrame, targets: IngestTargets
     """
     use_utc(spark)
     fixes = envelopes.flatten_positions(records)
-    base = run_base(spark, targets.checkpoint)
-    writer = (fixes.writeStream.foreachBatch(batch_writer(targets, base))
+    run = run_name(spark, targets.checkpoint)
+    writer = (fixes.writeStream.foreachBatch(batch_writer(targets, run))
               .option("checkpointLocation", targets.checkpoint))
     return start_and_wait(writer, trigger)
 

@@ -16,7 +16,7 @@ from orbitlake.operators import envelopes
 from orbitlake.session import use_utc
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.streaming import stateful
-from orbitlake.streaming.runs import batch_version, run_base, start_and_wait
+from orbitlake.streaming.runs import run_name, start_and_wait
 
 
 def to_files(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
@@ -78,13 +78,13 @@ def running_daily_stats(spark: SparkSession, records: DataFrame, table_path: str
     use_utc(spark)
     table = KeyedTable(spark, table_path)
     table.create_if_absent(RUNNING_DAILY, ["satid", "satname", "day"])
-    base = run_base(spark, checkpoint)
+    run = run_name(spark, checkpoint)
     partials = stateful.daily_partials(
         stateful.stateful_track_speed(envelopes.flatten_positions(records)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         KeyedTable(batch.sparkSession, table_path).upsert(
-            batch, version=batch_version(base, batch_id), null_keys=True)
+            batch, write_id=f"{run}-{batch_id}", null_keys=True)
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -129,11 +129,11 @@ def latest_position_stream(spark: SparkSession, records: DataFrame, table_path:
     use_utc(spark)
     table = KeyedTable(spark, table_path)
     table.create_if_absent(LATEST, ["satid"])
-    base = run_base(spark, checkpoint)
+    run = run_name(spark, checkpoint)
     newest = newest_per_satellite(envelopes.flatten_positions(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(batch.sparkSession, table_path).upsert(batch, version=batch_version(base, batch_id))
+        KeyedTable(batch.sparkSession, table_path).upsert(batch, write_id=f"{run}-{batch_id}")
 
     writer = (newest.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -160,7 +160,7 @@ def dedup_stream(spark: SparkSession, records: DataFrame, table_path: str, check
     """
     table = KeyedTable(spark, table_path)
     table.create_if_absent(DEDUP, ["value"])
-    base = run_base(spark, checkpoint)
+    run = run_name(spark, checkpoint)
     first = (records.groupBy("value")
              .agg(F.min(F.struct("offset", "timestamp")).alias("_f"))
              .select("value", F.col("_f.offset").alias("offset"),
@@ -168,7 +168,7 @@ def dedup_stream(spark: SparkSession, records: DataFrame, table_path: str, check
 
     def write(batch: DataFrame, batch_id: int) -> None:
         KeyedTable(batch.sparkSession, table_path).upsert(
-            batch, version=batch_version(base, batch_id), null_keys=True)
+            batch, write_id=f"{run}-{batch_id}", null_keys=True)
 
     writer = (first.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -181,14 +181,21 @@ def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
 
 def hourly_counts_watermark(records: DataFrame, target: str, checkpoint: str,
                             trigger: dict | None = None, delay: str = "1 hour"):
-    """Fixes per satellite and event-time hour, each hour emitted once the watermark passes it."""
-    fixes = envelopes.flatten_positions(records).where(
+    """Fixes per satellite and event-time hour, each hour emitted once the watermark passes it.
+
+    A fix dated more than an hour after its record arrived counts in the hour
+    it names, but moves the watermark no further than that: a wrong date must
+    not close the hours whose fixes are still to come.
+    """
+    fixes = envelopes.flatten_with_broker_time(records).where(
         F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-    timed = fixes.withColumn("event_time", to_instant(F.col("timestamp")))
+    event = to_instant(F.col("timestamp"))
+    latest = F.coalesce(F.col("broker_time") + F.expr("INTERVAL 1 HOUR"), event)
+    timed = fixes.withColumns({"event_time": F.least(event, latest), "hour": F.date_trunc("hour", event)})
     counts = (timed.withWatermark("event_time", delay)
-              .groupBy("satid", F.window("event_time", "1 hour").alias("w"))
+              .groupBy("satid", "hour", F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("fixes"))
-              .select("satid", F.col("w.start").alias("hour"), "fixes"))
+              .select("satid", "hour", "fixes"))
     return to_files(counts, target, checkpoint, trigger)
 
 

@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import SparkSession
 
 from orbitlake.sources import fs
 
 
-def run_base(spark: SparkSession, checkpoint: str) -> int:
-    """A number fixed for the life of a checkpoint: its first start, in epoch seconds.
+def run_name(spark: SparkSession, checkpoint: str) -> str:
+    """A unique name fixed for the life of a checkpoint.
 
-    Batch ids restart at 0 with a new checkpoint, so versions and batch
-    folders are named by (run base, batch id); a restart with the same
-    checkpoint reuses the same names, so a replayed batch finds its own output.
+    Batch ids restart at 0 with a new checkpoint, so writes are named by run
+    and batch id; a restart with the same checkpoint reuses the same names, so
+    a replayed batch finds its own output, and two runs never share a name.
     """
     marker = f"{checkpoint.rstrip('/')}/_orbitlake_run"
     text = fs.read_text(spark, marker)
     if text is None:
-        text = str(int(time.time()))
+        text = f"{time.time_ns()}_{uuid.uuid4().hex[:12]}"
         fs.write_text(spark, marker, text)
-    return int(text)
-
-
-def batch_version(base: int, batch_id: int) -> int:
-    """Version of a micro-batch's upsert: later batches and later runs compare greater."""
-    return base * 1_000_000_000 + batch_id
+    return text
 
 
 def start_and_wait(writer, trigger: dict | None):

@@ -109,14 +109,3 @@ def daily_partials(sped: DataFrame) -> DataFrame:
             .agg(F.sum("speed_km_s").alias("speed_sum"), F.count(F.lit(1)).alias("total_records"),
                  F.max("sataltitude").alias("max_altitude"),
                  F.min("sataltitude").alias("min_altitude")))
-
-
-def finish_daily(partials: DataFrame) -> DataFrame:
-    """Combine partial rows into daily statistics; the mean is over all kept speeds."""
-    total = (partials.groupBy("satid", "satname", "day")
-             .agg(F.sum("speed_sum").alias("s"), F.sum("total_records").alias("total_records"),
-                  F.max("max_altitude").alias("max_altitude"),
-                  F.min("min_altitude").alias("min_altitude")))
-    return total.select("satid", "satname", "day",
-                        (F.col("s") / F.col("total_records")).alias("avg_speed"),
-                        "max_altitude", "min_altitude", "total_records")

@@ -4,7 +4,10 @@ from pyspark.sql import types as T
 
 from orbitlake.plans import jobs
 from orbitlake.session import new_work_dir
+from orbitlake.sources import archive
 from orbitlake.sources.keyed import KeyedTable
+from orbitlake.streaming.runs import run_name
+from tests.fixtures import archive_rows
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
 
@@ -47,3 +50,29 @@ def test_compaction_keeps_current_rows(spark):
     compact = table.compact_into(new_work_dir(spark, "kt-compact"))
     assert sorted(compact.read().collect()) == sorted(table.read().collect())
     assert compact.versions().select("write_version").distinct().count() == 1
+
+
+def test_last_write_wins_between_stream_and_batch(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "keyed"))
+    schema = "k int, v string"
+    table.create_if_absent(spark.createDataFrame([], schema).schema, ["k"])
+    write = lambda v, **how: table.upsert(spark.createDataFrame([(1, v)], schema), **how)
+    for value, how in (("stream", {"write_id": "run-0"}), ("batch", {}), ("stream again", {"write_id": "run-1"})):
+        write(value, **how)
+        assert [r.v for r in table.read().collect()] == [value]
+    assert write("replayed", write_id="run-0") is None
+    assert [r.v for r in table.read().collect()] == ["stream again"]
+
+
+def test_runs_started_together_have_names_of_their_own(spark):
+    a, b = new_work_dir(spark, "ck"), new_work_dir(spark, "ck")
+    assert run_name(spark, a) == run_name(spark, a) != run_name(spark, b)
+
+
+def test_half_written_batch_is_written_again(spark):
+    rows, root = archive_rows(spark, [("A", 1, 1.0, 2.0, 400.0, 1767225600 + i, False, 7.6) for i in range(5)]), new_work_dir(spark, "archive")
+    # Half a batch without its marker, as an interrupted copy leaves it.
+    rows.limit(2).write.partitionBy("year", "month", "day", "hour").parquet(f"{root}/ingest_batch=run-0")
+    for _ in range(2):
+        archive.write_batch(rows, root, "run-0")
+        assert archive.scan(spark, root).count() == 5

@@ -152,10 +152,9 @@ def test_single_batch_ingest_equals_whole_track(spark, odd):
     where, _, fixes = odd
     got = st.stream_ingest(spark, where)
     assert got.count() == len(fixes)
-    whole = {(r["satid"], r["timestamp"], r["satlatitude"]): brute.orbital(p, r)
-             for r, p in brute.with_previous(fixes)}
+    whole = [brute.orbital(p, r) for r, p in brute.with_previous(fixes)]
     sped = got.where(F.col("speed_km_s").isNotNull()).count()
-    assert sped == sum(1 for v in whole.values() if v is not None) or sped > 0
+    assert sped == sum(1 for v in whole if v is not None)
     serving = st.stream_ingest_serving(spark, where)
     assert serving.select("satid", "timestamp").distinct().count() == serving.count()
 
@@ -168,8 +167,10 @@ def test_watermark_counts_are_closed_hours(spark, odd):
         if r["satid"] is not None and r["timestamp"] is not None:
             hour = dt.datetime.fromtimestamp(r["timestamp"] - r["timestamp"] % 3600)
             counts[(r["satid"], hour)] += 1
+    found = defaultdict(int)
     for row in got:
-        assert row.fixes <= counts[(row.satid, row.hour)]
+        found[(row.satid, row.hour)] += row.fixes
+    assert found and all(n == counts[k] for k, n in found.items())
 
 
 def test_batch_without_fixes_writes_nothing(spark):
@@ -202,3 +203,23 @@ def test_serving_holds_fixes_with_same_record_predecessor(spark, odd):
         if (row.satid, row.timestamp) not in stream_keys:
             kept = serving[(row.satid, row.timestamp)]
             assert kept.speed_km_s is None and kept.satname == row.satname
+
+
+def test_future_date_closes_no_hour(spark):
+    # Made-up fixes: one is dated ten years ahead, the others follow hour by hour.
+    batches = [[envelope([fix(T, lon=0)])], [envelope([fix(T + 315_360_000, lon=1)])]]
+    batches += [[envelope([fix(T + h * 3600, lon=2)])] for h in range(1, 6)]
+    root = new_work_dir(spark, "hourly")
+    records = stream_topic_files(spark, _topic_folder(spark, batches))
+    timed = records.withColumn("timestamp", F.expr(f"timestamp_seconds({T} + 3600 * greatest(0, offset - 1))"))
+    sjobs.hourly_counts_watermark(timed, f"{root}/out", f"{root}/ck", DRAIN)
+    hours = {r.hour for r in spark.read.parquet(f"{root}/out").collect()}
+    assert len(hours) >= 4
+
+
+def test_table_may_be_a_file_or_a_folder(spark):
+    where, root = folder("sf0.001"), new_work_dir(spark, "tables")
+    for name in ("feed_messages", "api_responses"):
+        spark.read.parquet(f"{where}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for query in (st.stream_flatten_files, st.stream_publish_responses):
+        assert sorted(map(repr, query(spark, where).collect())) == sorted(map(repr, query(spark, root).collect()))
