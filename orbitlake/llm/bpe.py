@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orbitlake.llm.ragged import blocks, ends_of, take_rows
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -226,11 +226,11 @@ def decoded(ids: Column, vocabulary: WordVocabulary) -> Column:
     """The text that a column of ids stands for."""
 
     @F.pandas_udf("string")
-    def run(column: pd.Series) -> pd.Series:
-        out: list[str] = []
-        rows = column.tolist()
-        for a, b in blocks(rows, 2 * BLOCK_CHARS):
-            out += vocabulary.decode(rows[a:b])
-        return pd.Series(out, dtype=object)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Decoded texts are larger than their ids, so a batch is handed on in parts.
+        for column in batches:
+            rows = column.tolist()
+            for a, b in blocks(rows, 2 * BLOCK_CHARS):
+                yield pd.Series(vocabulary.decode(rows[a:b]), dtype=object)
 
     return run(ids)
