@@ -1,13 +1,14 @@
 """Envelope encoding and decoding.
 
 An envelope is one API response: a header (``info``) and an array of
-position fixes (``positions``). Parsing is lenient, as the stream has always
-been: a field of the wrong JSON type becomes NULL while the rest of the
-record survives, and ``NaN`` is read as a number.
+position fixes (``positions``). A field of the wrong JSON type becomes NULL
+while the rest of the record survives, and a bare ``NaN`` is a number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +17,12 @@ from orbitlake import schemas
 # Daily call quota of the position API; remaining credits are counted from it.
 DAILY_QUOTA = 1000
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-                  "allowNonNumericNumbers": "true"}
+_PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+_NUMBER_KEYS = "|".join(schemas.FIX_FIELDS[:7])
+# A name that is no text, or text in place of a number. Spark's reader would convert both.
+_MISTYPED = rf'("satname"\s*:\s*+)(?=[^"])|("(?:{_NUMBER_KEYS})"\s*:\s*+)(?=")'
+_QUOTED_NUMBER = rf'("(?:{_NUMBER_KEYS})":)"(NaN|-?Infinity)"'
 
 
 def _col(c) -> Column:
@@ -29,30 +34,40 @@ def decode_value(value) -> Column:
     return _col(value).cast("string")
 
 
-def parse_envelope(text) -> Column:
-    """Parse JSON text against the envelope schema plus a corrupt-record column."""
-    return F.from_json(_col(text), schemas.ENVELOPE_CHECKED, _PARSE_OPTIONS)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def is_json_object(parsed, text) -> Column:
-    """True when ``text`` is a JSON object; ``parsed`` is its ``parse_envelope`` result.
+def _only_object(text: Column, schema: str) -> Column:
+    """Parse ``text`` when it is exactly one JSON object; NULL for anything else.
 
-    A field of the wrong type also fills the corrupt-record column while the
-    other fields survive, so a flagged record is checked once more against a
-    schema without typed fields, where only syntax can fail. Records that
-    parse cleanly skip that second look.
+    The reader stops after the first value, so the text is read as the only
+    element of an array inside another object: text after it breaks that object.
     """
-    p = _col(parsed)
-    flagged = p.getField(schemas.CORRUPT_COLUMN).isNotNull()
-    syntax_ok = F.from_json(_col(text), schemas.OBJECT_CHECK, _PARSE_OPTIONS) \
-        .getField(schemas.CORRUPT_COLUMN).isNull()
-    return F.coalesce(p.isNotNull() & (~flagged | syntax_ok), F.lit(False))
+    framed = F.from_json(F.concat(F.lit('{"element":['), text, F.lit('],"end":true}')),
+                         f"element array<{schema}>, end boolean", _PARSE_OPTIONS)
+    return once(framed, lambda f: F.when(
+        f.getField("end") & (F.size(f.getField("element")) == 1), F.get(f.getField("element"), 0)))
+
 
+def _fixes_one_by_one(text: Column) -> Column:
+    """Array of fixes in which elements that are no objects are NULL."""
+    elements = _only_object(text, "struct<positions: array<variant>>").getField("positions")
+    return F.transform(elements, lambda e: F.when(
+        F.schema_of_variant(e).startswith("OBJECT"), F.from_json(e.cast("string"), schemas.FIX, _PARSE_OPTIONS)))
 
-def envelope_struct(parsed) -> Column:
-    """The envelope with its nine fix fields, without the corrupt-record column."""
-    p = _col(parsed)
-    return F.struct(p.getField("info").alias("info"), p.getField("positions").alias("positions"))
+
+def parse_envelope(text) -> Column:
+    """The envelope in JSON text; NULL when the text is not a JSON object.
+
+    The reader gives up a whole array for one element that is no object. Such
+    arrays, which are rare, are read again element by element.
+    """
+    typed = F.regexp_replace(_col(text), _MISTYPED, '$1$2null,"_":')
+    return once(_only_object(typed, schemas.ENVELOPE.simpleString()), lambda e: F.when(e.isNotNull(), F.struct(
+        e.getField("info").alias("info"),
+        F.coalesce(e.getField("positions"), _fixes_one_by_one(typed)).alias("positions"))))
 
 
 def encode_envelope(envelope) -> Column:
@@ -63,7 +78,8 @@ def encode_envelope(envelope) -> Column:
     positions = F.transform(e.getField("positions"), lambda p: F.when(p.isNotNull(), F.struct(
         *[p.getField(name).alias(name) for name in schemas.FIX_FIELDS])))
     body = F.struct(info.alias("info"), positions.alias("positions"))
-    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    return F.encode(F.regexp_replace(text, _QUOTED_NUMBER, "$1$2"), "UTF-8")
 
 
 def remaining_credits(transactions, quota: int = DAILY_QUOTA) -> Column:
@@ -72,5 +88,5 @@ def remaining_credits(transactions, quota: int = DAILY_QUOTA) -> Column:
 
 
 def object_keys(text) -> Column:
-    """Top-level keys of a JSON object; NULL for anything else or for lenient JSON."""
-    return F.json_object_keys(_col(text))
+    """Top-level keys of a JSON object; NULL for anything else."""
+    return F.map_keys(_only_object(_col(text), "map<string,string>"))

@@ -17,27 +17,23 @@ from orbitlake.functions.timecols import checked_epoch, epoch_fraction_of
 
 
 def with_parsed(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_env``, the value parsed leniently against the envelope schema, and
-    ``_obj``, whether the value is a JSON object at all."""
-    text = env.decode_value(value_col)
-    parsed = records.withColumn("_env", env.parse_envelope(text))
-    return parsed.withColumn("_obj", env.is_json_object(F.col("_env"), text))
+    """Add ``_env``, the envelope in the value; NULL when that is not a JSON object."""
+    return records.withColumn("_env", env.parse_envelope(env.decode_value(value_col)))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """One row per record: whether it is a JSON object, its header and fix count."""
     e = F.col("_env")
-    parsed = F.col("_obj")
     positions = e.getField("positions")
     info = e.getField("info")
     return with_parsed(records).select(
         "offset",
         F.col("timestamp").alias("broker_time"),
-        parsed.alias("parsed"),
-        F.when(parsed, info.getField("satname")).alias("satname"),
-        F.when(parsed, info.getField("satid")).alias("satid"),
-        F.when(parsed, info.getField("transactionscount")).alias("transactionscount"),
-        F.when(parsed & positions.isNotNull(), F.size(positions)).alias("n_positions"),
+        e.isNotNull().alias("parsed"),
+        info.getField("satname").alias("satname"),
+        info.getField("satid").alias("satid"),
+        info.getField("transactionscount").alias("transactionscount"),
+        F.when(positions.isNotNull(), F.size(positions)).alias("n_positions"),
     )
 
 
@@ -62,8 +58,9 @@ def flatten_parsed(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
         *id_cols,
         e.getField("info").getField("satname").alias("satname"),
         e.getField("info").getField("satid").alias("satid"),
-        F.posexplode(F.when(F.col("_obj"), e.getField("positions"))).alias("pos", "_fix"),
-    )
+        # Spark would parse once more to skip empty arrays before a plain posexplode.
+        F.posexplode_outer(e.getField("positions")).alias("pos", "_fix"),
+    ).where(F.col("pos").isNotNull())
     return exploded.select(*id_cols, "pos", "satname", "satid", *_fix_columns(F.col("_fix")))
 
 
@@ -82,9 +79,8 @@ def _bad_number(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def defect_reason(text: Column) -> Column:
-    """The first defect of a record's text, or NULL when it has none."""
-    e = env.parse_envelope(text)
+def defect_reason(e: Column) -> Column:
+    """The first defect of a parsed envelope, or NULL when it has none."""
     positions = e.getField("positions")
     info = e.getField("info")
     bad_fix = F.exists(positions, lambda p: (
@@ -93,7 +89,7 @@ def defect_reason(text: Column) -> Column:
         | _bad_number(p.getField("satlongitude"))
         | _bad_number(p.getField("sataltitude"))
         | checked_epoch(p.getField("timestamp")).isNull()))
-    return (F.when(~env.is_json_object(e, text), F.lit("not_json"))
+    return (F.when(e.isNull(), F.lit("not_json"))
             .when(positions.isNull() | (F.size(positions) == 0), F.lit("no_positions"))
             .when(info.isNull(), F.lit("no_header"))
             .when(info.getField("satid").isNull() | info.getField("satname").isNull(),
@@ -104,11 +100,11 @@ def defect_reason(text: Column) -> Column:
 def malformed_messages(records: DataFrame) -> DataFrame:
     """Records with a defect, each with its first reason and its text."""
     text = env.decode_value("value")
-    tagged = records.select("offset", defect_reason(text).alias("reason"), text.alias("value"))
+    tagged = records.select("offset", env.once(env.parse_envelope(text), defect_reason).alias("reason"),
+                            text.alias("value"))
     return tagged.where(F.col("reason").isNotNull())
 
 
-
 def fix_validation(fixes: DataFrame) -> DataFrame:
     """Mark each flat fix valid, or rejected with the first rule it breaks."""
     lat, lon, alt = F.col("satlatitude"), F.col("satlongitude"), F.col("sataltitude")
@@ -121,27 +117,11 @@ def fix_validation(fixes: DataFrame) -> DataFrame:
     return fixes.select("offset", "pos", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def usable_flags(body: Column) -> tuple[Column, Column]:
-    """(is a JSON object with at least one key, has a top-level ``positions`` key).
-
-    Strict key listing fails on lenient JSON such as ``NaN`` values; then the
-    lenient parse decides, and such an object necessarily holds a key.
-    """
-    keys = env.object_keys(body)
-    lenient = env.is_json_object(env.parse_envelope(body), body)
-    usable = F.when(keys.isNotNull(), F.size(keys) > 0).otherwise(lenient)
-    has_positions = F.when(keys.isNotNull(), F.array_contains(keys, "positions")) \
-        .otherwise(lenient & body.rlike(r'"positions"\s*:'))
-    return usable, has_positions
-
-
 def usable_payloads(responses: DataFrame) -> DataFrame:
     """Successful responses whose body is a non-empty JSON object."""
-    usable, has_positions = usable_flags(F.col("body"))
-    return (responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-            .where(usable)
-            .select("request_id", "requested_at", "satid", has_positions.alias("has_positions"),
-                    "body"))
+    keys = responses.where(F.col("status") == 200).withColumn("_keys", env.object_keys("body"))
+    return keys.where(F.size("_keys") > 0).select(
+        "request_id", "requested_at", "satid", F.array_contains("_keys", "positions").alias("has_positions"), "body")
 
 
 def publishable_messages(responses: DataFrame) -> DataFrame:
@@ -164,8 +144,7 @@ def response_fixes(responses: DataFrame) -> DataFrame:
 def encode_envelopes(records: DataFrame) -> DataFrame:
     """Re-serialise every parsed record as JSON with explicit nulls."""
     e = F.col("_env")
-    parsed = with_parsed(records).where(F.col("_obj"))
-    return parsed.select("offset", env.encode_envelope(env.envelope_struct(e)).alias("value_out"))
+    return with_parsed(records).where(e.isNotNull()).select("offset", env.encode_envelope(e).alias("value_out"))
 
 
 def envelope_report(records: DataFrame) -> DataFrame:
@@ -178,7 +157,7 @@ def envelope_report(records: DataFrame) -> DataFrame:
     positions = e.getField("positions")
     first, second = F.get(positions, 0), F.get(positions, 1)
     parsed = with_parsed(records).where(
-        F.col("_obj") & (F.size(positions) >= 2) & first.isNotNull() & second.isNotNull())
+        (F.size(positions) >= 2) & first.isNotNull() & second.isNotNull())
     distance = geo.ground_distance_km(first.getField("satlatitude"), first.getField("satlongitude"),
                                       second.getField("satlatitude"),
                                       second.getField("satlongitude"))

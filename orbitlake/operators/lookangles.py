@@ -56,7 +56,7 @@ def look_angle_audit(responses: DataFrame, max_elevation_error: float = 0.5,
     ok = with_parsed(responses.where(F.col("status") == 200), "body")
     fixes = ok.select("request_id", "observer_lat", "observer_lon", "observer_alt",
                       F.col("_env.info.satid").alias("satid"),
-                      F.posexplode(F.when(F.col("_obj"), F.col("_env.positions"))).alias("pos", "_f"))
+                      F.posexplode("_env.positions").alias("pos", "_f"))
     fixes = fixes.where(F.col("_f").isNotNull())
     az, el = look_angles("observer_lat", "observer_lon", "observer_alt", F.col("_f.satlatitude"),
                          F.col("_f.satlongitude"), F.col("_f.sataltitude"))
@@ -87,7 +87,7 @@ def observer_passes(responses: DataFrame, min_elevation: float = 0.0, max_step_s
     ok = with_parsed(responses.where(F.col("status") == 200), "body")
     fixes = ok.select("observer_lat", "observer_lon", "observer_alt",
                       F.col("_env.info.satid").alias("satid"),
-                      F.explode(F.when(F.col("_obj"), F.col("_env.positions"))).alias("_f"))
+                      F.explode("_env.positions").alias("_f"))
     fixes = fixes.where(F.col("_f").isNotNull() & F.col("satid").isNotNull())
     _, el = look_angles("observer_lat", "observer_lon", "observer_alt", F.col("_f.satlatitude"),
                         F.col("_f.satlongitude"), F.col("_f.sataltitude"))

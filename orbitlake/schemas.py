@@ -27,13 +27,6 @@ ENVELOPE = T.StructType([
     T.StructField("positions", T.ArrayType(FIX)),
 ])
 
-# Parsing with this column set tells a JSON object apart from anything else:
-# text that is not an object lands in the corrupt-record column.
-CORRUPT_COLUMN = "_corrupt_record"
-ENVELOPE_CHECKED = T.StructType(list(ENVELOPE.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-# With no typed field to convert, only text that is not a JSON object is corrupt.
-OBJECT_CHECK = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
-
 # Record layout of the message topic (the Kafka source and sink schema).
 TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),

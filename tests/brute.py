@@ -59,9 +59,7 @@ def header(doc):
 
 def positions(doc):
     p = doc.get("positions") if doc else None
-    if not isinstance(p, list) or any(e is not None and not isinstance(e, dict) for e in p):
-        return None
-    return p
+    return p if isinstance(p, list) else None
 
 
 def flatten(records: list[dict]) -> list[dict]:
@@ -72,7 +70,7 @@ def flatten(records: list[dict]) -> list[dict]:
             continue
         name, satid, _ = header(doc)
         for i, e in enumerate(positions(doc) or []):
-            e = e or {}
+            e = e if isinstance(e, dict) else {}
             rows.append({"offset": rec["offset"], "pos": i, "satname": name, "satid": satid,
                          "satlatitude": _double(e.get("satlatitude")),
                          "satlongitude": _double(e.get("satlongitude")),

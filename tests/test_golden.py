@@ -138,7 +138,6 @@ def test_encode_round_trip(spark):
     b = {r.offset: r._env for r in first.collect()}
     for k in b:
         x, y = a[k].asDict(recursive=True), b[k].asDict(recursive=True)
-        x.pop("_corrupt_record"), y.pop("_corrupt_record")
         assert repr(x) == repr(y)
 
 

@@ -5,9 +5,13 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from orbitlake import schemas
+from orbitlake.operators import envelopes
 from orbitlake.plans import queries as q
 from tests import brute
+from tests.fixtures import records
 from tests.helpers import assert_same_rows, folder, spark_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -279,3 +283,53 @@ def test_look_angle_audit(spark, topic):
             assert min(abs(r.azimuth_deg - az), 360 - abs(r.azimuth_deg - az)) < 1e-6
             checked += 1
     assert checked > 0
+
+
+# Records made up for the test: each breaks one rule of the envelope format.
+ODD_VALUES = [
+    b'{"info": {"satname": 5, "satid": 1, "transactionscount": 2}, "positions": []}',
+    b'{"info": {"satname": {"a": "b"}, "satid": "1"}, "positions": [{"satlatitude": 1, "timestamp": 9}]}',
+    b'{"info": {"satname": "NaN", "satid": 1}, "positions": [{"satlatitude": "NaN", "satlongitude": NaN,'
+    b' "sataltitude": "5", "timestamp": 9, "eclipsed": "true"}]}',
+    b'{"info": {"satname": "A", "satid": 1}, "positions": [1, {"satlatitude": 1.5, "satlongitude": 2,'
+    b' "sataltitude": NaN, "timestamp": 9}, null, "x", [2]]}',
+    b'{"info": {"satname": "A", "satid": 1}, "positions": {"satlatitude": 1}}',
+    b'{"info": {"satname": "A", "satid": 1}, "positions": []} trailing',
+    b'{"positions": []}, {"positions": []}', b'{"positions": []}}', b"{'positions': []}", b"[{}]", b"{}", b"5", b"",
+    None,
+]
+
+
+def test_envelopes_that_break_the_format(spark):
+    made = [{"offset": i, "value": v, "timestamp": None} for i, v in enumerate(ODD_VALUES)]
+    recs = records(spark, ODD_VALUES)
+    docs = [brute.parse(v) for v in ODD_VALUES]
+    heads = [(i, d is not None, *brute.header(d)) for i, d in enumerate(docs)]
+    found = envelopes.parse_envelopes(recs).orderBy("offset").drop("broker_time", "n_positions")
+    assert [tuple(r) for r in found.collect()] == heads
+    flat = [tuple(r[c] for c in schemas.FLAT_FIX_COLUMNS) for r in brute.flatten(made)]
+    assert_same_rows(spark_rows(envelopes.flatten_positions(recs)), _norm(flat))
+    reasons = {i: brute.defect(v) for i, v in enumerate(ODD_VALUES)}
+    assert {r["offset"]: r["reason"] for r in envelopes.malformed_messages(recs).collect()} == reasons
+
+    first = envelopes.with_parsed(recs).where("_env is not null").select("offset", "_env")
+    again = envelopes.encode_envelopes(recs).withColumnRenamed("value_out", "value")
+    assert_same_rows(spark_rows(envelopes.with_parsed(again).select("offset", F.to_json("_env"))),
+                     spark_rows(first.select("offset", F.to_json("_env"))))
+
+
+def test_only_top_level_keys_count(spark):
+    bodies = ['{"meta": {"positions": [1]}, "x": NaN}', '{"positions": null}', "{}", '{"a": 1} trailing', None]
+    rows = [(i, dt.datetime(2026, 2, 1), 7, 200, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "request_id long, requested_at timestamp, satid int, status int, body string")
+    found = envelopes.usable_payloads(responses).select("request_id", "has_positions").collect()
+    assert sorted(map(tuple, found)) == [(0, False), (1, True)]
+
+
+def test_response_fixes(spark, topic):
+    where, _, _ = topic
+    made = [{"offset": r["request_id"], "value": r["body"], "timestamp": r["requested_at"]}
+            for r in brute.load(where, "api_responses") if r["status"] == 200]
+    expected = [(r["offset"], r["pos"], r["broker_time"], *(r[c] for c in schemas.FLAT_FIX_COLUMNS[2:]))
+                for r in brute.flatten(made)]
+    assert_same_rows(spark_rows(q.response_fixes(spark, where)), _norm(expected))
