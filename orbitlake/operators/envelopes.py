@@ -79,8 +79,12 @@ def _bad_number(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def defect_reason(e: Column) -> Column:
-    """The first defect of a parsed envelope, or NULL when it has none."""
+def defect_reason(text: Column) -> Column:
+    """The first defect of a record's text, or NULL when it has none."""
+    return env.once(env.parse_envelope(text), _first_defect)
+
+
+def _first_defect(e: Column) -> Column:
     positions = e.getField("positions")
     info = e.getField("info")
     bad_fix = F.exists(positions, lambda p: (
@@ -100,8 +104,7 @@ def defect_reason(e: Column) -> Column:
 def malformed_messages(records: DataFrame) -> DataFrame:
     """Records with a defect, each with its first reason and its text."""
     text = env.decode_value("value")
-    tagged = records.select("offset", env.once(env.parse_envelope(text), defect_reason).alias("reason"),
-                            text.alias("value"))
+    tagged = records.select("offset", defect_reason(text).alias("reason"), text.alias("value"))
     return tagged.where(F.col("reason").isNotNull())
 
 
