@@ -141,8 +141,11 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", key_co
     vectors = np.zeros((len(sample), DIMENSIONS), np.float32)
     for row, (at, n) in enumerate(zip(sample["at"], sample["n"])):
         vectors[row, np.frombuffer(at, "<i4")] = np.frombuffer(n, np.float32)
-    weight = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = scaled(np.log1p(vectors) * weight)
+    weight = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
+    # In place: the sample is the largest thing that the driver holds.
+    np.log1p(vectors, out=vectors)
+    vectors *= weight
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     names, centres = [], []
     for name in sorted(sample["l"].unique()):
         found = cluster(vectors[(sample["l"] == name).to_numpy()], centroids)

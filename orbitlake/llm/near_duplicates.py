@@ -28,8 +28,8 @@ BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 BLOCK_CHARS = 2_000_000
 MOST_POINTS = 64
-#: Random members of a bucket, beside its first, that its other members are compared with.
-HUBS = 3
+#: Members of a bucket, beside its first, that its others are compared with: one that meets the most texts, then random ones.
+HUBS = 4
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,11 +135,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Buckets in which at least two different texts meet.
     members = sketches.select("key", F.explode("bands").alias("band"))
-    others = [F.min_by("key", F.xxhash64("band", "key", F.lit(i))).alias(f"hub{i}") for i in range(HUBS)]
-    buckets = (members.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"), *others)
+    buckets = (members.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"), F.count("*").alias("size"))
                .where("hub <> last").drop("last"))
-    met_path = new_work_dir(spark, "buckets")
-    members.join(buckets, "band").drop("band").distinct().write.parquet(met_path)
+    shared_path = new_work_dir(spark, "buckets")
+    members.join(buckets, "band").distinct().write.parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
+    # A text in the midst of its copies meets more of them than any copy does.
+    reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
+    others = [F.min_by("key", F.xxhash64("band", "key", F.lit(i))).alias(f"hub{i}") for i in range(1, HUBS)]
+    hubs = shared.join(reach, "key").groupBy("band").agg(
+        F.max_by("key", F.struct("reach", "key")).alias("hub0"), *others)
+    met_path = new_work_dir(spark, "hubs")
+    shared.join(hubs, "band").drop("band", "size").distinct().write.parquet(met_path)
     met = spark.read.parquet(met_path)
     # One sketch of every text that meets another: that of its least id.
     needed = met.select("key").distinct()
@@ -159,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return spark.read.parquet(out)
 
     # Most members are like the first of their bucket, which is the same text in
-    # all buckets of a group. The others are compared with random members too.
+    # all buckets of a group. The others are compared with further members too.
     to_first = verified(met.select(F.col("key").alias("a"), F.col("hub").alias("b")).where("a <> b").distinct())
     nearest = to_first.groupBy("a").agg(F.min("b").alias("root"))
     roots = met.select("key").distinct().join(nearest.withColumnRenamed("a", "key"), "key", "left").select(

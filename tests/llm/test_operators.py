@@ -233,3 +233,17 @@ def test_article_without_its_surroundings():
       <article><h1>Head &amp; line</h1><p><b>First {'word ' * 30}<br>end<p>b</p><div class="ad">buy</div>
       <p>last</p><section id="comments"><p>nice</p></section></article><aside>more</aside><footer>f</footer>"""
     assert main_text.main_text(page) == f"Head & line\n\nFirst {'word ' * 30}end\n\nb\n\nlast"
+
+
+def test_near_duplicates_that_are_like_one_text_only(spark):
+    """Many edited copies of one text, each too far from the others: the text in their midst links them."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(500, " ".join(base))]
+    for i in range(300):
+        copy = list(base)
+        for at in rng.sample(range(5, 195, 6), 4):
+            copy[at] = f"x{i}y{at}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in found} == {0}
