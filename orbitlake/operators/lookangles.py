@@ -103,8 +103,8 @@ def observer_passes(responses: DataFrame, min_elevation: float = 0.0, max_step_s
     starts = F.col("visible") & (F.col("_pt").isNull() | ~F.col("_pv")
                                  | (F.col("timestamp") - F.col("_pt") > max_step_s))
     marked = prev.withColumn("_start", F.when(starts, F.col("timestamp")))
-    carried = running_max_before(marked, site, "timestamp", "_start", "_earlier", 3600)
-    run = F.coalesce(F.col("_start"), F.col("_earlier"))
+    carried = running_max_before(marked, site, ["timestamp"], "_start", "_run")
+    run = F.coalesce(F.col("_start"), F.col("_run"))
     peak = F.max(F.struct(F.col("elevation").alias("e"), F.col("timestamp").alias("t")))
     return (carried.where(F.col("visible"))
             .groupBy(*site, run.alias("rise_ts"))

@@ -1,182 +1,94 @@
 """Order-dependent operators over tracks, safe against hot tracks.
 
 A track (for example one satellite) can hold a large share of all rows, so a
-window partitioned by the track key alone would put that whole track into a
-single task. The operators here split each track into time buckets:
-
-1. A window partitioned by (track, bucket) does the work inside a bucket.
-2. One summary row per (track, bucket) - its last row, or its maximum -
-   is computed by aggregating the same shuffled data, and a small window over
-   those summaries (one row per bucket, not per fix) carries the value of
-   the previous non-empty bucket.
-3. A join on (track, bucket) hands that value to the rows that need it.
-
-The large input is shuffled once, on (track, bucket). Rows whose ordering
-time is NULL sort first; they are split by the first tie-break column, which
-orders them anyway, so no bucket is unbounded in time. Groups of many rows
-sharing one time (copies of a fix) can be found by sampling and are split
-the same way.
+window partitioned by the track would put that whole track into a single
+task. Here all rows are cut into even ranges of their whole order - track,
+time and tie-breaks - whatever holds the most of them: one satellite, one
+instant, or rows without a time. A window works inside each range, and the
+last row (or the maximum) of a range is handed to the range after it. There is
+one such summary row per range, and their number is a setting, not data.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orbitlake.session import checkpoint_root
 
-DEFAULT_BUCKET_SECONDS = 3600
-DEFAULT_NULL_CHUNK = 1 << 20
-# A (track, time) group is split when a sample suggests at least this many
-# rows; at most HOT_LIMIT such groups are split, so the broadcast list of
-# hot groups has a fixed upper size.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_HOT_SAMPLE = 0.01
-HOT_LIMIT = 10_000
-_NULL_TIME_BUCKET = -(1 << 62)
-_FAR = 1 << 62
-
+#: Several ranges per shuffle partition, so that their hashes spread them evenly.
+RANGES_PER_PARTITION = 4
+SAMPLE_PER_RANGE = 40
 
-def _track_keys(df: DataFrame, track: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Non-null encodings of the track columns, usable as partitioning and join keys."""
-    keyed, names = df, []
-    for i, name in enumerate(track):
-        dtype = dict(df.dtypes)[name]
-        zero = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
-        keyed = keyed.withColumns({f"_tn{i}": F.col(name).isNull(),
-                                   f"_tv{i}": F.coalesce(F.col(name), zero)})
-        names += [f"_tn{i}", f"_tv{i}"]
-    return keyed, names
 
+def with_ranges(df: DataFrame, order: Sequence[str], materialize: bool = True) -> DataFrame:
+    """Add ``_range``, the number of the even range of ``order`` that holds the row.
 
-def _hot_groups(keyed: DataFrame, key_names: list[str], time_col: str, hot_rows: int,
-                fraction: float) -> list:
-    """(track, time) groups that a sample suggests hold at least ``hot_rows`` rows.
-
-    At most HOT_LIMIT of them (the largest first) reach the driver.
+    Ranges ascend in the order, NULL first, and none but the last is empty. Their
+    bounds come from a sample of the keys. ``materialize`` first writes the rows
+    to the checkpoint folder, since they are read several times.
     """
-    threshold = max(1, int(hot_rows * fraction))
-    sampled = keyed.where(F.col(time_col).isNotNull())
-    if fraction < 1.0:
-        sampled = sampled.sample(fraction=fraction, seed=11)
-    counts = sampled.groupBy(*key_names, time_col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(HOT_LIMIT).collect()
-
-
-def _bucketed(df: DataFrame, track: Sequence[str], time_col: str, tiebreak: Sequence[str],
-              bucket_seconds: int, null_chunk: int, hot: list | None = None,
-              keyed: DataFrame | None = None, key_names: list[str] | None = None
-              ) -> tuple[DataFrame, list[str]]:
-    """Add the bucket columns (_b1, _b2x, _b2y); buckets sort in the rows' order.
-
-    _b1 is the time bucket (rows without a time first). Inside a time bucket
-    the rows of each hot (track, time) group get buckets of their own, split
-    by ranges of the first tie-break column - possible because all their rows
-    share one time - and the other rows are cut into the stretches between
-    hot times. Rows without a time are split by the first tie-break column.
-    """
-    if keyed is None:
-        keyed, key_names = _track_keys(df, track)
-    t = F.col(time_col)
-    keyed = keyed.withColumn(
-        "_b1", F.coalesce(F.floor(t / F.lit(bucket_seconds)).cast("long"), F.lit(_NULL_TIME_BUCKET)))
-    chunk = (F.floor(F.col(tiebreak[0]) / F.lit(null_chunk)).cast("long") if tiebreak
-             else F.lit(0).cast("long"))
-    if hot:
-        spark = df.sparkSession
-        rows = [tuple(r[c] for c in key_names) + (r[time_col],) for r in hot]
-        schema = ", ".join(f"{c} {dict(keyed.dtypes)[c]}" for c in key_names) + f", _ht {dict(keyed.dtypes)[time_col]}"
-        listed = spark.createDataFrame(rows, schema)
-        by_bucket = (listed.withColumn("_b1", F.floor(F.col("_ht") / F.lit(bucket_seconds)).cast("long"))
-                     .groupBy(*key_names, "_b1").agg(F.array_sort(F.collect_list("_ht")).alias("_hot")))
-        keyed = keyed.join(F.broadcast(by_bucket), key_names + ["_b1"], "left")
-        is_hot = F.coalesce(F.array_contains(F.col("_hot"), t), F.lit(False))
-        next_hot = F.array_min(F.filter(F.col("_hot"), lambda x: x > t))
-        b2x = (F.when(t.isNull(), F.lit(0)).when(is_hot, t)
-               .otherwise(F.coalesce(next_hot, F.lit(_FAR))).cast("long"))
-        b2y = F.when(t.isNull() | is_hot, chunk).otherwise(F.lit(-1)).cast("long")
-        keyed = keyed.withColumns({"_b2x": b2x, "_b2y": F.coalesce(b2y, F.lit(0).cast("long"))}).drop("_hot")
-    else:
-        keyed = keyed.withColumns({
-            "_b2x": F.lit(0).cast("long"),
-            "_b2y": F.coalesce(F.when(t.isNull(), chunk), F.lit(0).cast("long"))})
-    return keyed, key_names
-
-
-def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str,
-                      tiebreak: Sequence[str], carry: dict[str, str],
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      null_chunk: int = DEFAULT_NULL_CHUNK,
-                      materialize: bool = False,
-                      hot_rows: int | None = None,
-                      hot_sample: float = DEFAULT_HOT_SAMPLE) -> DataFrame:
+    spark = df.sparkSession
+    if materialize:
+        checkpoint_root(spark)
+        df = df.checkpoint()
+    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(*order)
+    share = ranges * SAMPLE_PER_RANGE / max(1, keys.count())
+    drawn = keys if share >= 1 else keys.sample(share, seed=11)
+    sample = drawn.orderBy(*[F.col(c).asc_nulls_first() for c in order]).collect()
+    cuts = list(dict.fromkeys(tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges))) if sample else []
+    if not cuts:
+        return df.withColumn("_range", F.lit(0))
+    listed = F.from_json(F.lit(json.dumps([dict(zip(order, c)) for c in cuts])), T.ArrayType(keys.schema))
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))])
+    further = lambda at, step: F.when(
+        (at + step <= len(cuts)) & (F.get(listed, at + step - 1) < F.struct(*order)), at + step).otherwise(at)
+    return df.withColumn("_range", F.aggregate(steps, F.lit(0), further))
+
+
+def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str, tiebreak: Sequence[str],
+                      carry: dict[str, str], materialize: bool = True) -> DataFrame:
     """Attach, for every row, columns of the preceding row of its track.
 
     Rows are ordered by ``time_col`` (NULL first) and then by ``tiebreak``.
     ``carry`` maps each output column to the input column copied from the
     previous row; they are NULL on a track's first row. NULL track values
-    form one track. Rows tied on the whole order are taken in an arbitrary
-    but fixed order.
-
-    The input is read twice (rows, and bucket summaries aggregated inside
-    each task). When it is expensive to recompute - parsed JSON, say -
-    ``materialize`` writes it once to the checkpoint folder first. With
-    ``hot_rows``, a sample of the input looks for (track, time) groups of at
-    least that many rows - many copies of one fix - and splits them over
-    several buckets, so no group of ties lands in a single task.
+    form one track. Rows tied on the whole order are taken in an arbitrary order.
     """
-    keyed, key_names = _track_keys(df, track)
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        keyed = keyed.checkpoint()
-    hot = (_hot_groups(keyed, key_names, time_col, hot_rows, hot_sample)
-           if hot_rows and tiebreak else None)
-    keyed, key_names = _bucketed(df, track, time_col, tiebreak, bucket_seconds, null_chunk, hot,
-                                 keyed, key_names)
-    part = key_names + ["_b1", "_b2x", "_b2y"]
-    order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    payload = F.struct(*[F.col(src).alias(dst) for dst, src in carry.items()])
-
-    # The full input is shuffled once, for the window; bucket summaries are
-    # aggregated partially inside each task from a second read, so only one
-    # summary row per bucket and task crosses the network.
-    inner = keyed.repartition(*part).withColumn(
-        "_lp", F.lag(payload).over(Window.partitionBy(*part).orderBy(*order)))
-    sort_key = [F.col(time_col)] + [F.col(c) for c in tiebreak]
-    tails = (keyed.groupBy(*part)
-             .agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(sort_key)],
-                                 payload.alias("_p"))).alias("_last")))
-    bucket_order = Window.partitionBy(*key_names).orderBy("_b1", "_b2x", "_b2y")
-    handoff = tails.select(*part, F.lag(F.col("_last._p")).over(bucket_order).alias("_bp"))
-
-    joined = inner.join(handoff, on=part, how="left")
-    prev = F.coalesce(F.col("_lp"), F.col("_bp"))
-    out = joined.withColumns({dst: prev.getField(dst) for dst in carry})
-    return out.drop("_lp", "_bp", "_b1", "_b2x", "_b2y", *key_names)
-
-
-def running_max_before(df: DataFrame, track: Sequence[str], order_col: str, value_col: str,
-                       out_col: str, bucket_size: int) -> DataFrame:
-    """Greatest ``value_col`` over earlier rows of the track in ``order_col`` order.
-
-    "Earlier" means a strictly smaller ``order_col``; rows sharing the value
-    do not see each other. Buckets are ranges of ``order_col`` of width
-    ``bucket_size``, so a hot track is spread over many tasks.
+    order = [*track, time_col, *tiebreak]
+    ranged = with_ranges(df, order, materialize)
+    row = F.struct(F.struct(*track).alias("_track"), *[F.col(src).alias(dst) for dst, src in carry.items()])
+    inside = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = ranged.repartition("_range").withColumn("_before", F.lag(row).over(inside))
+    last = ranged.groupBy("_range").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    handed = last.select((F.col("_range") + 1).alias("_range"), "_last")
+    before = F.coalesce("_before", "_last")
+    same = before["_track"].eqNullSafe(F.struct(*track))
+    joined = rows.join(F.broadcast(handed), "_range", "left")
+    return joined.withColumns({dst: F.when(same, before[dst]) for dst in carry}).drop("_before", "_last", "_range")
+
+
+def running_max_before(df: DataFrame, track: Sequence[str], order: Sequence[str], value_col: str,
+                       out_col: str, materialize: bool = True) -> DataFrame:
+    """Greatest ``value_col`` over earlier rows of the track.
+
+    With one ``order`` column, rows that share its value do not see each other;
+    several columns should tell all rows apart.
     """
-    keyed, key_names = _bucketed(df.withColumn("_ord_t", F.col(order_col)), track, "_ord_t", [],
-                                 bucket_size, 1)
-    keyed = keyed.drop("_ord_t")
-    part = key_names + ["_b1", "_b2x", "_b2y"]
-    shuffled = keyed.repartition(*part)
-    w_in = (Window.partitionBy(*part).orderBy(F.col(order_col))
-            .rangeBetween(Window.unboundedPreceding, -1))
-    inner = shuffled.withColumn("_in", F.max(value_col).over(w_in))
-    per_bucket = shuffled.groupBy(*part).agg(F.max(value_col).alias("_bm"))
-    w_prev = (Window.partitionBy(*key_names).orderBy("_b1", "_b2x", "_b2y")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    handoff = per_bucket.select(*part, F.max("_bm").over(w_prev).alias("_before"))
-    joined = inner.join(handoff, on=part, how="left")
-    return (joined.withColumn(out_col, F.greatest(F.col("_in"), F.col("_before")))
-            .drop("_in", "_before", "_b1", "_b2x", "_b2y", *key_names))
+    ranged = with_ranges(df, [*track, *order], materialize)
+    inside = Window.partitionBy("_range", *track).orderBy(*order)
+    inside = (inside.rangeBetween if len(order) == 1 else inside.rowsBetween)(Window.unboundedPreceding, -1)
+    rows = ranged.repartition("_range").withColumn("_inside", F.max(value_col).over(inside))
+    ranges_before = Window.partitionBy(*track).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first track of a range can have begun before it, so a range has one row here.
+    handed = (ranged.groupBy("_range", *track).agg(F.max(value_col).alias("_most"))
+              .select("_range", F.struct(*track).alias("_track"), F.max("_most").over(ranges_before).alias("_earlier"))
+              .where(F.col("_earlier").isNotNull()))
+    earlier = F.when(F.col("_track").eqNullSafe(F.struct(*track)), F.col("_earlier"))
+    return (rows.join(F.broadcast(handed), "_range", "left").withColumn(out_col, F.greatest("_inside", earlier))
+            .drop("_inside", "_track", *({"_earlier"} - {out_col}), "_range"))

@@ -18,30 +18,20 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions import geo
 from orbitlake.functions.timecols import calendar_parts, to_instant, utc_date
-from orbitlake.operators.ordered import DEFAULT_HOT_ROWS, previous_in_order, running_max_before
+from orbitlake.operators.ordered import previous_in_order, running_max_before
 
 PREVIOUS = {"prev_lat": "satlatitude", "prev_lon": "satlongitude", "prev_timestamp": "timestamp"}
 TOPIC_TIEBREAK = ("offset", "pos")
 ARCHIVE_TIEBREAK = ("_row_hash",)
-# Rows without a time are split by their first tie-break value: topic offsets
-# in runs of about a million, 64-bit row hashes into about a thousand ranges.
-NULL_TIME_CHUNK = {"offset": 1 << 20, "_row_hash": 1 << 54}
 
 
 def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                      bucket_seconds: int = 3600, materialize: bool = False,
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                      materialize: bool = True) -> DataFrame:
     """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track.
 
-    Pass ``materialize=True`` when ``fixes`` is costly to recompute, such as
-    fixes parsed from topic JSON; the materialised fixes are then also
-    sampled for groups of at least ``hot_rows`` copies of one fix, which are
-    split over several tasks.
+    Pass ``materialize=False`` only for fixes that are cheap to read again.
     """
-    chunk = NULL_TIME_CHUNK.get(tiebreak[0], 1 << 20) if tiebreak else 1
-    return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS,
-                             bucket_seconds=bucket_seconds, null_chunk=chunk,
-                             materialize=materialize, hot_rows=hot_rows if materialize else None)
+    return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS, materialize)
 
 
 def speed_column():
@@ -55,21 +45,21 @@ def ground_km_column():
 
 
 def with_orbital_speed(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                       bucket_seconds: int = 3600, materialize: bool = False) -> DataFrame:
+                       materialize: bool = True) -> DataFrame:
     """Add ``speed_km_s`` between each fix and the previous fix of its track."""
-    prev = with_previous_fix(fixes, track, tiebreak, bucket_seconds, materialize)
+    prev = with_previous_fix(fixes, track, tiebreak, materialize)
     return prev.withColumn("speed_km_s", speed_column()).drop(*PREVIOUS)
 
 
 def previous_fix(fixes: DataFrame) -> DataFrame:
     """Each topic fix with the previous latitude, longitude and time of its track."""
-    return with_previous_fix(fixes, materialize=True).select("offset", "pos", "satid", "timestamp",
+    return with_previous_fix(fixes).select("offset", "pos", "satid", "timestamp",
                                                              *PREVIOUS)
 
 
 def orbital_speed_track(fixes: DataFrame) -> DataFrame:
     """Whole-track orbital speed of every topic fix."""
-    return with_orbital_speed(fixes, materialize=True).select("offset", "pos", "satid", "timestamp",
+    return with_orbital_speed(fixes).select("offset", "pos", "satid", "timestamp",
                                                               "speed_km_s")
 
 
@@ -82,19 +72,19 @@ def orbital_speed_per_batch(fixes_with_broker_time: DataFrame, batch_seconds: in
     """Speeds as a micro-batch job computes them: each batch is its own set of tracks."""
     batched = fixes_with_broker_time.withColumn(
         "batch_id", micro_batch_id(F.col("broker_time"), batch_seconds))
-    sped = with_orbital_speed(batched, track=("satid", "batch_id"), materialize=True)
+    sped = with_orbital_speed(batched, track=("satid", "batch_id"))
     return sped.select("offset", "pos", "batch_id", "satid", "timestamp", "speed_km_s")
 
 
 def ground_distance_pairs(fixes: DataFrame) -> DataFrame:
     """Surface distance from the previous fix of the track to each fix."""
-    return with_previous_fix(fixes, materialize=True).select(
+    return with_previous_fix(fixes).select(
         "offset", "pos", "satid", ground_km_column().alias("ground_km"))
 
 
 def ground_speed_track(fixes: DataFrame) -> DataFrame:
     """Surface distance, elapsed seconds and ground speed from the previous fix."""
-    prev = with_previous_fix(fixes, materialize=True)
+    prev = with_previous_fix(fixes)
     ground = ground_km_column()
     elapsed = F.col("timestamp") - F.col("prev_timestamp")
     speed = F.when(ground.isNotNull() & elapsed.isNotNull(), geo.ground_speed(ground, elapsed))
@@ -210,8 +200,8 @@ def eclipse_intervals(archive: DataFrame, max_step_s: int = 60) -> DataFrame:
     starts = F.col("eclipsed") & (F.col("_pt").isNull() | ~F.col("_pe")
                                   | (F.col("timestamp") - F.col("_pt") > max_step_s))
     marked = prev.withColumn("_start", F.when(starts, F.col("timestamp")))
-    carried = running_max_before(marked, ["satid"], "timestamp", "_start", "_earlier", 3600)
-    run_start = F.coalesce(F.col("_start"), F.col("_earlier"))
+    carried = running_max_before(marked, ["satid"], ["timestamp"], "_start", "_run")
+    run_start = F.coalesce(F.col("_start"), F.col("_run"))
     return (carried.where(F.col("eclipsed"))
             .groupBy("satid", run_start.alias("start_ts"))
             .agg(F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("fixes")))
@@ -234,11 +224,10 @@ def ground_track_length_daily(archive: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("pairs")))
 
 
-def out_of_order_arrivals(fixes: DataFrame, offset_bucket: int = 1 << 16) -> DataFrame:
+def out_of_order_arrivals(fixes: DataFrame) -> DataFrame:
     """Fixes that arrived after a later fix of the same satellite had arrived."""
     known = fixes.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-    with_max = running_max_before(known, ["satid"], "offset", "timestamp", "earlier_max",
-                                  offset_bucket)
+    with_max = running_max_before(known, ["satid"], ["offset"], "timestamp", "earlier_max")
     late = with_max.where(F.col("timestamp") < F.col("earlier_max"))
     return late.select("offset", "pos", "satid", "timestamp", "earlier_max",
                        (F.col("earlier_max") - F.col("timestamp")).alias("lateness_s"))

@@ -35,7 +35,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Topic fixes with whole-track speed, UTC instant and calendar partition columns."""
-    return tracks.archive_rows(tracks.with_orbital_speed(_fixes(spark, folder), materialize=True))
+    return tracks.archive_rows(tracks.with_orbital_speed(_fixes(spark, folder)))
 
 
 def archive_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def orbit_radius(spark: SparkSession, folder: str) -> DataFrame:
 
 def arc_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance from the previous fix at the current fix's orbit radius."""
-    prev = tracks.with_previous_fix(_fixes(spark, folder), materialize=True)
+    prev = tracks.with_previous_fix(_fixes(spark, folder))
     arc = geo.arc_distance_km("prev_lat", "prev_lon", "satlatitude", "satlongitude",
                               geo.orbit_radius_km("sataltitude"))
     return prev.select("offset", "pos", "satid", arc.alias("arc_km"))
@@ -111,7 +111,7 @@ def arc_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds since the previous fix of the track."""
-    prev = tracks.with_previous_fix(_fixes(spark, folder), materialize=True)
+    prev = tracks.with_previous_fix(_fixes(spark, folder))
     return prev.select("offset", "pos", "satid",
                        (F.col("timestamp") - F.col("prev_timestamp")).alias("delta_t"))
 

@@ -43,7 +43,7 @@ def serving_rows(enriched: DataFrame) -> DataFrame:
 
 def enrich_batch(fixes: DataFrame) -> DataFrame:
     """Per-batch orbital speed plus the archive's calendar columns."""
-    return tracks.archive_rows(tracks.with_orbital_speed(fixes))
+    return tracks.archive_rows(tracks.with_orbital_speed(fixes, materialize=False))
 
 
 def batch_writer(targets: IngestTargets, run: str):

@@ -1,9 +1,7 @@
-"""Many copies of one fix are split over several buckets and still get exact results."""
-
-from pyspark.sql import functions as F
+"""Many copies of one fix are split over several tasks and still get exact results."""
 
 from orbitlake.operators import envelopes
-from orbitlake.operators.ordered import _bucketed, _hot_groups, _track_keys, previous_in_order
+from orbitlake.operators.ordered import previous_in_order, with_ranges
 from orbitlake.operators.tracks import PREVIOUS
 from tests import brute
 from tests.fixtures import T, envelope, fix, records
@@ -18,22 +16,17 @@ def _topic(spark):
     return records(spark, values)
 
 
-def test_hot_groups_are_found_and_split(spark):
+def test_copies_are_split_evenly(spark):
     fixes = envelopes.flatten_positions(_topic(spark))
-    keyed, names = _track_keys(fixes, ["satid"])
-    hot = _hot_groups(keyed, names, "timestamp", 100, 1.0)
-    assert sorted(r["timestamp"] for r in hot) == [T + 5, T + 6]
-    bucketed, _ = _bucketed(fixes, ["satid"], "timestamp", ["offset", "pos"], 3600, 64, hot, keyed, names)
-    per_bucket = bucketed.groupBy("_b1", "_b2x", "_b2y").count()
-    assert per_bucket.count() > 8
-    assert per_bucket.agg(F.max("count")).first()[0] <= 64
+    ranged = with_ranges(fixes, ["satid", "timestamp", "offset", "pos"])
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert len(sizes) > 8 and max(sizes) <= 4 * sum(sizes) / len(sizes)
 
 
 def test_split_groups_give_exact_previous_rows(spark):
     recs = _topic(spark)
     fixes = envelopes.flatten_positions(recs)
-    got = previous_in_order(fixes, ["satid"], "timestamp", ["offset", "pos"], PREVIOUS,
-                            null_chunk=64, materialize=True, hot_rows=100, hot_sample=1.0)
+    got = previous_in_order(fixes, ["satid"], "timestamp", ["offset", "pos"], PREVIOUS)
     flat = brute.flatten([r.asDict() for r in recs.collect()])
     expected = [(r["offset"], r["pos"], p and p["satlatitude"], p and p["satlongitude"],
                  p and p["timestamp"]) for r, p in brute.with_previous(flat)]

@@ -53,10 +53,9 @@ def test_range_scan_prunes_hour_folders(spark):
     assert "year" in filters and "day" in filters and "hour" in filters
 
 
-def test_rows_without_time_share_few_buckets(spark):
-    from pyspark.sql import functions as F
-    from orbitlake.operators.ordered import _bucketed
-    rows = tracks.with_row_hash(q._archive(spark, folder("odd"))).where("timestamp is null")
-    keyed, _ = _bucketed(rows, ["satid"], "timestamp", ["_row_hash"], 3600, 1 << 54)
-    assert keyed.select("_b2y").distinct().count() <= 1024
-    assert keyed.agg(F.min("_b2y"), F.max("_b2y")).first()[0] >= -512
+def test_rows_without_time_are_split_evenly(spark):
+    from orbitlake.operators.ordered import with_ranges
+    rows = tracks.with_row_hash(q._archive(spark, folder("sf0.1"))).where("timestamp is null").select(
+        "satid", "timestamp", "_row_hash").distinct()
+    sizes = [r["count"] for r in with_ranges(rows, ["satid", "timestamp", "_row_hash"]).groupBy("_range").count().collect()]
+    assert len(sizes) > 8 and max(sizes) <= 4 * sum(sizes) / len(sizes)
