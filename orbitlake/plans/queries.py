@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orbitlake import schemas
 from orbitlake.functions.timecols import calendar_parts, to_instant, utc_date
-from orbitlake.operators import envelopes, profiles, rollups, sketches, tracks
+from orbitlake.operators import envelopes, histories, profiles, rollups, sketches, tracks
 from orbitlake.plans import jobs
 from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import archive, tables
@@ -114,6 +114,12 @@ def latest_position(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.latest_position(_fixes(spark, folder))
 
 
+def unified_track_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One history per satellite from the archive, the serving table and the topic."""
+    return histories.unified_track_history(_archive(spark, folder), tables.read_table(spark, folder, "served_positions"),
+                                           _fixes(spark, folder))
+
+
 def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.out_of_order_arrivals(_fixes(spark, folder))
 

@@ -15,7 +15,7 @@ from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import tables
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.sources.topic import stream_table
-from orbitlake.streaming import ingest
+from orbitlake.streaming import ingest, stateful
 from orbitlake.streaming import jobs as sjobs
 
 DRAIN = {"availableNow": True}
@@ -62,8 +62,8 @@ def stream_flatten_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_track_speed_stateful(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "stateful")
-    sjobs.stateful_speed_to_files(topic_stream(spark, folder), f"{root}/out", f"{root}/ck", DRAIN)
-    return spark.read.parquet(f"{root}/out")
+    stateful.track_speeds(topic_stream(spark, folder), f"{root}/out", f"{root}/ck", DRAIN)
+    return spark.read.parquet(f"{root}/out").select("offset", "pos", "satid", "timestamp", "speed_km_s")
 
 
 def stream_latest_position(spark: SparkSession, folder: str) -> DataFrame:

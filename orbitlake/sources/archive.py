@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 from operator import or_
@@ -140,28 +141,36 @@ def append(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) ->
     spread.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
 
 
-def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
-    """Write one micro-batch so that a replay of the same batch replaces it.
+def write_once(spark: SparkSession, root: str, batch_tag: str, write: Callable[[str], None]) -> None:
+    """Publish one micro-batch, which ``write`` writes to the folder it is given.
 
     The batch is written to a staging folder (ignored by readers) and moved
     to its own ``ingest_batch`` folder with one rename; a marker then says that
     it is complete, and a replay writes nothing. A folder without its marker
     may be half a copy (stores without a rename copy files one by one), so a
-    replay moves it out of the readers' sight and writes the batch again. Rows are clustered by hour first, so each hour
-    folder gets one file per batch instead of one per task; the trigger
-    bounds a batch, and so an hour's share of it.
+    replay moves it out of the readers' sight and writes the batch again.
     """
     final = f"{root.rstrip('/')}/ingest_batch={batch_tag}"
     marker = f"{root.rstrip('/')}/{WRITTEN}/{batch_tag}"
-    if fs.exists(rows.sparkSession, marker):
+    if fs.exists(spark, marker):
         return
     staging = f"{root.rstrip('/')}/{STAGING}/ingest_batch={batch_tag}-{uuid.uuid4().hex}"
-    if fs.exists(rows.sparkSession, final):
-        fs.rename(rows.sparkSession, final, f"{staging}-incomplete")
-    (rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
-     .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging))
-    fs.rename(rows.sparkSession, staging, final)
-    fs.write_text(rows.sparkSession, marker, "")
+    if fs.exists(spark, final):
+        fs.rename(spark, final, f"{staging}-incomplete")
+    write(staging)
+    fs.rename(spark, staging, final)
+    fs.write_text(spark, marker, "")
+
+
+def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
+    """Write one micro-batch to the archive, once however often it is replayed.
+
+    Rows are clustered by hour first, so each hour folder gets one file per
+    batch instead of one per task; the trigger bounds a batch, and so an
+    hour's share of it.
+    """
+    clustered = rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
+    write_once(rows.sparkSession, root, batch_tag, clustered.write.partitionBy(*PARTITIONS).parquet)
 
 
 def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame:

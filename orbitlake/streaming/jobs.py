@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from orbitlake.functions.timecols import to_instant
 from orbitlake.operators import envelopes
 from orbitlake.session import use_utc
+from orbitlake.sources import fs
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.streaming import stateful
 from orbitlake.streaming.runs import run_name, start_and_wait
@@ -51,14 +52,6 @@ def quarantine(records: DataFrame, good_target: str, bad_target: str, checkpoint
     return q_bad, q_good
 
 
-def stateful_speed_to_files(records: DataFrame, target: str, checkpoint: str,
-                            trigger: dict | None = None):
-    """Orbital speed across micro-batches, written to a Parquet folder."""
-    sped = stateful.stateful_track_speed(envelopes.flatten_positions(records))
-    return to_files(sped.select("offset", "pos", "satid", "timestamp", "speed_km_s"),
-                    target, checkpoint, trigger)
-
-
 RUNNING_DAILY = T.StructType([
     T.StructField("satid", T.IntegerType()), T.StructField("satname", T.StringType()),
     T.StructField("day", T.DateType()), T.StructField("speed_sum", T.DoubleType()),
@@ -69,18 +62,21 @@ RUNNING_DAILY = T.StructType([
 
 def running_daily_stats(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Streaming daily statistics from stateful speeds, upserted into a keyed table per batch.
+    """Running daily statistics of speeds across micro-batches, upserted into a keyed table.
 
-    The aggregation keeps sums, counts and extremes in the state store; each
-    micro-batch emits the groups it changed, and the keyed table takes the
-    newest value of every (satid, satname, day).
+    Two streams follow each other: one writes the fixes with their speeds, the
+    other reads those files and keeps sums, counts and extremes in its state
+    store. Each of its batches emits the groups that changed.
     """
     use_utc(spark)
     table = KeyedTable(spark, table_path)
     table.create_if_absent(RUNNING_DAILY, ["satid", "satname", "day"])
+    speeds = f"{checkpoint.rstrip('/')}-speeds"
+    fs.make_folder(spark, speeds)
+    stateful.track_speeds(records, speeds, f"{checkpoint.rstrip('/')}-tracks", trigger)
     run = run_name(spark, checkpoint)
-    partials = stateful.daily_partials(
-        stateful.stateful_track_speed(envelopes.flatten_positions(records)))
+    sped = spark.readStream.schema(stateful.SPED).option("recursiveFileLookup", "true").parquet(speeds)
+    partials = stateful.daily_partials(sped)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         KeyedTable(batch.sparkSession, table_path).upsert(

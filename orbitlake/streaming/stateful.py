@@ -1,105 +1,83 @@
-"""Stateful streams: speeds across micro-batches and running daily statistics.
+"""Speeds across micro-batches, so that a batch boundary never drops one.
 
-The state per satellite is its newest fix, kept in Spark's checkpointed
-state store, so a batch boundary never drops a speed. Within a micro-batch a
-satellite's rows form one group; the trigger size bounds a batch, and so
-the group.
+The state is a keyed table with the newest fix of every satellite. Each
+micro-batch reads it, takes the speeds of its own fixes in arrival order and
+writes back the fixes that became the newest. Both writes are named by the
+batch: a batch that is replayed after a crash changes nothing twice.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
-from orbitlake.functions.geo import EARTH_RADIUS_KM
+from orbitlake.functions.geo import orbital_speed
 from orbitlake.functions.timecols import utc_date
-
-# Functions of this module run inside Python workers; ship their code with
-# the task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SPEED_OUTPUT = ("offset long, pos int, satid int, satname string, timestamp long, "
-                "sataltitude double, speed_km_s double")
-STATE_SCHEMA = "timestamp long, offset long, pos int, satlatitude double, satlongitude double, " \
-               "lat_null boolean, lon_null boolean"
-
-
-def arc_speed(lat0, lon0, lat1, lon1, alt1, dt) -> np.ndarray:
-    """Orbital speed for arrays in degrees, km and seconds; finite h is clamped to [0, 1]."""
-    p0, p1 = np.radians(lat0), np.radians(lat1)
-    h = (np.sin(np.radians(lat1 - lat0) / 2) ** 2
-         + np.cos(p0) * np.cos(p1) * np.sin(np.radians(lon1 - lon0) / 2) ** 2)
-    h = np.where(np.isnan(h), h, np.clip(h, 0.0, 1.0))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return (EARTH_RADIUS_KM + alt1) * 2 * np.arcsin(np.sqrt(h)) / dt
-
-
-def _advance(key, frames, state):
-    """Speeds of one satellite's new fixes, each against the newest fix that arrived before it.
-
-    Fixes are taken in arrival order (offset, then pos). A fix with a NULL
-    time gets no speed and never becomes the newest fix.
-    """
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows.sort_values(["offset", "pos"], kind="stable").reset_index(drop=True)
-    n = len(rows)
-    newest = tuple(state.get) if state.exists else None
-    prev = np.full((n, 3), np.nan)
-    prev_null = np.ones((n, 2), dtype=bool)
-    has_prev = np.zeros(n, dtype=bool)
-    times = rows["timestamp"].to_numpy(dtype="float64", na_value=np.nan)
-    offsets = rows["offset"].to_numpy(dtype="int64")
-    positions = rows["pos"].to_numpy(dtype="int64")
-    lats = rows["satlatitude"].to_numpy("float64")
-    lons = rows["satlongitude"].to_numpy("float64")
-    lat_null = rows["lat_null"].to_numpy(bool)
-    lon_null = rows["lon_null"].to_numpy(bool)
-    for i in range(n):
-        t = times[i]
-        if np.isnan(t):
-            continue
-        if newest is not None:
-            has_prev[i] = True
-            prev[i] = (newest[0], newest[3], newest[4])
-            prev_null[i] = (newest[5], newest[6])
-        cand = (int(t), int(offsets[i]), int(positions[i]))
-        if newest is None or cand > tuple(newest[:3]):
-            newest = cand + (float(lats[i]), float(lons[i]), bool(lat_null[i]), bool(lon_null[i]))
-    if newest is not None:
-        state.update(newest)
-    dt = times - prev[:, 0]
-    speed = arc_speed(prev[:, 1], prev[:, 2], lats, lons, rows["sataltitude"].to_numpy("float64"), dt)
-    null = (~has_prev | np.isnan(dt) | (dt <= 0) | prev_null[:, 0] | prev_null[:, 1]
-            | lat_null | lon_null | rows["alt_null"].to_numpy(bool))
-    out = rows[["offset", "pos", "satid", "satname", "timestamp"]].copy()
-    out["sataltitude"] = pd.arrays.FloatingArray(rows["sataltitude"].to_numpy("float64"),
-                                                 rows["alt_null"].to_numpy(bool))
-    out["speed_km_s"] = pd.arrays.FloatingArray(np.where(null, 0.0, speed), null)
-    yield out
-
-
-def stateful_track_speed(fixes: DataFrame) -> DataFrame:
-    """Speed of each fix against the newest earlier-arrived fix of its satellite.
-
-    Works on a stream (state carried across micro-batches) and on a static
-    DataFrame alike. NULL-satid fixes are left out.
+from orbitlake.operators import envelopes
+from orbitlake.operators.ordered import running_max_before
+from orbitlake.session import use_utc
+from orbitlake.sources import archive
+from orbitlake.sources.keyed import KeyedTable
+from orbitlake.streaming.runs import run_name, start_and_wait
+
+SPED = ("offset long, pos int, satid int, satname string, timestamp long, sataltitude double, "
+        "speed_km_s double")
+NEWEST = T.StructType([
+    T.StructField("satid", T.IntegerType()), T.StructField("timestamp", T.LongType()),
+    T.StructField("offset", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("satlatitude", T.DoubleType()), T.StructField("satlongitude", T.DoubleType()),
+])
+
+
+def with_held(fixes: DataFrame, newest: DataFrame) -> DataFrame:
+    """The fixes of a batch that have a satellite, after the newest fixes held from before.
+
+    ``_new`` tells them apart; ``_fix`` is what a later fix compares itself with,
+    NULL for a fix without a time.
     """
-    keyed = fixes.where(F.col("satid").isNotNull()).select(
-        "offset", "pos", "satid", "satname", "timestamp",
-        F.coalesce("satlatitude", F.lit(0.0)).alias("satlatitude"),
-        F.coalesce("satlongitude", F.lit(0.0)).alias("satlongitude"),
-        F.coalesce("sataltitude", F.lit(0.0)).alias("sataltitude"),
-        F.col("satlatitude").isNull().alias("lat_null"),
-        F.col("satlongitude").isNull().alias("lon_null"),
-        F.col("sataltitude").isNull().alias("alt_null"))
-    return keyed.groupBy("satid").applyInPandasWithState(
-        _advance, SPEED_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    rows = (newest.withColumn("_new", F.lit(0))
+            .unionByName(fixes.where(F.col("satid").isNotNull()).withColumn("_new", F.lit(1)), allowMissingColumns=True))
+    return rows.withColumn("_fix", F.when(F.col("timestamp").isNotNull(), F.struct(*NEWEST.fieldNames()[1:])))
+
+
+def arrival_speeds(rows: DataFrame) -> DataFrame:
+    """Speed of each new fix against its satellite's newest fix among those that arrived before."""
+    seen = running_max_before(rows, ["satid"], ["_new", "offset", "pos"], "_fix", "_prev", materialize=False)
+    p = F.col("_prev")
+    speed = orbital_speed(p["satlatitude"], p["satlongitude"], p["timestamp"],
+                          "satlatitude", "satlongitude", "timestamp", "sataltitude")
+    return seen.where("_new = 1").select("offset", "pos", "satid", "satname", "timestamp", "sataltitude",
+                                         speed.alias("speed_km_s"))
+
+
+def newest_fixes(rows: DataFrame) -> DataFrame:
+    """The newest fix of every satellite that this batch brought one for."""
+    return (rows.groupBy("satid").agg(F.max("_fix").alias("f"), F.max("_new").alias("new"))
+            .where("new = 1 and f is not null").select("satid", "f.*"))
+
+
+def track_speeds(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Write every fix of a topic stream with its speed to the Parquet folder ``target``."""
+    spark = use_utc(records.sparkSession)
+    held = f"{checkpoint.rstrip('/')}/newest"
+    KeyedTable(spark, held).create_if_absent(NEWEST, ["satid"])
+    run = run_name(spark, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = KeyedTable(use_utc(batch.sparkSession), held)
+        rows = with_held(batch, table.read()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Speeds first: a replay that finds them written may find the state newer than they need.
+            archive.write_once(batch.sparkSession, target, f"{run}-{batch_id}", arrival_speeds(rows).write.parquet)
+            table.upsert(newest_fixes(rows), write_id=f"{run}-{batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = (envelopes.flatten_positions(records).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return start_and_wait(writer, trigger)
 
 
 def daily_partials(sped: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from orbitlake.sources import archive
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.sources.topic import stream_topic_files
 from orbitlake.streaming import ingest
+from orbitlake.streaming import stateful
 from orbitlake.streaming import jobs as sjobs
 from tests import brute
 from tests.fixtures import T, envelope, fix, records
@@ -70,7 +71,7 @@ def test_ingest_batch_boundaries_and_replay(spark):
 def test_stateful_speed_crosses_batches(spark):
     src = _topic_folder(spark, _boundary_batches())
     root = new_work_dir(spark, "stateful")
-    sjobs.stateful_speed_to_files(stream_topic_files(spark, src), f"{root}/out", f"{root}/ck", DRAIN)
+    stateful.track_speeds(stream_topic_files(spark, src), f"{root}/out", f"{root}/ck", DRAIN)
     speeds = [r.speed_km_s for r in spark.read.parquet(f"{root}/out").orderBy("offset", "pos").collect()]
     assert speeds[0] is None
     for got, want in zip(speeds[1:], [11.835078, 11.852531, 23.739968, 5.943719]):
