@@ -1,11 +1,13 @@
-"""Near-duplicate documents by weighted min-hashing, banding and verification.
-
-Every distinct five-word shingle of a text emits points of a Poisson process
-whose rate is its weight; each point falls into a random slot, and a slot keeps
-the shingle that reached it first. A shingle stops as soon as its next point
-comes later than all slots were reached. The share of equal slots of two texts
-estimates their probability Jaccard similarity. Texts that agree in a whole
-band of slots are candidates; their shingle sets decide.
+"""Near-duplicate documents by min-hashing, banding and verification.
+
+Every distinct five-word shingle of a text emits points of a Poisson process;
+each point falls into a random slot, and a slot keeps the shingle that reached
+it first. A shingle stops as soon as its next point comes later than all slots
+were reached. All shingles weigh the same however often they occur, so the share
+of equal slots of two texts estimates the Jaccard similarity of their shingle
+sets. Texts that agree in a whole band of slots are candidates; their shingle
+sets decide. Of pairs with a similarity of 0.8, 25 bands of 5 slots miss about
+one in 20,000.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and count of every distinct shingle.
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every distinct shingle.
 
     A text of fewer than five words has one shingle, one without words none.
     """
@@ -62,10 +64,10 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((found, owner))
     owner, found = owner[order], found[order]
     new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])][:len(owner)])
-    return owner[new], found[new], np.diff(np.r_[new, len(owner)])
+    return owner[new], found[new]
 
 
-def signatures(count: int, owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def signatures(count: int, owner: np.ndarray, shingle: np.ndarray) -> np.ndarray:
     """For each text and slot, the shingle that reaches the slot first."""
     first = np.full(count * SLOTS, np.inf)
     taken = np.zeros(count * SLOTS, np.uint64)
@@ -73,7 +75,7 @@ def signatures(count: int, owner: np.ndarray, shingle: np.ndarray, weight: np.nd
     while len(owner):
         turn = np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64)
         random = mixed(shingle[:, None] + turn * GOLDEN)
-        wait = -np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53) / weight[:, None]
+        wait = -np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53)
         arrival = time[:, None] + np.cumsum(wait, axis=1)
         slot = owner[:, None] * SLOTS + (mixed(random) % np.uint64(SLOTS)).astype(np.int64)
         early = arrival < first[slot]
@@ -83,7 +85,7 @@ def signatures(count: int, owner: np.ndarray, shingle: np.ndarray, weight: np.nd
         taken[where[order]] = np.broadcast_to(shingle[:, None], slot.shape)[early][order]
         drawn, points = drawn + points, min(2 * points, MOST_POINTS)
         going = arrival[:, -1] < first.reshape(count, SLOTS).max(axis=1)[owner]
-        owner, shingle, weight, time = owner[going], shingle[going], weight[going], arrival[going, -1]
+        owner, shingle, time = owner[going], shingle[going], arrival[going, -1]
     return taken.reshape(count, SLOTS)
 
 
@@ -102,8 +104,8 @@ def sketched(rows: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in blocks(texts, BLOCK_CHARS):
-                owner, found, times = shingles(texts[a:b])
-                taken = signatures(b - a, owner, found, 1 + np.log(times))
+                owner, found = shingles(texts[a:b])
+                taken = signatures(b - a, owner, found)
                 cut = np.searchsorted(owner, np.arange(b - a + 1))
                 short = (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 some = np.diff(cut) > 0

@@ -247,3 +247,15 @@ def test_near_duplicates_that_are_like_one_text_only(spark):
         rows.append((i, " ".join(copy)))
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["class_id"] for r in found} == {0}
+
+
+def test_near_duplicates_with_repeated_passages(spark):
+    """A passage that is repeated in one of two texts counts once, as in their shingle sets."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(30):
+        base = " ".join(f"w{i}x{rng.randrange(10**6)}" for _ in range(400))
+        passage = " ".join(f"p{i}x{k}" for k in range(80))
+        rows += [(2 * i, base), (2 * i + 1, base + f" {passage}" * 100)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(60)}
