@@ -32,6 +32,9 @@ BLOCK_CHARS = 2_000_000
 MOST_POINTS = 64
 #: Members of a bucket, beside its first, that its others are compared with: one that meets the most texts, then random ones.
 HUBS = 4
+#: Members of a large bucket are compared in blocks of so many shingles; a short text counts as LEAST_SHINGLES.
+BLOCK_SHINGLES, LEAST_SHINGLES = 200_000, 200
+COLUMNS = 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,6 +121,59 @@ def sketched(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"id {kind}, key long, bands array<long>, shingles array<int>")
 
 
+def alike(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Whether each set of ``a`` and each of ``b`` have at least this Jaccard similarity."""
+    sizes = [np.array([len(x) for x in side]) for side in (a, b)]
+    values = [np.concatenate(side) for side in (a, b)]
+    common = np.intersect1d(*values)
+    sides = []
+    for size, value in zip(sizes, values):
+        at = np.searchsorted(common, value)
+        found = np.flatnonzero(common[np.minimum(at, len(common) - 1)] == value) if len(common) else at[:0]
+        found = found[np.argsort(at[found], kind="stable")]
+        sides.append((len(size), np.repeat(np.arange(len(size)), size)[found], at[found]))
+    both = np.zeros((len(a), len(b)))
+    for start in range(0, len(common), COLUMNS):
+        parts = []
+        for count, owner, at in sides:
+            i, j = np.searchsorted(at, [start, start + COLUMNS])
+            part = np.zeros((count, COLUMNS), np.float32)
+            part[owner[i:j], at[i:j] - start] = 1
+            parts.append(part)
+        both += parts[0] @ parts[1].T
+    return both >= similarity * (sizes[0][:, None] + sizes[1] - both)
+
+
+def links_within(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components of all members (``band``, ``key``, ``component``) of each bucket.
+
+    Every member is compared with every other one. A large bucket is cut into
+    parts, and each two parts are compared by a task of their own.
+    """
+    path = new_work_dir(members.sparkSession, "members")
+    members.join(sets.select("key", "size"), "key").write.parquet(path)
+    members = members.sparkSession.read.parquet(path)
+    weight = F.sum(F.greatest("size", F.lit(LEAST_SHINGLES)))
+    parts = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                         F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("parts"))
+             .where("lo <> hi").select("band", "parts"))
+    dealt = (members.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("band", "key", "component", "part", F.least("part", "other").alias("i"),
+                     F.greatest("part", "other").alias("j")).join(sets.select("key", "shingles"), "key"))
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        a, b = (block[block["part"] == block[side].iat[0]] if len(block) else block for side in "ij")
+        if not len(a) or not len(b):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        x, y = a["component"].to_numpy(), b["component"].to_numpy()
+        near = alike(a["shingles"].tolist(), b["shingles"].tolist(), similarity) & (x[:, None] != y)
+        at, to = np.nonzero(near)
+        return pd.DataFrame({"a": x[at], "b": y[to]}).drop_duplicates()
+
+    return dealt.groupBy("band", "i", "j").applyInPandas(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Class of near duplicates of every document.
@@ -145,9 +201,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A text in the midst of its copies meets more of them than any copy does.
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
     others = [F.min_by("key", F.xxhash64("band", "key", F.lit(i))).alias(f"hub{i}") for i in range(1, HUBS)]
-    hubs = shared.join(reach, "key").groupBy("band").agg(
-        F.max_by("key", F.struct("reach", "key")).alias("hub0"), *others)
-    met_path = new_work_dir(spark, "hubs")
+    hubs_path = new_work_dir(spark, "hubs")
+    shared.join(reach, "key").groupBy("band").agg(
+        F.max_by("key", F.struct("reach", "key")).alias("hub0"), *others).write.parquet(hubs_path)
+    hubs = spark.read.parquet(hubs_path)
+    met_path = new_work_dir(spark, "met")
     shared.join(hubs, "band").drop("band", "size").distinct().write.parquet(met_path)
     met = spark.read.parquet(met_path)
     # One sketch of every text that meets another: that of its least id.
@@ -155,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one = sketches.groupBy("key").agg(F.min("id").alias("id")).join(needed, "key")
     set_path = new_work_dir(spark, "shingles")
     (sketches.select("id", "key", "shingles").join(one, ["key", "id"], "left_semi")
-     .dropDuplicates(["key"]).select("key", "shingles").write.parquet(set_path))
+     .dropDuplicates(["key"]).select("key", "shingles", F.size("shingles").alias("size")).write.parquet(set_path))
     sets = spark.read.parquet(set_path)
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -178,12 +236,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .join(roots.select(F.col("key").alias("a"), F.col("root").alias("root_a")), "a")
              .join(roots.select(F.col("key").alias("b"), F.col("root").alias("root_b")), "b")
              .where("root_a <> root_b").select("a", "b"))
-    linked = components(to_first.unionByName(verified(pairs)))
+    linked = components(to_first.unionByName(verified(pairs))).withColumnRenamed("node", "key")
+
+    # Members that are no hubs may still be like each other. That matters where
+    # they belong to different components.
+    compared = F.array("hub", *[f"hub{i}" for i in range(HUBS)])
+    others = (shared.join(hubs, "band").where(~F.array_contains(compared, F.col("key"))).select("band", "key")
+              .join(linked, "key", "left").withColumn("component", F.coalesce("component", "key")))
+    joined = components(links_within(others, sets, similarity)).select(
+        F.col("node").alias("component"), F.col("component").alias("whole"))
 
     ids = rows.select("id", "key", F.col("text").isNull().alias("none"))
     least = ids.where("not none").groupBy("key").agg(F.min("id").alias("least"))
-    least = least.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
+    least = (least.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
+             .join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component")))
     classes = least.groupBy("component").agg(F.min("least").alias("class_id"))
     of_key = least.join(classes, "component").select("key", "class_id")
     return (ids.where("not none").join(of_key, "key")

@@ -259,3 +259,27 @@ def test_near_duplicates_with_repeated_passages(spark):
         rows += [(2 * i, base), (2 * i + 1, base + f" {passage}" * 100)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(60)}
+
+
+def test_near_duplicates_among_form_letters(spark):
+    """Letters from one template are mostly just below the limit to each other; all pairs decide."""
+    rng = random.Random(10)
+    texts = []
+    for _ in range(1200):
+        words = [f"w{i}" for i in range(200)]
+        for at in range(10, 200, 25):
+            words[at] = f"field{at}x{rng.randrange(20)}"
+        texts.append(" ".join(words))
+    shingles = [{" ".join(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    known = {s: i for i, s in enumerate(sorted(set().union(*shingles)))}
+    has = np.zeros((len(texts), len(known)), np.float32)
+    for row, found in zip(has, shingles):
+        row[[known[s] for s in found]] = 1
+    both = has @ has.T
+    near = both >= 0.8 * (2 * 196 - both)
+    root = np.arange(len(texts))
+    while (least := np.where(near, root, len(texts)).min(axis=1)).tolist() != root.tolist():
+        root = least
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert len(set(root.tolist())) > 100 and [got[i] for i in range(len(texts))] == root.tolist()
