@@ -3,7 +3,8 @@
 Markup is stripped so that each block becomes one line. Menus, adverts and the
 like leave empty lines. The text lengths are summed over a sliding window of
 lines: the main text begins where the sum surges and ends where it dives back
-to nothing.
+to nothing. Where most text is in an article or main element, its lines weigh
+more than the others; a long text outside counts even then.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 SURGE_CHARS = 80
+#: Weights of lines in and outside the articles that hold most text of a page.
+ARTICLE_WEIGHT, OTHER_WEIGHT = 4, 0.25
 
 BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure
 h1 h2 h3 h4 h5 h6 hr li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -47,6 +50,11 @@ class Lines(HTMLParser):
             self.lines.append((line, self.articles > 0))
         self.text.clear()
 
+    def set_apart(self) -> None:
+        """Part what follows from what came before, except within an article."""
+        if not self.articles:
+            self.lines += [("", False)] * WINDOW
+
     def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE_TAGS or tag == "header" and not self.articles:
             return True
@@ -63,11 +71,12 @@ class Lines(HTMLParser):
         elif tag not in VOID and self.is_aside(tag, attrs):
             self.end_line()
             self.skipped, self.depth = tag, 1
-            if not self.articles:
-                self.lines += [("", False)] * WINDOW
+            self.set_apart()
         elif tag in BLOCKS or tag == "header":
             self.end_line()
-            self.articles += tag in ("article", "main")
+            if tag in ("article", "main"):
+                self.set_apart()
+                self.articles += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -83,6 +92,7 @@ class Lines(HTMLParser):
             self.end_line()
             if tag in ("article", "main"):
                 self.articles = max(0, self.articles - 1)
+                self.set_apart()
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -95,17 +105,19 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    within = any(inside for _, inside in parser.lines)
-    # Where a page marks its article, text outside it weighs nothing.
-    lines = [line if inside or not within else "" for line, inside in parser.lines]
+    lines = [line for line, _ in parser.lines]
     if not any(lines):
         return ""
     size = np.array([len(line) for line in lines])
+    inside = np.array([inside for _, inside in parser.lines])
+    # An article with less text than the rest of the page may be a mere teaser.
+    if 2 * size[inside].sum() >= size.sum():
+        size = size * np.where(inside, ARTICLE_WEIGHT, OTHER_WEIGHT)
     summed = np.convolve(size, np.ones(WINDOW, int))  # summed[i]: the window that ends at line i
     flows = np.r_[False, summed > 0, False]
     surges, dives = np.flatnonzero(~flows[:-1] & flows[1:]), np.flatnonzero(flows[:-1] & ~flows[1:])
     least = min(SURGE_CHARS, summed.max())
-    kept = [line for a, b in zip(surges, dives) if within or summed[a:b].max() >= least
+    kept = [line for a, b in zip(surges, dives) if summed[a:b].max() >= least
             for line in lines[a:b] if line]
     return "\n\n".join(kept)
 

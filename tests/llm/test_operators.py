@@ -235,6 +235,18 @@ def test_article_without_its_surroundings():
     assert main_text.main_text(page) == f"Head & line\n\nFirst {'word ' * 30}end\n\nb\n\nlast"
 
 
+def test_main_text_outside_of_articles():
+    body = [f"Paragraph {i} " + "of the long story " * 12 + "ends." for i in range(4)]
+    plain = "".join(f"<div>{p}</div>" for p in body)
+    story = "\n\n".join(body)
+    teaser = "<article><h2>Next</h2><p>Read another story</p></article>"
+    assert main_text.main_text(f"<div>Home</div><nav>x</nav>{plain}<nav>x</nav><div>Top</div>") == story
+    assert main_text.main_text(f"<div>Home</div><nav>x</nav>{plain}{teaser}") == story
+    assert main_text.main_text(f"{teaser}{plain}<nav>x</nav>") == story
+    assert main_text.main_text(f"<div>Home, news and a short note on what this site is about, for all who are new "
+                               f"here</div><article>{plain}</article><div>Top</div>") == story
+
+
 def test_near_duplicates_that_are_like_one_text_only(spark):
     """Many edited copies of one text, each too far from the others: the text in their midst links them."""
     rng = random.Random(5)
