@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from orbitlake.session import new_work_dir
 
-#: A line may be in so many documents of a host with different texts, or in this share of them.
+#: A line may be in so many documents of a host with different texts, however large the host is.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.01
 #: Share of its words that a document must keep.
 LEAST_SHARE = 0.2
 WINDOW = 5
@@ -79,14 +78,12 @@ def measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-          line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE,
-          least_share: float = LEAST_SHARE) -> DataFrame:
+          line_documents: int = LINE_DOCUMENTS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Measure every whole text and judge it by its own and by shared lines.
 
     Returns per row ``id_col``, the measures, ``boilerplate_words`` (words in
-    lines that more than ``line_documents`` different texts of the host have, and
-    more than ``line_share`` of them), ``base_failed`` (few or mostly repeated
-    words) and ``kept``. Copies of one
+    lines that more than ``line_documents`` different texts of the host have),
+    ``base_failed`` (few or mostly repeated words) and ``kept``. Copies of one
     text count as one document, so they do not make each other boilerplate. A
     NULL text has no words and fails; rows without a host form one host.
     """
@@ -97,10 +94,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     host = F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host_key")
     lines = rows.select("row", host, "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "row", "host_key", "text_key", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    texts = (rows.select(host, "text_key").distinct().groupBy("host_key").agg(F.count("*").alias("texts")))
     shared = (lines.select("host_key", "line", "text_key").distinct()
               .groupBy("host_key", "line").count().where(F.col("count") > line_documents)
-              .join(texts, "host_key").where(F.col("count") > line_share * F.col("texts"))
               # The few shared lines are repeated per salt, which splits a line that most documents have.
               .select("host_key", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     removed = (lines.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int"))

@@ -184,6 +184,18 @@ def test_shared_lines_are_boilerplate(spark):
     assert got[201].kept and got[201].boilerplate_words == 0
 
 
+def test_boilerplate_is_the_same_on_small_and_large_hosts(spark):
+    # Made-up documents: a few of each host have little but the licence line.
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    licence = "all rights to this text are held by its author and by nobody else at all"
+    rows = [(i, f"by {name(i)}\n{licence}", host) for host, first in (("small", 0), ("large", 100))
+            for i in range(first, first + 12)]
+    rows += [(i, " ".join(f"{name(i)}{chr(97 + k)}" for k in range(20)), "large") for i in range(1000, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    kept = {r.doc_id for r in line_rules.judge(docs).where("kept").collect()}
+    assert kept == set(range(1000, 4000))
+
+
 def test_measures_of_a_text():
     text = "a b c d e # f\na b c d e $\n \nx y\nx y"
     words = text.encode().split()
