@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from orbitlake.llm.ranges import key_bounds, range_of
 
 SHARD_BYTES = 256 << 20
-FILE_BYTES = 1 << 30
+#: Compressed; a full shard of web pages makes several files.
+FILE_BYTES = 16 << 20
 LEAST_REVISIT_BYTES = 1000
 DATE = "1970-01-01T00:00:00Z"
 READ_BYTES = 32 << 20

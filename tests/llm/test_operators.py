@@ -259,6 +259,16 @@ def test_main_text_outside_of_articles():
                                f"here</div><article>{plain}</article><div>Top</div>") == story
 
 
+def test_large_shard_makes_several_files(spark):
+    """Pages of one id share a shard; digests as html hardly compress."""
+    digests = F.transform(F.sequence(F.lit(1), F.lit(62_500)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256))
+    pages = spark.range(12).select(F.lit(1).cast("long").alias("page_id"), F.lit("http://a.example/").alias("url"),
+                                   F.array_join(digests, "").alias("html"))
+    files = warc.write_archive(pages, new_work_dir(spark, "test")).collect()
+    assert len(files) > 1 and sum(f.records - 1 for f in files) == 12
+    assert all(f.bytes <= warc.FILE_BYTES for f in files)
+
+
 def test_near_duplicates_that_are_like_one_text_only(spark):
     """Many edited copies of one text, each too far from the others: the text in their midst links them."""
     rng = random.Random(5)
