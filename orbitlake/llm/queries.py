@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.llm import (bpe, credentials, language, line_rules, main_text, near_duplicates, order_minhash,
-                           packing, suffix_dedup, warc)
+from orbitlake.llm import (bpe, credentials, filter_audit, language, line_rules, main_text, near_duplicates,
+                           order_minhash, packing, source_mix, suffix_dedup, vector_codes, warc)
 from orbitlake.session import new_work_dir
 from orbitlake.sources.tables import read_table
 
@@ -119,3 +119,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_dedup.without_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source of the documents, in every order."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every vector, with a digest of the codebooks."""
+    coded, codebooks = vector_codes.compressed(read_table(spark, folder, "embeddings"))
+    listed = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.withColumn("codebooks_sha256", F.sha2(F.lit(listed).cast("binary"), 256))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of 1.5 times the words of all documents, whose sources weigh 3, 1 and 2 in turn."""
+    return source_mix.mixed(read_table(spark, folder, "documents"), weights=[3, 1, 2], share=1.5)
