@@ -42,13 +42,21 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _only_object(text: Column, schema: str) -> Column:
     """Parse ``text`` when it is exactly one JSON object; NULL for anything else.
 
-    The reader stops after the first value, so the text is read as the only
-    element of an array inside another object: text after it breaks that object.
+    The reader stops after the first value and ignores names it does not know, so
+    the text is read as an array element between two marks. They hold a hash of the
+    text: one that closes the array and goes on can't also bring the marks it lacks.
     """
-    framed = F.from_json(F.concat(F.lit('{"element":['), text, F.lit('],"end":true}')),
-                         f"element array<{schema}>, end boolean", _PARSE_OPTIONS)
-    return once(framed, lambda f: F.when(
-        f.getField("end") & (F.size(f.getField("element")) == 1), F.get(f.getField("element"), 0)))
+    marked = schema.replace("struct<", "struct<_mark:string,", 1)
+
+    def parsed(t: Column) -> Column:
+        mark = F.xxhash64(t).cast("string")
+        edge = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
+        framed = F.from_json(F.concat(F.lit('{"element":['), edge, F.lit(","), t, F.lit(","), edge, F.lit("]}")),
+                             f"element array<{marked}>", _PARSE_OPTIONS)
+        return once(framed.getField("element"), lambda e: F.when(
+            (F.size(e) == 3) & (F.get(e, 0)["_mark"] == mark) & (F.get(e, 2)["_mark"] == mark), F.get(e, 1)))
+
+    return once(text, parsed)
 
 
 def _fixes_one_by_one(text: Column) -> Column:

@@ -2,36 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orbitlake import schemas
 from orbitlake.operators import envelopes, rollups, tracks
-from orbitlake.session import use_utc
+from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import archive, keyed
 from orbitlake.sources.keyed import KeyedTable
 
 
-def hour_range_filter(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Rows whose UTC instant lies in [start, end); NULL instants are outside.
-
-    On a flat table the comparison on ``datetime`` is pushed to the Parquet
-    reader, which skips row groups outside the range; a partitioned archive
-    is read with ``archive.range_scan``, which also prunes hour folders.
-    """
-    lo, hi = archive.instant_literal(start), archive.instant_literal(end)
-    return rows.where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
-
-
-def day_range_filter(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Rows whose epoch time falls on the UTC days [first_day, last_day]."""
-    lo, hi = archive.day_bounds(first_day, last_day)
-    return rows.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-
-
 def ensure_serving_tables(spark: SparkSession, positions_path: str, daily_path: str,
                           namespace: str = "satellite") -> dict[str, list[str]]:
     """Create the serving namespace and both keyed tables if absent, then add missing columns.
@@ -65,12 +44,14 @@ def daily_rollup_job(spark: SparkSession, archive_rows: DataFrame, daily_path: s
                      version: int | None = None) -> DataFrame:
     """Roll the archive up and upsert the result keyed (satid, day).
 
-    The small result is persisted once so that counting, previewing and
-    writing do not recompute the scan. Groups with a NULL satid or day cannot
-    be stored and are left out of the write. No rows means no write.
+    The small result is written once to the work folder, so that counting,
+    previewing and writing do not scan the archive again. Groups with a NULL
+    satid or day cannot be stored and are left out of the upsert. No rows means no write.
     """
     use_utc(spark)
-    stats = daily_rollup(archive_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_dir(spark, "daily-stats")
+    daily_rollup(archive_rows).write.parquet(path)
+    stats = spark.read.schema(schemas.DAILY_STATS).parquet(path).select(*schemas.DAILY_ROLLUP_COLUMNS)
     if not stats.isEmpty():
         table = KeyedTable(spark, daily_path)
         table.create_if_absent(schemas.DAILY_STATS, schemas.DAILY_KEY)
@@ -101,9 +82,9 @@ def archive_dedup(spark: SparkSession, archive_rows: DataFrame, target_root: str
 
 
 def archive_compaction(spark: SparkSession, archive_rows: DataFrame, target_root: str,
-                       target_rows_per_file: int = 5_000_000) -> None:
+                       rows_per_file: int = archive.ROWS_PER_FILE) -> None:
     """Rewrite an archive into few files per hour folder, published by one rename."""
-    archive.rewrite(spark, archive_rows, target_root, target_rows_per_file)
+    archive.rewrite(spark, archive_rows, target_root, rows_per_file)
 
 
 def whole_track_daily_stats(fixes: DataFrame, tiebreak=("offset", "pos")) -> DataFrame:

@@ -161,17 +161,13 @@ def api_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- archive ----------------------------------------------------------------------
-def _partitioned_archive(spark: SparkSession, folder: str) -> str:
-    """Lay the archive table out in hour folders, as the ingest leaves it."""
-    root = new_work_dir(spark, "archive")
-    archive.append(_archive(spark, folder), root)
-    return root
+def _stored_archive(folder: str) -> str:
+    return f"{folder.rstrip('/')}/fix_archive.parquet"
 
 
 def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch rollup: statistics of the partitioned archive, upserted into the served daily table."""
-    return jobs.daily_rollup_from_archive(spark, _partitioned_archive(spark, folder),
-                                          _seeded_daily_table(spark, folder).path)
+    """The batch rollup: statistics of the archive, upserted into the served daily table."""
+    return jobs.daily_rollup_from_archive(spark, _stored_archive(folder), _seeded_daily_table(spark, folder).path)
 
 
 def stats_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,13 +207,14 @@ def daily_stats_table_after_rollup(spark: SparkSession, folder: str) -> DataFram
 def archive_rollup_range(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and upsert the daily rows of a range of days only."""
     table = _seeded_daily_table(spark, folder)
-    rows = archive.day_scan(spark, _partitioned_archive(spark, folder), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
+    rows = archive.day_scan(spark, _stored_archive(folder), ROLLUP_FIRST_DAY, ROLLUP_LAST_DAY)
     return jobs.daily_rollup_job(spark, rows, table.path)
 
 
 def archive_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive rows of a span of whole hours, from the partitions inside it alone."""
-    return archive.range_scan(spark, _partitioned_archive(spark, folder), RANGE_START, RANGE_END)
+    """Archive rows of a span of whole hours, reading only the part that holds them."""
+    use_utc(spark)
+    return archive.range_scan(spark, _stored_archive(folder), RANGE_START, RANGE_END)
 
 
 def archive_dedup(spark: SparkSession, folder: str) -> DataFrame:

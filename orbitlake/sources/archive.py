@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 from operator import or_
@@ -41,6 +42,7 @@ def _typed(df: DataFrame) -> DataFrame:
 BUILDS = "_builds"
 STAGING = "_staging"
 WRITTEN = "_written"
+ROWS_PER_FILE = 5_000_000
 
 
 def current(spark: SparkSession, root: str) -> str:
@@ -53,14 +55,26 @@ def current(spark: SparkSession, root: str) -> str:
     return f"{base}/{build}"
 
 
+def has_hour_folders(spark: SparkSession, path: str) -> bool:
+    """Whether an archive lies in hour folders; otherwise it is one flat table."""
+    return any(n.startswith((f"{PARTITIONS[0]}=", "ingest_batch=")) for n in fs.list_names(spark, path))
+
+
+def _read(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """All rows of an archive, and whether they lie in hour folders."""
+    base = current(spark, root)
+    if has_hour_folders(spark, base):
+        return spark.read.option("basePath", base).parquet(base), True
+    return spark.read.parquet(base), False
+
+
 def scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole archive, recovering partition columns from the folder names.
 
     A missing archive raises: an empty history is a result, a missing one is
     a configuration error.
     """
-    base = current(spark, root)
-    return _typed(spark.read.option("basePath", base).parquet(base))
+    return _typed(_read(spark, root)[0])
 
 
 def _tuple_at_least(cols, values):
@@ -98,47 +112,72 @@ def _no_folder(parts) -> Column:
 
 
 def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
-    """Rows whose instant lies in [start, end), both whole hours, listing only those hours.
+    """Rows whose instant lies in [start, end), both whole hours, reading little else.
 
-    The predicate on the partition columns alone lets the planner prune hour
-    folders before any file is opened; the predicate on ``datetime`` then
-    keeps the exact range.
+    In an archive with hour folders, the predicate on the partition columns lets
+    the planner skip folders before any file is opened. In a flat one, the range
+    is pushed to the Parquet reader, which skips row groups outside of it.
     """
-    s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
-    folders = (_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
-               & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour])) | _no_folder(PARTITIONS)
-    base = current(spark, root)
-    df = spark.read.option("basePath", base).parquet(base).where(folders)
+    rows, foldered = _read(spark, root)
+    if foldered:
+        s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
+        rows = rows.where((_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
+                           & _tuple_below(PARTITIONS, [e.year, e.month, e.day, e.hour])) | _no_folder(PARTITIONS))
     lo, hi = instant_literal(start), instant_literal(end)
-    return _typed(df.where((F.col("datetime") >= lo) & (F.col("datetime") < hi)))
+    return _typed(rows.where((F.col("datetime") >= lo) & (F.col("datetime") < hi)))
 
 
 def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
-    """Rows of the UTC days [first_day, last_day], listing only those days' folders."""
-    after = last_day + timedelta(days=1)
-    parts = PARTITIONS[:3]
-    folders = (_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
-               & _tuple_below(parts, [after.year, after.month, after.day])) | _no_folder(parts)
+    """Rows of the UTC days [first_day, last_day], reading as little else as ``range_scan``."""
+    rows, foldered = _read(spark, root)
+    if foldered:
+        after = last_day + timedelta(days=1)
+        parts = PARTITIONS[:3]
+        rows = rows.where((_tuple_at_least(parts, [first_day.year, first_day.month, first_day.day])
+                           & _tuple_below(parts, [after.year, after.month, after.day])) | _no_folder(parts))
     lo, hi = day_bounds(first_day, last_day)
-    base = current(spark, root)
-    df = spark.read.option("basePath", base).parquet(base).where(folders)
-    return _typed(df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
+    return _typed(rows.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
 
 
 def _writers(rows: DataFrame) -> int:
     """Number of writing tasks: the session's shuffle width.
 
-    Given explicitly, so adaptive execution does not merge a small batch
-    into a single task that would then create every hour folder in turn.
+    Given explicitly, since creating hour folders takes longer than filling
+    them with a small batch.
     """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def append(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) -> None:
-    """Append rows; each hour folder receives the rows of its UTC hour, in files of
-    about ``target_rows_per_file`` rows."""
-    spread = files_per_partition(rows.select(*schemas.ARCHIVE_COLUMNS), target_rows_per_file)
-    spread.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
+@contextmanager
+def _one_file_an_hour(spark: SparkSession) -> Iterator[None]:
+    """While writing, keep adaptive execution from merging hours into fewer tasks.
+
+    It still splits the hours that are too large for one.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def write_hours(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "errorifexists") -> None:
+    """Write rows into hour folders, computing them once.
+
+    The rows are shuffled by hour. What arrives is then measured: an ordinary hour
+    goes to one task and one file, a large one is split over several tasks, copies
+    of one row included. No file has more than ``rows_per_file`` rows.
+    """
+    spread = rows.hint("rebalance", _writers(rows), *[F.col(c) for c in PARTITIONS])
+    with _one_file_an_hour(rows.sparkSession):
+        spread.write.mode(mode).option("maxRecordsPerFile", rows_per_file).partitionBy(*PARTITIONS).parquet(path)
+
+
+def append(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Append rows; each hour folder receives the rows of its UTC hour."""
+    write_hours(rows.select(*schemas.ARCHIVE_COLUMNS), root, rows_per_file, "append")
 
 
 def write_once(spark: SparkSession, root: str, batch_tag: str, write: Callable[[str], None]) -> None:
@@ -163,34 +202,11 @@ def write_once(spark: SparkSession, root: str, batch_tag: str, write: Callable[[
 
 
 def write_batch(rows: DataFrame, root: str, batch_tag: str) -> None:
-    """Write one micro-batch to the archive, once however often it is replayed.
-
-    Rows are clustered by hour first, so each hour folder gets one file per
-    batch instead of one per task; the trigger bounds a batch, and so an
-    hour's share of it.
-    """
-    clustered = rows.select(*schemas.ARCHIVE_COLUMNS).repartition(_writers(rows), *PARTITIONS)
-    write_once(rows.sparkSession, root, batch_tag, clustered.write.partitionBy(*PARTITIONS).parquet)
+    """Write one micro-batch to the archive, once however often it is replayed."""
+    write_once(rows.sparkSession, root, batch_tag, lambda path: write_hours(rows.select(*schemas.ARCHIVE_COLUMNS), path))
 
 
-def files_per_partition(rows: DataFrame, target_rows_per_file: int) -> DataFrame:
-    """Spread rows so every hour folder gets about ceil(rows / target) files.
-
-    A normal hour becomes one file; an hour holding a large share of the
-    data is split over several tasks instead of one.
-    """
-    counts = rows.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
-    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).cast("int")
-    spec = counts.select(*PARTITIONS, files.alias("_files"))
-    joined = rows.join(spec, [rows[c].eqNullSafe(spec[c]) for c in PARTITIONS], "left") \
-        .drop(*[spec[c] for c in PARTITIONS])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.ARCHIVE_COLUMNS]), F.col("_files"))
-    return (joined.withColumn("_file", salt).repartition(_writers(rows), *PARTITIONS, "_file")
-            .drop("_files", "_file"))
-
-
-def rewrite(spark: SparkSession, rows: DataFrame, target: str,
-            target_rows_per_file: int = 5_000_000) -> None:
+def rewrite(spark: SparkSession, rows: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write rows as a new archive at ``target``, published by one rename.
 
     The data is written into a staging folder beside the target and moved
@@ -200,24 +216,23 @@ def rewrite(spark: SparkSession, rows: DataFrame, target: str,
     if fs.exists(spark, target):
         raise FileExistsError(target)
     staging = f"{target.rstrip('/')}.__staging"
-    spread = files_per_partition(rows.select(*schemas.ARCHIVE_COLUMNS), target_rows_per_file)
-    spread.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
+    write_hours(rows.select(*schemas.ARCHIVE_COLUMNS), staging, rows_per_file)
     fs.rename(spark, staging, target)
 
 
-def replace(rows: DataFrame, root: str, target_rows_per_file: int = 5_000_000) -> str:
+def replace(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Publish ``rows`` as the archive at ``root``, replacing what readers saw before.
 
     The rows become a new build folder, moved in by one rename once complete,
     and a new pointer under ``_builds`` makes it current. Earlier builds
-    stay on disk untouched; nothing is deleted.
+    stay on disk untouched; nothing is deleted. Columns besides those of the
+    archive are kept.
     """
     spark = rows.sparkSession
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     build = f"build-{stamp}"
     staging = f"{root.rstrip('/')}/{STAGING}/{build}"
-    spread = files_per_partition(rows.select(*schemas.ARCHIVE_COLUMNS), target_rows_per_file)
-    spread.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
+    write_hours(rows, staging, rows_per_file)
     fs.rename(spark, staging, f"{root.rstrip('/')}/{build}")
     fs.write_text(spark, f"{root.rstrip('/')}/{BUILDS}/{stamp}", build)
     return build

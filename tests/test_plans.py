@@ -59,3 +59,30 @@ def test_rows_without_time_are_split_evenly(spark):
         "satid", "timestamp", "_row_hash").distinct()
     sizes = [r["count"] for r in with_ranges(rows, ["satid", "timestamp", "_row_hash"]).groupBy("_range").count().collect()]
     assert len(sizes) > 8 and max(sizes) <= 4 * sum(sizes) / len(sizes)
+
+
+def test_range_scan_of_a_flat_archive_is_pushed_to_the_reader(spark):
+    where = f"{folder('sf0.01')}/fix_archive.parquet"
+    start, end = (dt.datetime(2026, 2, d, tzinfo=dt.timezone.utc) for d in (1, 8))
+    flat = archive.range_scan(spark, where, start, end)
+    assert "GreaterThanOrEqual(datetime" in _plan(flat)
+    root = new_work_dir(spark, "archive")
+    archive.append(archive.scan(spark, where), root)
+    foldered = archive.range_scan(spark, root, start, end)
+    assert 0 < flat.count() == foldered.count() and flat.exceptAll(foldered).isEmpty()
+    days = (dt.date(2026, 2, 1), dt.date(2026, 2, 7))
+    assert archive.day_scan(spark, where, *days).exceptAll(archive.day_scan(spark, root, *days)).isEmpty()
+
+
+def test_a_large_hour_is_written_by_several_tasks(spark):
+    """Even when all its rows are copies of one."""
+    root = new_work_dir(spark, "archive")
+    row = archive.scan(spark, f"{folder('sf0.001')}/fix_archive.parquet").where("timestamp is not null").limit(1)
+    copies = spark.createDataFrame(row.collect() * 40_000, row.schema).repartition(8)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        archive.append(copies, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    back = archive.scan(spark, root)
+    assert back.count() == 40_000 and len(back.inputFiles()) > 1

@@ -295,6 +295,7 @@ ODD_VALUES = [
     b' "sataltitude": NaN, "timestamp": 9}, null, "x", [2]]}',
     b'{"info": {"satname": "A", "satid": 1}, "positions": {"satlatitude": 1}}',
     b'{"info": {"satname": "A", "satid": 1}, "positions": []} trailing',
+    b'{"positions": []}], "x": [2', b'{"positions": []}], "end": true}', b'{"positions": []}], "element": [{"positions": []}',
     b'{"positions": []}, {"positions": []}', b'{"positions": []}}', b"{'positions': []}", b"[{}]", b"{}", b"5", b"",
     None,
 ]
