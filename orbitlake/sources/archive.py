@@ -60,8 +60,8 @@ def has_hour_folders(spark: SparkSession, path: str) -> bool:
     return any(n.startswith((f"{PARTITIONS[0]}=", "ingest_batch=")) for n in fs.list_names(spark, path))
 
 
-def _read(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
-    """All rows of an archive, and whether they lie in hour folders."""
+def stored(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """All rows of an archive with all their columns, and whether they lie in hour folders."""
     base = current(spark, root)
     if has_hour_folders(spark, base):
         return spark.read.option("basePath", base).parquet(base), True
@@ -74,7 +74,7 @@ def scan(spark: SparkSession, root: str) -> DataFrame:
     A missing archive raises: an empty history is a result, a missing one is
     a configuration error.
     """
-    return _typed(_read(spark, root)[0])
+    return _typed(stored(spark, root)[0])
 
 
 def _tuple_at_least(cols, values):
@@ -118,7 +118,7 @@ def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -
     the planner skip folders before any file is opened. In a flat one, the range
     is pushed to the Parquet reader, which skips row groups outside of it.
     """
-    rows, foldered = _read(spark, root)
+    rows, foldered = stored(spark, root)
     if foldered:
         s, e = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
         rows = rows.where((_tuple_at_least(PARTITIONS, [s.year, s.month, s.day, s.hour])
@@ -129,7 +129,7 @@ def range_scan(spark: SparkSession, root: str, start: datetime, end: datetime) -
 
 def day_scan(spark: SparkSession, root: str, first_day: date, last_day: date) -> DataFrame:
     """Rows of the UTC days [first_day, last_day], reading as little else as ``range_scan``."""
-    rows, foldered = _read(spark, root)
+    rows, foldered = stored(spark, root)
     if foldered:
         after = last_day + timedelta(days=1)
         parts = PARTITIONS[:3]
