@@ -421,3 +421,35 @@ def look_angle_audit(spark: SparkSession, folder: str) -> DataFrame:
 def observer_passes(spark: SparkSession, folder: str) -> DataFrame:
     from orbitlake.operators import lookangles
     return lookangles.observer_passes(_responses(spark, folder))
+
+
+# -- forecasts -------------------------------------------------------------------------
+def position_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the archived orbits put every fix that the topic reported later."""
+    from orbitlake.operators import forecasts
+    return forecasts.position_forecast(_archive(spark, folder), _fixes(spark, folder))
+
+
+def _orbits_ahead(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Orbit elements of every archived satellite, written once, and the end of the archive."""
+    from orbitlake.operators import approaches, forecasts
+    rows = _archive(spark, folder)
+    path = new_work_dir(spark, "orbits")
+    forecasts.learnt_orbits(rows).write.parquet(path)
+    return spark.read.schema(forecasts.ELEMENTS).parquet(path), approaches.archive_end(rows) or 0
+
+
+def close_approach_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches of two satellites to 50 km or less in the week after the archive ends."""
+    from orbitlake.operators import approaches
+    orbits, end = _orbits_ahead(spark, folder)
+    return approaches.close_approaches(orbits, end + 1)
+
+
+def observer_pass_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Passes over every observer site of the API responses in the week after the archive ends."""
+    from orbitlake.operators import approaches
+    orbits, end = _orbits_ahead(spark, folder)
+    lat, lon = F.col("observer_lat"), F.col("observer_lon")
+    sites = _responses(spark, folder).where(lat.between(-90, 90) & lon.between(-180, 180)).select(lat, lon).distinct()
+    return approaches.observer_passes_ahead(orbits, sites, end)
