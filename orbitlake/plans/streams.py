@@ -15,7 +15,7 @@ from orbitlake.session import new_work_dir, use_utc
 from orbitlake.sources import tables
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.sources.topic import stream_table
-from orbitlake.streaming import ingest, stateful
+from orbitlake.streaming import alerts, ingest, stateful
 from orbitlake.streaming import jobs as sjobs
 
 DRAIN = {"availableNow": True}
@@ -108,3 +108,12 @@ def stream_publish_responses(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         sjobs.publish_responses(responses, f"{root}/topic", f"{root}/ck", DRAIN)
     return spark.read.parquet(f"{root}/topic")
+
+
+def stream_orbit_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the whole topic; a second start from the checkpoint adds none."""
+    root = new_work_dir(spark, "alerts")
+    for _ in range(2):
+        alerts.raise_alerts(topic_stream(spark, folder), tables.read_archive_table(spark, folder), f"{root}/alerts",
+                            f"{root}/ck", DRAIN)
+    return spark.read.schema(alerts.ALERTS).parquet(f"{root}/alerts")
