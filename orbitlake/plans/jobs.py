@@ -16,14 +16,17 @@ def ensure_serving_tables(spark: SparkSession, positions_path: str, daily_path:
     """Create the serving namespace and both keyed tables if absent, then add missing columns.
 
     Columns are checked by name only: an existing column is never retyped,
-    dropped or backfilled. The daily statistics table is left as it is when
-    present.
+    dropped or backfilled. The daily statistics table keeps its columns when
+    present. Both tables are listed in the namespace.
     """
     keyed.ensure_namespace(spark, namespace)
     positions, daily = KeyedTable(spark, positions_path), KeyedTable(spark, daily_path)
     positions.create_if_absent(schemas.POSITIONS, schemas.POSITIONS_KEY)
     daily.create_if_absent(schemas.DAILY_STATS, schemas.DAILY_KEY)
-    return {"positions": positions.add_missing_columns(schemas.POSITIONS), "daily_stats": []}
+    added = positions.add_missing_columns(schemas.POSITIONS)
+    positions.list_as(f"`{namespace}`.positions")
+    daily.list_as(f"`{namespace}`.daily_stats")
+    return {"positions": added, "daily_stats": []}
 
 
 def adopt_legacy_positions(spark: SparkSession, legacy: DataFrame, positions_path: str) -> KeyedTable:

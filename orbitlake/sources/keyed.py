@@ -7,7 +7,13 @@ to a staging folder and moved in by one rename. A micro-batch leaves a marker
 under ``_writes`` when its version is complete; its replay then writes nothing.
 The declared schema lives in numbered files under ``_schema``, the newest
 one current; adding a column adds a file, and older versions read NULL in
-it. Nothing in a table is ever overwritten or deleted.
+it.
+
+After every ``MOST_VERSIONS`` versions the write that made the last of them merges
+them all into a new data folder, and a numbered pointer under ``_data`` makes that
+current. So a read never merges more than these, however long a stream has run.
+A table has one writer at a time. Nothing in it is ever overwritten or deleted:
+readers that began before a merge finish on the folder they began with.
 """
 
 from __future__ import annotations
@@ -24,6 +30,27 @@ from pyspark.sql import types as T
 from orbitlake.sources import fs
 
 VERSION = "write_version"
+#: A merge rewrites the table; a read merges so many versions at most.
+MOST_VERSIONS = 32
+
+
+def one_per_key(rows: DataFrame, schema: T.StructType, key: Sequence[str], prefer: Sequence[str] | None = None,
+                null_keys: bool = False) -> DataFrame:
+    """Rows in a table's columns, one whole row per key: that with the greatest ``prefer``, then the rest.
+
+    Rows with a NULL key are left out, as a keyed store would reject them, unless
+    ``null_keys`` allows NULL as a key value.
+    """
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if not null_keys:
+        for k in key:
+            rows = rows.where(F.col(k).isNotNull())
+    values = [c for c in schema.fieldNames() if c not in key]
+    order = list(prefer or []) + [c for c in values if c not in (prefer or [])]
+    pick = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)]))
+    one = rows.select(*cols).groupBy(*key).agg(pick.alias("_p"))
+    return one.select(*key, *[F.col(f"_p._{i}").alias(c) for i, c in enumerate(order)]).select(*schema.fieldNames())
 
 
 class KeyedTable:
@@ -49,10 +76,14 @@ class KeyedTable:
         meta = json.loads(fs.read_text(self.spark, f"{self._meta_dir}/{files[-1]}"))
         return T.StructType.fromJson(meta["schema"]), list(meta["key"])
 
-    def _save_definition(self, schema: T.StructType, key: Sequence[str]) -> None:
+    def _save_definition(self, schema: T.StructType, key: Sequence[str], view: str | None = None) -> None:
         number = len(self._meta_files())
         fs.write_text(self.spark, f"{self._meta_dir}/{number:06d}.json",
-                      json.dumps({"schema": schema.jsonValue(), "key": list(key)}))
+                      json.dumps({"schema": schema.jsonValue(), "key": list(key), "view": view}))
+
+    def _view(self) -> str | None:
+        """Catalog name under which the table is listed."""
+        return json.loads(fs.read_text(self.spark, f"{self._meta_dir}/{self._meta_files()[-1]}")).get("view")
 
     def create_if_absent(self, schema: T.StructType, key: Sequence[str]) -> bool:
         """Create the table with this schema and key unless it exists; True if created."""
@@ -67,16 +98,51 @@ class KeyedTable:
         present = set(schema.fieldNames())
         added = [f for f in columns.fields if f.name not in present]
         if added:
-            self._save_definition(T.StructType(schema.fields + added), key)
+            view = self._view()
+            self._save_definition(T.StructType(schema.fields + added), key, view)
+            if view:
+                self.list_as(view)
         return [f.name for f in added]
 
+    def list_as(self, view: str) -> None:
+        """List the table in the catalog as ``view`` (``namespace.name``), showing its current rows.
+
+        The view lists the files anew each time and takes their columns from the
+        first. That is an empty version written here, with every declared column.
+        """
+        schema, key = self.definition()
+        if self._view() != view:
+            self._save_definition(schema, key, view)
+        # As text, each such number comes before those of earlier definitions and of all writes.
+        first = f"{self.data}/{VERSION}={len(self._meta_files()) - 10 ** 9}"
+        if not fs.exists(self.spark, first):
+            self.spark.createDataFrame([], schema).write.parquet(first)
+        values = [c for c in schema.fieldNames() if c not in key]
+        quoted = lambda names: ", ".join(f"`{c}`" for c in names)
+        newest = f"max_by(struct({quoted(values)}), {VERSION}) AS _row"
+        shown = ", ".join(f"`{c}`" if c in key else f"_row.`{c}`" for c in schema.fieldNames())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {shown} FROM "
+                       f"(SELECT {quoted(key)}, {newest} FROM parquet.`{self.data}` GROUP BY {quoted(key)})")
+
     # -- data ---------------------------------------------------------------
+    @property
+    def data(self) -> str:
+        """The current data folder."""
+        merges = fs.list_names(self.spark, f"{self.path}/_data")
+        return f"{self.path}/data" + (f"-{max(merges)}" if merges else "")
+
+    def _version_numbers(self) -> list[int]:
+        """Versions with rows, in order."""
+        names = fs.list_names(self.spark, self.data)
+        numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{VERSION}="))
+        return [n for n in numbers if n >= 0]
+
     def versions(self) -> DataFrame:
         schema, _ = self.definition()
         full = T.StructType(schema.fields + [T.StructField(VERSION, T.LongType())])
-        if not fs.exists(self.spark, f"{self.path}/data"):
+        if not fs.exists(self.spark, self.data):
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(f"{self.path}/data")
+        return self.spark.read.schema(full).parquet(self.data)
 
     def read(self) -> DataFrame:
         """Current table: the newest version of every key."""
@@ -89,9 +155,22 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """Now in nanoseconds, or one more than the newest version if clocks differ."""
-        names = fs.list_names(self.spark, f"{self.path}/data")
-        newest = max((int(n.partition("=")[2]) for n in names if n.startswith(f"{VERSION}=")), default=0)
-        return max(time.time_ns(), newest + 1)
+        return max(time.time_ns(), max(self._version_numbers(), default=0) + 1)
+
+    def merge_versions(self) -> None:
+        """Write the current rows as the only version of a new data folder and make that current."""
+        newest = self._version_numbers()[-1]
+        merge = f"{len(fs.list_names(self.spark, f'{self.path}/_data')) + 1:09d}"
+        final = f"{self.path}/data-{merge}/{VERSION}={newest}"
+        staging = f"{self.path}/data-{merge}/_staging-{uuid.uuid4().hex}"
+        self.read().write.parquet(staging)
+        # An earlier attempt may have stopped before its pointer; later writes are not in it.
+        if fs.exists(self.spark, final):
+            fs.rename(self.spark, final, f"{staging}-unused")
+        fs.rename(self.spark, staging, final)
+        fs.write_text(self.spark, f"{self.path}/_data/{merge}", "")
+        if view := self._view():
+            self.list_as(view)
 
     def upsert(self, rows: DataFrame, version: int | None = None, prefer: Sequence[str] | None = None,
                null_keys: bool = False, write_id: str | None = None) -> int | None:
@@ -99,34 +178,25 @@ class KeyedTable:
 
         The last write wins, whether a stream or a batch job made it. A write
         named by ``write_id`` happens once: when a marker says that it was
-        completed, a replay writes nothing and returns None. Rows with a NULL key are rejected, as a keyed store would reject them,
-        unless ``null_keys`` allows NULL as a key value.
+        completed, a replay writes nothing and returns None. See ``one_per_key``
+        for ``prefer`` and ``null_keys``.
         """
         schema, key = self.definition()
         marker = f"{self.path}/_writes/{write_id}"
         if write_id and fs.exists(self.spark, marker):
             return None
         version = version if version is not None else self.next_version()
-        keyed = rows
-        if not null_keys:
-            for k in key:
-                keyed = keyed.where(F.col(k).isNotNull())
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
-                else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        shaped = keyed.select(*cols)
-        values = [c for c in schema.fieldNames() if c not in key]
-        order = list(prefer or []) + [c for c in values if c not in (prefer or [])]
-        pick = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)]))
-        one = shaped.groupBy(*key).agg(pick.alias("_p")).select(
-            *key, *[F.col(f"_p._{i}").alias(c) for i, c in enumerate(order)])
-        final = f"{self.path}/data/{VERSION}={version}"
+        data = self.data
+        final = f"{data}/{VERSION}={version}"
         if fs.exists(self.spark, final):
             return version
-        staging = f"{self.path}/data/_staging/{VERSION}={version}-{uuid.uuid4().hex}"
-        one.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
+        staging = f"{data}/_staging/{VERSION}={version}-{uuid.uuid4().hex}"
+        one_per_key(rows, schema, key, prefer, null_keys).write.mode("errorifexists").parquet(staging)
         fs.publish(self.spark, staging, final)
         if write_id:
             fs.write_text(self.spark, marker, str(version))
+        if len(self._version_numbers()) >= MOST_VERSIONS:
+            self.merge_versions()
         return version
 
     def compact_into(self, target: str) -> "KeyedTable":

@@ -1,10 +1,11 @@
 """Keyed serving tables: upsert, NULL keys, additive migration, reruns."""
 
+import pytest
 from pyspark.sql import types as T
 
 from orbitlake.plans import jobs
 from orbitlake.session import new_work_dir
-from orbitlake.sources import archive
+from orbitlake.sources import archive, keyed
 from orbitlake.sources.keyed import KeyedTable
 from orbitlake.streaming.runs import run_name
 from tests.fixtures import archive_rows
@@ -76,3 +77,44 @@ def test_half_written_batch_is_written_again(spark):
     for _ in range(2):
         archive.write_batch(rows, root, "run-0")
         assert archive.scan(spark, root).count() == 5
+
+
+def test_many_batches_leave_few_versions_to_read(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_VERSIONS", 4)
+    table = KeyedTable(spark, new_work_dir(spark, "kt"))
+    table.create_if_absent(SCHEMA, ["k"])
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS merged")
+    table.list_as("merged.kt")
+    for batch in range(11):
+        table.upsert(spark.createDataFrame([(batch % 3, str(batch)), (100 + batch, "x")], SCHEMA), write_id=f"run-{batch}")
+        assert table.versions().select("write_version").distinct().count() < 4
+        current = sorted(table.read().collect())
+        assert len(current) == min(batch + 1, 3) + batch + 1 and (batch % 3, str(batch)) in current
+        assert sorted(spark.table("merged.kt").collect()) == current
+    assert table.upsert(spark.createDataFrame([(0, "replayed")], SCHEMA), write_id="run-3") is None
+
+
+def test_a_merge_that_stopped_before_its_pointer_is_made_again(spark, monkeypatch):
+    table = KeyedTable(spark, new_work_dir(spark, "kt"))
+    table.create_if_absent(SCHEMA, ["k"])
+    table.upsert(spark.createDataFrame([(1, "a")], SCHEMA), version=5)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(keyed.fs, "write_text", lambda *_: (_ for _ in ()).throw(RuntimeError("lost")))
+        table.merge_versions()
+    table.upsert(spark.createDataFrame([(2, "b")], SCHEMA), version=4)
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
+    table.merge_versions()
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
+
+
+def test_serving_tables_are_listed_in_their_namespace(spark):
+    root = new_work_dir(spark, "serving")
+    legacy = spark.createDataFrame([(7, 100, "S")], "satid int, timestamp int, satname string")
+    jobs.adopt_legacy_positions(spark, legacy, f"{root}/positions")
+    jobs.ensure_serving_tables(spark, f"{root}/positions", f"{root}/daily")
+    listed = {r.tableName for r in spark.sql("SHOW TABLES IN satellite").collect()}
+    assert {"positions", "daily_stats"} <= listed
+    shown = spark.table("satellite.positions")
+    assert shown.columns == KeyedTable(spark, f"{root}/positions").read().columns
+    assert [(r.satid, r.satname, r.speed_km_s) for r in shown.collect()] == [(7, "S", None)]
+    assert spark.table("satellite.daily_stats").isEmpty()
