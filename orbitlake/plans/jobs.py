@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orbitlake import schemas
+from orbitlake.functions.timecols import to_instant
 from orbitlake.operators import envelopes, rollups, tracks
 from orbitlake.session import new_work_dir, use_utc
-from orbitlake.sources import archive, keyed
+from orbitlake.sources import archive, keyed, serving
 from orbitlake.sources.keyed import KeyedTable
 
 
@@ -93,3 +95,16 @@ def archive_compaction(spark: SparkSession, archive_rows: DataFrame, target_root
 def whole_track_daily_stats(fixes: DataFrame, tiebreak=("offset", "pos")) -> DataFrame:
     """Daily statistics from speeds over each satellite's whole track."""
     return rollups.daily_stats(tracks.with_orbital_speed(fixes, tiebreak=tiebreak))
+
+
+def rebuild_serving(archive_rows: DataFrame, store: serving.ServingStore) -> None:
+    """Fill the serving tables of a store from the archive alone.
+
+    Positions are the archived fixes with a satellite, a time and a speed, one whole
+    row per (satid, timestamp). Daily statistics come from the same rows. Running the
+    job again writes the same keys, so it adds and loses nothing.
+    """
+    use_utc(archive_rows.sparkSession)
+    sped = archive_rows.where(F.col("speed_km_s").isNotNull())
+    store.write("positions", sped.withColumn("datetime", to_instant("timestamp")), schemas.POSITIONS, schemas.POSITIONS_KEY)
+    store.write("daily_stats", rollups.keyed_daily_rows(daily_rollup(archive_rows)), schemas.DAILY_STATS, schemas.DAILY_KEY)

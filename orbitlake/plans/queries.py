@@ -19,7 +19,7 @@ from orbitlake.functions.timecols import calendar_parts, to_instant, utc_date
 from orbitlake.operators import envelopes, histories, profiles, rollups, sketches, tracks
 from orbitlake.plans import jobs
 from orbitlake.session import new_work_dir, use_utc
-from orbitlake.sources import archive, tables
+from orbitlake.sources import archive, serving, tables
 from orbitlake.sources.keyed import KeyedTable
 
 # Default parameters of the parameterised queries.
@@ -346,6 +346,17 @@ def serving_schema_migration(spark: SparkSession, folder: str) -> DataFrame:
     return KeyedTable(spark, f"{root}/positions").read()
 
 
+def serving_store_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the serving tables where the session's setting says, twice, and read the positions.
+
+    Without the setting they go to local keyed tables in a new work folder.
+    """
+    store = serving.store_from_settings(use_utc(spark), new_work_dir(spark, "serving"))
+    for _ in range(2):
+        jobs.rebuild_serving(_archive(spark, folder), store)
+    return store.read("positions")
+
+
 def served_track_window(spark: SparkSession, folder: str, satid: int | None = None,
                         start: int | None = None, end: int | None = None) -> DataFrame:
     """One satellite's served positions in [start, end], in time order.

@@ -159,7 +159,10 @@ class KeyedTable:
 
     def merge_versions(self) -> None:
         """Write the current rows as the only version of a new data folder and make that current."""
-        newest = self._version_numbers()[-1]
+        numbers = self._version_numbers()
+        if not numbers:
+            return
+        newest = numbers[-1]
         merge = f"{len(fs.list_names(self.spark, f'{self.path}/_data')) + 1:09d}"
         final = f"{self.path}/data-{merge}/{VERSION}={newest}"
         staging = f"{self.path}/data-{merge}/_staging-{uuid.uuid4().hex}"
