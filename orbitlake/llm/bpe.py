@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitlake.llm.ragged import blocks, ends_of, take_rows
@@ -204,11 +204,12 @@ def lower(text: str) -> str:
 
 def encode_texts(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Encode every whole text.
+    """Encode every whole text and decode its ids again.
 
-    Returns ``id_col`` and ``ids`` (binary: little-endian unsigned 32-bit
-    integers) per row. A NULL text counts as empty and has no ids. Repeated
-    rows each keep their row; other columns are not carried.
+    Returns ``id_col``, ``ids`` (binary: little-endian unsigned 32-bit integers)
+    and ``decoded``, the text that they stand for, per row. A NULL text counts as
+    empty and has no ids. Repeated rows each keep their row; other columns are
+    not carried. One pass does both, so that a task holds the vocabulary once.
     """
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
 
@@ -216,21 +217,8 @@ def encode_texts(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "doc
         for batch in batches:
             texts = batch["_text"].tolist()
             for a, b in blocks(texts, BLOCK_CHARS):
-                yield pd.DataFrame({id_col: batch[id_col].iloc[a:b], "ids": vocabulary.encode(texts[a:b])})
+                ids = vocabulary.encode(texts[a:b])
+                yield pd.DataFrame({id_col: batch[id_col].iloc[a:b], "ids": ids, "decoded": vocabulary.decode(ids)})
 
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, ids binary")
-
-
-def decoded(ids: Column, vocabulary: WordVocabulary) -> Column:
-    """The text that a column of ids stands for."""
-
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        # Decoded texts are larger than their ids, so a batch is handed on in parts.
-        for column in batches:
-            rows = column.tolist()
-            for a, b in blocks(rows, 2 * BLOCK_CHARS):
-                yield pd.Series(vocabulary.decode(rows[a:b]), dtype=object)
-
-    return run(ids)
+    return rows.mapInPandas(run, f"`{id_col}` {kind}, ids binary, decoded string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.session import new_work_dir
+from orbitlake.llm.tables import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,26 +16,22 @@ def components(links: DataFrame) -> DataFrame:
     is done when it consists of stars around the least nodes. Rounds are written
     to the shared work folder, so a lost executor costs one round at most.
     """
-    spark = links.sparkSession
-
-    def written(frame: DataFrame) -> tuple[DataFrame, tuple]:
-        path = new_work_dir(spark, "components")
-        frame.write.parquet(path)
-        out = spark.read.parquet(path)
+    def counted(frame: DataFrame) -> tuple[DataFrame, tuple]:
+        out = written(frame, "components")
         return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first())
 
     # Every link leads from the greater node u to the lesser v.
-    down, before = written(links.where("a <> b").select(
+    down, before = counted(links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while True:
         either = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = either.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         up = (either.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        large, _ = written(up.where("u <> v").distinct())
+        large, _ = counted(up.where("u <> v").distinct())
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))))
-        down, after = written(small.where("u <> v").distinct())
+        down, after = counted(small.where("u <> v").distinct())
         if after == before:
             break
         before = after

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from orbitlake.llm.components import components
 from orbitlake.llm.ragged import blocks
-from orbitlake.session import new_work_dir
+from orbitlake.llm.tables import discard, scratch_tables, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -150,9 +150,7 @@ def links_within(members: DataFrame, sets: DataFrame, similarity: float) -> Data
     Every member is compared with every other one. A large bucket is cut into
     parts, and each two parts are compared by a task of their own.
     """
-    path = new_work_dir(members.sparkSession, "members")
-    members.join(sets.select("key", "size"), "key").write.parquet(path)
-    members = members.sparkSession.read.parquet(path)
+    members = written(members.join(sets.select("key", "size"), "key"), "members")
     weight = F.sum(F.greatest("size", F.lit(LEAST_SHINGLES)))
     parts = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                          F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("parts"))
@@ -184,46 +182,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``similarity``. Equal texts are compared once. A document with a NULL text
     is a class of its own.
     """
-    spark = docs.sparkSession
+    with scratch_tables():
+        return written(_classes(docs, id_col, text_col, similarity), "classes", keep=True)
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     key = F.xxhash64(F.lit(7), F.col(text_col))
     rows = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
-    path = new_work_dir(spark, "sketches")
-    sketched(rows.where("text is not null")).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = written(sketched(rows.where("text is not null")), "sketches")
 
     # Buckets in which at least two different texts meet.
     members = sketches.select("key", F.explode("bands").alias("band"))
     buckets = (members.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"), F.count("*").alias("size"))
                .where("hub <> last").drop("last"))
-    shared_path = new_work_dir(spark, "buckets")
-    members.join(buckets, "band").distinct().write.parquet(shared_path)
-    shared = spark.read.parquet(shared_path)
+    shared = written(members.join(buckets, "band").distinct(), "buckets")
     # A text in the midst of its copies meets more of them than any copy does.
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
     others = [F.min_by("key", F.xxhash64("band", "key", F.lit(i))).alias(f"hub{i}") for i in range(1, HUBS)]
-    hubs_path = new_work_dir(spark, "hubs")
-    shared.join(reach, "key").groupBy("band").agg(
-        F.max_by("key", F.struct("reach", "key")).alias("hub0"), *others).write.parquet(hubs_path)
-    hubs = spark.read.parquet(hubs_path)
-    met_path = new_work_dir(spark, "met")
-    shared.join(hubs, "band").drop("band", "size").distinct().write.parquet(met_path)
-    met = spark.read.parquet(met_path)
+    hubs = written(shared.join(reach, "key").groupBy("band").agg(
+        F.max_by("key", F.struct("reach", "key")).alias("hub0"), *others), "hubs")
+    met = written(shared.join(hubs, "band").drop("band", "size").distinct(), "met")
     # One sketch of every text that meets another: that of its least id.
     needed = met.select("key").distinct()
     one = sketches.groupBy("key").agg(F.min("id").alias("id")).join(needed, "key")
-    set_path = new_work_dir(spark, "shingles")
-    (sketches.select("id", "key", "shingles").join(one, ["key", "id"], "left_semi")
-     .dropDuplicates(["key"]).select("key", "shingles", F.size("shingles").alias("size")).write.parquet(set_path))
-    sets = spark.read.parquet(set_path)
+    sets = written(sketches.select("id", "key", "shingles").join(one, ["key", "id"], "left_semi")
+                   .dropDuplicates(["key"]).select("key", "shingles", F.size("shingles").alias("size")), "shingles")
+    discard(sketches)
 
     def verified(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("key").alias("a"), F.col("shingles").alias("in_a"))
         b = sets.select(F.col("key").alias("b"), F.col("shingles").alias("in_b"))
         both = F.size(F.array_intersect("in_a", "in_b"))
-        out = new_work_dir(spark, "links")
-        (pairs.join(a, "a").join(b, "b").where(both >= similarity * (F.size("in_a") + F.size("in_b") - both))
-         .select("a", "b").write.parquet(out))
-        return spark.read.parquet(out)
+        near = pairs.join(a, "a").join(b, "b").where(both >= similarity * (F.size("in_a") + F.size("in_b") - both))
+        return written(near.select("a", "b"), "links")
 
     # Most members are like the first of their bucket, which is the same text in
     # all buckets of a group. The others are compared with further members too.

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from orbitlake.session import new_work_dir
 
 CAPACITY = 2048
 BLOCK_CHARS = 4_000_000
+#: The pattern engine gives up on longer runs of white space, so those are cut out first.
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -46,6 +49,22 @@ class ByteVocabulary:
                                  special_tokens=self.special)
 
 
+def token_ids(text: str, encoder: tiktoken.Encoding) -> list[int]:
+    """Ids of a whole text, special tokens included.
+
+    A run of white space is one word, but for its last character where more text
+    follows, which may belong to the next word.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        start, end = run.span()
+        if end < len(text) and not text.startswith(tuple(encoder.special_tokens_set), end):
+            end -= 1
+        ids += encoder.encode(text[done:start], allowed_special="all") + encoder._encode_single_piece(text[start:end])
+        done = end
+    return ids + encoder.encode(text[done:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: ByteVocabulary, id_col: str = "doc_id",
                  text_col: str = "text", capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut those that exceed the capacity.
@@ -64,7 +83,7 @@ def token_pieces(docs: DataFrame, vocabulary: ByteVocabulary, id_col: str = "doc
             for a, b in blocks(texts, BLOCK_CHARS):
                 out: list[tuple] = []
                 for i in range(a, b):
-                    ids = np.array(encoder.encode(texts[i], allowed_special="all") + [end_id], "<u4")
+                    ids = np.array(token_ids(texts[i], encoder) + [end_id], "<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     if len(ids) <= capacity:
                         cuts = [0, len(ids)]

@@ -34,7 +34,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary)
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orbitlake.llm.near_duplicates import GOLDEN, mixed
 from orbitlake.llm.ragged import blocks
-from orbitlake.session import new_work_dir
+from orbitlake.llm.tables import discard, scratch_tables, written
 
 LENGTH = 200
 #: Bytes after an anchor that are compared, and starts among which one is an anchor.
@@ -233,21 +233,21 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text", shard_bytes: int = S
     may be in the same text and may overlap. A text that several rows have is
     covered whole. NULL and shorter texts have no runs.
     """
-    spark = docs.sparkSession
+    with scratch_tables():
+        return written(_runs(docs, text_col, shard_bytes), "runs", keep=True)
+
+
+def _runs(docs: DataFrame, text_col: str, shard_bytes: int) -> DataFrame:
     rows = docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).cast("binary").alias("data")).where(
         F.octet_length(text_col) >= LENGTH)
-    path = new_work_dir(spark, "anchors")
-    anchor_keys(rows).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = written(anchor_keys(rows), "anchors")
     often = (found.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("often").alias("o"))
              .where("a <> b or o").select("anchor"))
     suspect = found.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("data")).alias("size"))
-    suspect_path = new_work_dir(spark, "suspects")
-    (rows.join(suspect, "key").dropDuplicates(["key"])
-     .write.parquet(suspect_path))
-    texts = spark.read.parquet(suspect_path)
+    texts = written(rows.join(suspect, "key").dropDuplicates(["key"]), "suspects")
+    discard(found)
     total = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
@@ -277,12 +277,11 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text", shard_bytes: int = S
               .groupBy("part").applyInPandas(merged, "shard long, keys binary"))
     spans = texts.groupBy("shard").cogroup(shared.groupBy("shard")).applyInPandas(
         spans_of, "text_key long, starts array<long>, ends array<long>")
-    spans_path = new_work_dir(spark, "spans")
-    spans.write.parquet(spans_path)
+    spans = written(spans, "spans")
     whole = copies.where("copies > 1").select(
         F.col("key").alias("text_key"), F.array(F.lit(0).cast("long")).alias("starts"),
         F.array(F.col("size").cast("long")).alias("ends"))
-    return spark.read.parquet(spans_path).join(whole, "text_key", "left_anti").unionByName(whole)
+    return spans.join(whole, "text_key", "left_anti").unionByName(whole)
 
 
 def all_anchors(group: pd.DataFrame) -> np.ndarray:
@@ -299,7 +298,8 @@ def without_repeats(docs: DataFrame, text_col: str = "text", kept_col: str = "ke
 
     All rows and columns stay. A NULL text keeps no bytes and loses none.
     """
-    spans = repeated_bytes(docs, text_col).withColumnRenamed("text_key", "_key")
+    spans = repeated_bytes(docs, text_col).select(
+        F.col("text_key").alias("_key"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
 
     @F.pandas_udf("binary")
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
@@ -313,8 +313,8 @@ def without_repeats(docs: DataFrame, text_col: str = "text", kept_col: str = "ke
 
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     joined_rows = docs.withColumn("_key", text_key(F.col(text_col))).join(spans, "_key", "left")
-    return (joined_rows.withColumn(kept_col, cut(data, F.col("starts"), F.col("ends")))
-            .withColumn(spans_col, F.coalesce(F.size("starts"), F.lit(0)).cast("long")).drop("_key", "starts", "ends"))
+    return (joined_rows.withColumn(kept_col, cut(data, F.col("_starts"), F.col("_ends")))
+            .withColumn(spans_col, F.coalesce(F.size("_starts"), F.lit(0)).cast("long")).drop("_key", "_starts", "_ends"))
 
 
 def as_text(data: Column) -> Column:

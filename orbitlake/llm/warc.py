@@ -105,18 +105,16 @@ class ShardFiles:
             self.out, self.part = None, self.part + 1
 
 
-def with_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Add ``refers_to``: of pages with equal html, all but that with the greatest id refer to it.
+def revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
+    """Pages whose html another page has too: ``page_id``, ``digest`` (SHA-256 of the html) and ``refers_to``.
 
-    Pages below ``least_bytes`` refer to nothing.
+    Of pages with equal html, all but that with the greatest id refer to it. Pages
+    below ``least_bytes`` refer to nothing.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digest = F.when(F.octet_length("html") >= least_bytes, F.sha2("html", 256))
-    first = (rows.select("page_id", digest.alias("_digest")).where("_digest is not null").groupBy("_digest")
-             .agg(F.max("page_id").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1"))
-    joined = rows.withColumn("_digest", digest).join(first, "_digest", "left")
-    return joined.select("page_id", "url", "html", F.when(
-        ~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first")).alias("refers_to"))
+    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2("html", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    return (digests.join(first, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+            .select("page_id", "digest", "refers_to").where("refers_to is not null").distinct())
 
 
 def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES,
@@ -136,21 +134,32 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard: ShardFiles | None = None
         listed: list[tuple] = []
+        noted, known = None, {}
         for batch in batches:
-            for number, page_id, url, html, refers_to in zip(*(batch[c].tolist() for c in batch)):
+            for number, page_id, url, html, digest, refers_to in zip(*(batch[c].tolist() for c in batch)):
+                page_id = whole(page_id)
+                if digest is not None:
+                    # Notes on a page come before the page.
+                    known = (known if noted == (page_id,) else {}) | {digest: whole(refers_to)}
+                    noted = (page_id,)
+                    continue
+                refers_to = known.get(hashlib.sha256(html.encode()).hexdigest()) if noted == (page_id,) else None
                 if shard is None or shard.shard != number:
                     if shard:
                         listed += shard.close()
                     shard = ShardFiles(folder, number, file_bytes)
-                listed += shard.add(page_record(whole(page_id), url, html, whole(refers_to)))
+                listed += shard.add(page_record(page_id, url, html, refers_to))
         if shard:
             listed += shard.close()
         yield pd.DataFrame(listed, columns=["file", "records", "bytes", "sha256"])
 
-    dealt = (with_revisits(pages, least_bytes)
-             .select(range_of(F.col("page_id"), bounds).alias("shard"), "page_id", "url", "html", "refers_to")
+    # The pages themselves are shuffled once; what they refer to comes to their shard as notes.
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    notes = revisits(rows, least_bytes)
+    dealt = (rows.unionByName(notes, allowMissingColumns=True)
+             .select(range_of(F.col("page_id"), bounds).alias("shard"), "page_id", "url", "html", "digest", "refers_to")
              .repartition(shards, "shard")
-             .sortWithinPartitions("shard", "page_id", "url", F.xxhash64("html")))
+             .sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", F.xxhash64("html")))
     dealt.mapInPandas(run, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orbitlake.llm import (bpe, credentials, language, line_rules, main_text, near_duplicates, order_minhash, packing,
                            queries, suffix_dedup, warc)
@@ -37,9 +38,9 @@ def test_one_of_each_drops_only_copies(docs):
 
 def test_encoding_round_trip_of_nothing(docs):
     vocabulary = bpe.WordVocabulary(queries.tokenizer_file("word_bpe_49k.json"))
-    rows = bpe.encode_texts(docs, vocabulary).withColumn("t", bpe.decoded(F.col("ids"), vocabulary)).collect()
+    rows = bpe.encode_texts(docs, vocabulary).collect()
     assert len(rows) == docs.count()
-    assert all(r.t == "" and not r.ids for r in rows if r.doc_id in (1, 2, 6))
+    assert all(r.decoded == "" and not r.ids for r in rows if r.doc_id in (1, 2, 6))
 
 
 def test_language_of_odd_texts(docs):
@@ -103,3 +104,29 @@ def test_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("plain",), ("<script>x",), ("<p>a<br>b<p>c &lt;d&gt;",)], "h string")
     assert [r[0] for r in pages.select(main_text.extracted(F.col("h"))).collect()] == [
         "", "", "plain", "", "a b\n\nc <d>"]
+
+
+def test_very_long_white_space_is_encoded_as_by_the_library():
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), packing.ByteVocabulary(path).encoder()
+    for text in ("a" + " " * 60_000 + "b", " " * 60_000, "x" + "\n" * 50_001 + "<|endoftext|>y", "\t" * 50_000 + " z" + " " * 70_000 + "　"):
+        assert packing.token_ids(text, encoder) == library.encode(text, add_special_tokens=False).ids
+    assert sum(map(len, encoder.decode_batch([packing.token_ids("a" + " " * 1_000_000 + "b", encoder)]))) == 1_000_002
+
+
+def test_columns_named_like_the_runs(spark):
+    rows = spark.createDataFrame([(1, "x" * 300, 5, 6)], "doc_id long, text string, starts int, ends int")
+    kept = suffix_dedup.without_repeats(rows)
+    assert kept.columns == ["doc_id", "text", "starts", "ends", "kept", "n_spans"]
+    assert [(r.starts, r.ends, r.n_spans, len(r.kept)) for r in kept.collect()] == [(5, 6, 1, 0)]
+
+
+def test_pages_of_one_id_with_different_html(spark):
+    """Only the page whose html another one has refers to it."""
+    copied, own = "<p>" + "a" * 2000, "<p>" + "b" * 2000
+    pages = spark.createDataFrame([(1, None, copied), (1, None, own), (2, None, copied), (None, None, copied), (None, None, own)],
+                                  "page_id long, url string, html string")
+    where = new_work_dir(spark, "test")
+    warc.write_archive(pages, where)
+    rows = warc.read_archive(spark, where).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0) for r in rows) == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0)]
