@@ -18,8 +18,13 @@ from orbitlake.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those far from every language of the corpus."""
+    """Drop documents without letters and those far from every language of the corpus.
+
+    Where no document names its language there is nothing to compare with, and all stay.
+    """
     model = language.fit(docs)
+    if not model.names:
+        return docs
     return docs.where(~language.predicted(F.col("text"), model)["rejected"])
 
 
