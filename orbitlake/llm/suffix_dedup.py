@@ -25,8 +25,8 @@ LENGTH = 200
 #: Bytes after an anchor that are compared, and starts among which one is an anchor.
 ANCHOR_BYTES = 64
 REACH = LENGTH - ANCHOR_BYTES + 1
-SHARD_BYTES = 4 << 20
-BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Least number with a second, third, ... eighth byte.
 BYTE_VALUES = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
@@ -254,8 +254,8 @@ def _runs(docs: DataFrame, text_col: str, shard_bytes: int) -> DataFrame:
 
     def keys_of(group: pd.DataFrame) -> pd.DataFrame:
         keys = shard_keys(group["data"].tolist(), all_anchors(group))
-        # Ranges of keys, as many as there are shards, hold about as many keys each.
-        part = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        # Even ranges of keys, each with about as many as two shards have.
+        part = ((keys >> np.uint64(32)) * np.uint64(-(-shards // 2)) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
         return pd.DataFrame({"part": part[first], "shard": group["shard"].iloc[0],
                              "keys": [k.tobytes() for k in np.split(keys, first[1:])][:len(first)]})
