@@ -99,7 +99,8 @@ def observer_passes(responses: DataFrame, min_elevation: float = 0.0, max_step_s
             .agg(F.max("elevation").alias("elevation")))
     site = ["observer_lat", "observer_lon", "satid"]
     seen = seen.withColumn("visible", F.col("elevation") > min_elevation)
-    prev = previous_in_order(seen, site, "timestamp", [], {"_pt": "timestamp", "_pv": "visible"})
+    prev = previous_in_order(seen, site, "timestamp", [], {"_pt": "timestamp", "_pv": "visible"},
+                             keep_range=True)
     starts = F.col("visible") & (F.col("_pt").isNull() | ~F.col("_pv")
                                  | (F.col("timestamp") - F.col("_pt") > max_step_s))
     marked = prev.withColumn("_start", F.when(starts, F.col("timestamp")))

@@ -4,86 +4,112 @@ A track (for example one satellite) can hold a large share of all rows, so a
 window partitioned by the track would put that whole track into a single
 task. Here all rows are cut into even ranges of their whole order - track,
 time and tie-breaks - whatever holds the most of them: one satellite, one
-instant, or rows without a time. A window works inside each range, and the
-last row (or the maximum) of a range is handed to the range after it. There is
-one such summary row per range, and their number is a setting, not data.
+instant, or rows without a time. Each range ends with a row that was drawn from
+the table, so the row before a range is known as soon as the ranges are: rows
+are shuffled once, and nothing is written or summed up first.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitlake.session import checkpoint_root
-
 #: Several ranges per shuffle partition, so that their hashes spread them evenly.
 RANGES_PER_PARTITION = 4
 SAMPLE_PER_RANGE = 40
+#: The size of a table is judged by one in this many keys.
+COUNTED_SLICE = 64
+HASHES = 1 << 40
+JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def with_ranges(df: DataFrame, order: Sequence[str], materialize: bool = True) -> DataFrame:
-    """Add ``_range``, the number of the even range of ``order`` that holds the row.
+def _drawn(rows: DataFrame, order: Sequence[str], draw_by: Sequence[str], wanted: int) -> DataFrame:
+    """About ``wanted`` rows with different keys, drawn by a hash of ``draw_by``.
 
-    Ranges ascend in the order, NULL first, and none but the last is empty. Their
-    bounds come from a sample of the keys. ``materialize`` first writes the rows
-    to the checkpoint folder, since they are read several times.
+    Such a filter moves below aggregations and parsing, so only what is drawn is
+    summed up or parsed. Rows tied on the whole order count once.
     """
-    spark = df.sparkSession
-    if materialize:
-        checkpoint_root(spark)
-        df = df.checkpoint()
-    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(*order)
-    share = ranges * SAMPLE_PER_RANGE / max(1, keys.count())
-    drawn = keys if share >= 1 else keys.sample(share, seed=11)
-    sample = drawn.orderBy(*[F.col(c).asc_nulls_first() for c in order]).collect()
-    cuts = list(dict.fromkeys(tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges))) if sample else []
-    if not cuts:
-        return df.withColumn("_range", F.lit(0))
-    listed = F.from_json(F.lit(json.dumps([dict(zip(order, c)) for c in cuts])), T.ArrayType(keys.schema))
-    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))])
+    place = F.pmod(F.xxhash64(*draw_by), F.lit(HASHES))
+    counted = rows.where(place < HASHES // COUNTED_SLICE).agg(F.approx_count_distinct(F.xxhash64(*order))).first()[0]
+    share = wanted / (counted * COUNTED_SLICE) if counted > SAMPLE_PER_RANGE else 1
+    drawn = rows if share >= 1 else rows.where(place < int(share * HASHES))
+    return drawn.dropDuplicates(list(order))
+
+
+def range_columns(df: DataFrame, order: Sequence[str], carry: Sequence[str] = (),
+                  draw_by: Sequence[str] = ()) -> tuple[Column, Column]:
+    """The number of the even range of ``order`` that holds a row, and the row before that range.
+
+    Ranges ascend in the order, NULL first. The second column reads the number from
+    ``_range`` and gives the ``order`` and ``carry`` columns of the last row of the
+    range before, NULL in the first range.
+    ``draw_by`` names order columns that tell the records of the source apart, if
+    fewer than all do; bounds are then drawn without parsing the other records.
+    The order columns must come out alike whenever ``df`` is computed.
+    """
+    ranges = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = list(dict.fromkeys([*order, *carry]))
+    rows = df.select(*columns)
+    text = lambda names: F.to_json(F.struct(*names), JSON)
+    sample = (_drawn(rows, order, draw_by or order, ranges * SAMPLE_PER_RANGE).repartition(1)
+              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+              .select(text(order), text(columns)).collect())
+    cuts = dict(tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges)) if sample else {}
+    listed = lambda texts, names: F.from_json(
+        F.lit(f"[{','.join(texts)}]"), T.ArrayType(rows.select(*names).schema), JSON)
+    keys = listed(cuts.keys(), order)
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(max(1, len(cuts).bit_length())))])
     further = lambda at, step: F.when(
-        (at + step <= len(cuts)) & (F.get(listed, at + step - 1) < F.struct(*order)), at + step).otherwise(at)
-    return df.withColumn("_range", F.aggregate(steps, F.lit(0), further))
+        (at + step <= len(cuts)) & (F.get(keys, at + step - 1) < F.struct(*order)), at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), further), F.get(listed(cuts.values(), columns), F.col("_range") - 1)
+
+
+def with_ranges(df: DataFrame, order: Sequence[str], draw_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_range``, the number of the even range of ``order`` that holds the row."""
+    return df.withColumn("_range", range_columns(df, order, draw_by=draw_by)[0])
 
 
 def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str, tiebreak: Sequence[str],
-                      carry: dict[str, str], materialize: bool = True) -> DataFrame:
+                      carry: dict[str, str], draw_by: Sequence[str] = (), keep_range: bool = False) -> DataFrame:
     """Attach, for every row, columns of the preceding row of its track.
 
     Rows are ordered by ``time_col`` (NULL first) and then by ``tiebreak``.
     ``carry`` maps each output column to the input column copied from the
     previous row; they are NULL on a track's first row. NULL track values
     form one track. Rows tied on the whole order are taken in an arbitrary order.
+    ``draw_by`` is that of ``range_columns``. With ``keep_range``, rows keep ``_range``
+    for a ``running_max_before`` over the same order, which then shuffles no more.
     """
     order = [*track, time_col, *tiebreak]
-    ranged = with_ranges(df, order, materialize)
-    row = F.struct(F.struct(*track).alias("_track"), *[F.col(src).alias(dst) for dst, src in carry.items()])
+    number, last = range_columns(df, order, list(carry.values()), draw_by)
+    ranged = df.withColumn("_range", number).repartition("_range").withColumn("_handed", last)
+    row = lambda at: F.struct(F.struct(*[at(c).alias(c) for c in track]).alias("_track"),
+                              *[at(src).alias(dst) for dst, src in carry.items()])
     inside = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    rows = ranged.repartition("_range").withColumn("_before", F.lag(row).over(inside))
-    last = ranged.groupBy("_range").agg(F.max_by(row, F.struct(*order)).alias("_last"))
-    handed = last.select((F.col("_range") + 1).alias("_range"), "_last")
-    before = F.coalesce("_before", "_last")
-    same = before["_track"].eqNullSafe(F.struct(*track))
-    joined = rows.join(F.broadcast(handed), "_range", "left")
-    return joined.withColumns({dst: F.when(same, before[dst]) for dst in carry}).drop("_before", "_last", "_range")
+    handed = F.when(F.col("_handed").isNotNull(), row(lambda c: F.col("_handed")[c]))
+    rows = ranged.withColumn("_before", F.coalesce(F.lag(row(F.col)).over(inside), handed))
+    same = F.col("_before")["_track"].eqNullSafe(F.struct(*track))
+    found = rows.withColumns({dst: F.when(same, F.col("_before")[dst]) for dst in carry})
+    return found.drop("_before", "_handed", *([] if keep_range else ["_range"]))
 
 
 def running_max_before(df: DataFrame, track: Sequence[str], order: Sequence[str], value_col: str,
-                       out_col: str, materialize: bool = True) -> DataFrame:
+                       out_col: str, draw_by: Sequence[str] = ()) -> DataFrame:
     """Greatest ``value_col`` over earlier rows of the track.
 
     With one ``order`` column, rows that share its value do not see each other;
-    several columns should tell all rows apart.
+    several columns should tell all rows apart. Ranges that ``previous_in_order``
+    kept for the same order are used again.
     """
-    ranged = with_ranges(df, [*track, *order], materialize)
+    ranged = df
+    if "_range" not in df.columns:
+        ranged = with_ranges(df, [*track, *order], draw_by).repartition("_range")
     inside = Window.partitionBy("_range", *track).orderBy(*order)
     inside = (inside.rangeBetween if len(order) == 1 else inside.rowsBetween)(Window.unboundedPreceding, -1)
-    rows = ranged.repartition("_range").withColumn("_inside", F.max(value_col).over(inside))
+    rows = ranged.withColumn("_inside", F.max(value_col).over(inside))
     ranges_before = Window.partitionBy(*track).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first track of a range can have begun before it, so a range has one row here.
     handed = (ranged.groupBy("_range", *track).agg(F.max(value_col).alias("_most"))

@@ -25,13 +25,10 @@ TOPIC_TIEBREAK = ("offset", "pos")
 ARCHIVE_TIEBREAK = ("_row_hash",)
 
 
-def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                      materialize: bool = True) -> DataFrame:
-    """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track.
-
-    Pass ``materialize=False`` only for fixes that are cheap to read again.
-    """
-    return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS, materialize)
+def with_previous_fix(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK) -> DataFrame:
+    """Add prev_lat, prev_lon and prev_timestamp from the preceding fix of the track."""
+    record = [c for c in tiebreak if c != "pos"]
+    return previous_in_order(fixes, list(track), "timestamp", list(tiebreak), PREVIOUS, draw_by=record)
 
 
 def speed_column():
@@ -44,10 +41,9 @@ def ground_km_column():
     return geo.ground_distance_km("prev_lat", "prev_lon", "satlatitude", "satlongitude")
 
 
-def with_orbital_speed(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK,
-                       materialize: bool = True) -> DataFrame:
+def with_orbital_speed(fixes: DataFrame, track=("satid",), tiebreak=TOPIC_TIEBREAK) -> DataFrame:
     """Add ``speed_km_s`` between each fix and the previous fix of its track."""
-    prev = with_previous_fix(fixes, track, tiebreak, materialize)
+    prev = with_previous_fix(fixes, track, tiebreak)
     return prev.withColumn("speed_km_s", speed_column()).drop(*PREVIOUS)
 
 
@@ -196,7 +192,7 @@ def eclipse_intervals(archive: DataFrame, max_step_s: int = 60) -> DataFrame:
              .groupBy("satid", F.col("timestamp").cast("long").alias("timestamp"))
              .agg(F.bool_or("eclipsed").alias("eclipsed")))
     prev = previous_in_order(fixes, ["satid"], "timestamp", [],
-                             {"_pt": "timestamp", "_pe": "eclipsed"})
+                             {"_pt": "timestamp", "_pe": "eclipsed"}, keep_range=True)
     starts = F.col("eclipsed") & (F.col("_pt").isNull() | ~F.col("_pe")
                                   | (F.col("timestamp") - F.col("_pt") > max_step_s))
     marked = prev.withColumn("_start", F.when(starts, F.col("timestamp")))
@@ -226,9 +222,9 @@ def ground_track_length_daily(archive: DataFrame) -> DataFrame:
 
 def out_of_order_arrivals(fixes: DataFrame) -> DataFrame:
     """Fixes that arrived after a later fix of the same satellite had arrived."""
-    known = fixes.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-    with_max = running_max_before(known, ["satid"], ["offset"], "timestamp", "earlier_max")
-    late = with_max.where(F.col("timestamp") < F.col("earlier_max"))
+    with_max = running_max_before(fixes, ["satid"], ["offset"], "timestamp", "earlier_max", draw_by=["offset"])
+    # A plain filter on satid would move below the parser and parse every record once more.
+    late = with_max.where(F.when(F.col("satid").isNotNull(), F.col("timestamp")) < F.col("earlier_max"))
     return late.select("offset", "pos", "satid", "timestamp", "earlier_max",
                        (F.col("earlier_max") - F.col("timestamp")).alias("lateness_s"))
 

@@ -76,7 +76,7 @@ def with_track_speeds(spark: SparkSession, root: str) -> DataFrame:
     finished history and not to the run that archived the fix.
     """
     fixes, _ = archive.stored(use_utc(spark), root)
-    return tracks.with_orbital_speed(fixes, tiebreak=FIX, materialize=False)
+    return tracks.with_orbital_speed(fixes, tiebreak=FIX)
 
 
 def publish_speeds(spark: SparkSession, root: str, target: str) -> None:

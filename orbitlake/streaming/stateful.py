@@ -44,7 +44,7 @@ def with_held(fixes: DataFrame, newest: DataFrame) -> DataFrame:
 
 def arrival_speeds(rows: DataFrame) -> DataFrame:
     """Speed of each new fix against its satellite's newest fix among those that arrived before."""
-    seen = running_max_before(rows, ["satid"], ["_new", "offset", "pos"], "_fix", "_prev", materialize=False)
+    seen = running_max_before(rows, ["satid"], ["_new", "offset", "pos"], "_fix", "_prev")
     p = F.col("_prev")
     speed = orbital_speed(p["satlatitude"], p["satlongitude"], p["timestamp"],
                           "satlatitude", "satlongitude", "timestamp", "sataltitude")

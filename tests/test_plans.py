@@ -26,8 +26,8 @@ def test_track_speed_shuffles_fixes_once(spark):
 
 def test_topic_speed_parses_once(spark):
     plan = _plan(q.orbital_speed_track(spark, folder("sf0.01")))
-    assert "from_json" not in plan
-    assert _full_shuffles(plan) == 1
+    assert plan.count("Scan parquet") == plan.count("Generate posexplode") == 1
+    assert _full_shuffles(plan) == plan.count("Exchange hashpartitioning") == 1
 
 
 def test_rollup_reads_only_needed_columns(spark):
