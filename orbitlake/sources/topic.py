@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from orbitlake import schemas
 from orbitlake.sources import fs
 
+#: Every micro-batch has fixed costs: its log, state, hour folders and table versions.
+BATCH_BYTES = 256 << 20
+
 
 def stream_topic_files(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream topic records from a folder of Parquet files, oldest file first."""
@@ -22,9 +25,13 @@ def stream_topic_files(spark: SparkSession, folder: str, files_per_trigger: int
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Stream the table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the table ``<folder>/<name>.parquet``, which may be one file or a folder of files.
+
+    A micro-batch takes files up to ``batch_bytes``, at least one. So the number of
+    batches follows the size of the table and not how many files it came in.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if fs.is_folder(spark, path):
         return reader.parquet(path)

@@ -7,11 +7,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from orbitlake import schemas
 from orbitlake.plans import jobs, queries as q, streams as st
 from orbitlake.session import new_work_dir
 from orbitlake.sources import archive
 from orbitlake.sources.keyed import KeyedTable
-from orbitlake.sources.topic import stream_topic_files
+from orbitlake.sources.topic import stream_table, stream_topic_files
 from orbitlake.streaming import ingest
 from orbitlake.streaming import stateful
 from orbitlake.streaming import jobs as sjobs
@@ -224,3 +225,14 @@ def test_table_may_be_a_file_or_a_folder(spark):
         spark.read.parquet(f"{where}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
     for query in (st.stream_flatten_files, st.stream_publish_responses):
         assert sorted(map(repr, query(spark, where).collect())) == sorted(map(repr, query(spark, root).collect()))
+
+
+def test_batches_follow_the_size_of_a_table(spark):
+    root = new_work_dir(spark, "sizes")
+    for name in ("feed_messages", "served_positions"):
+        spark.read.parquet(f"{folder('sf0.001')}/{name}.parquet").repartition(6).write.parquet(f"{root}/{name}.parquet")
+    targets = st.run_ingest(spark, root)
+    assert len(os.listdir(_local(f"{targets.checkpoint}/commits"))) == 2  # one batch, and its checksum
+    small = stream_table(spark, root, "feed_messages", schemas.TOPIC_RECORD, batch_bytes=1)
+    sjobs.flatten_to_files(small, f"{root}/out", f"{root}/ck", DRAIN)
+    assert len(os.listdir(_local(f"{root}/ck/commits"))) == 2 * 6
