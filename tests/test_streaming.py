@@ -229,10 +229,12 @@ def test_table_may_be_a_file_or_a_folder(spark):
 
 def test_batches_follow_the_size_of_a_table(spark):
     root = new_work_dir(spark, "sizes")
-    for name in ("feed_messages", "served_positions"):
-        spark.read.parquet(f"{folder('sf0.001')}/{name}.parquet").repartition(6).write.parquet(f"{root}/{name}.parquet")
-    targets = st.run_ingest(spark, root)
-    assert len(os.listdir(_local(f"{targets.checkpoint}/commits"))) == 2  # one batch, and its checksum
-    small = stream_table(spark, root, "feed_messages", schemas.TOPIC_RECORD, batch_bytes=1)
-    sjobs.flatten_to_files(small, f"{root}/out", f"{root}/ck", DRAIN)
-    assert len(os.listdir(_local(f"{root}/ck/commits"))) == 2 * 6
+    for i in range(6):
+        one = records(spark, [envelope([fix(T + i, lon=i)])], first_offset=i)
+        one.coalesce(1).write.mode("append").parquet(f"{root}/feed_messages.parquet")
+    for name, options, batches in (("whole", {}, 1), ("small", {"batch_bytes": 1}, 6)):
+        topic = stream_table(spark, root, "feed_messages", schemas.TOPIC_RECORD, **options)
+        sjobs.flatten_to_files(topic, f"{root}/{name}", f"{root}/{name}-ck", DRAIN)
+        commits = os.listdir(_local(f"{root}/{name}-ck/commits"))
+        assert len([c for c in commits if c.isdigit()]) == batches
+        assert spark.read.parquet(f"{root}/{name}").count() == 6
