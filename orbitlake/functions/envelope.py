@@ -21,7 +21,8 @@ _PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"
 
 _NUMBER_KEYS = "|".join(schemas.FIX_FIELDS[:7])
 # A name that is no text, or text in place of a number. Spark's reader would convert both.
-_MISTYPED = rf'("satname"\s*:\s*+)(?=[^"])|("(?:{_NUMBER_KEYS})"\s*:\s*+)(?=")'
+# Both begin with the same quote, so the search passes over all other characters at once.
+_MISTYPED = rf'"(?:satname"\s*:\s*+(?=[^"])|(?:{_NUMBER_KEYS})"\s*:\s*+(?="))'
 _QUOTED_NUMBER = rf'("(?:{_NUMBER_KEYS})":)"(NaN|-?Infinity)"'
 
 
@@ -72,7 +73,7 @@ def parse_envelope(text) -> Column:
     The reader gives up a whole array for one element that is no object. Such
     arrays, which are rare, are read again element by element.
     """
-    typed = F.regexp_replace(_col(text), _MISTYPED, '$1$2null,"_":')
+    typed = F.regexp_replace(_col(text), _MISTYPED, '$0null,"_":')
     return once(_only_object(typed, schemas.ENVELOPE.simpleString()), lambda e: F.when(e.isNotNull(), F.struct(
         e.getField("info").alias("info"),
         F.coalesce(e.getField("positions"), _fixes_one_by_one(typed)).alias("positions"))))
