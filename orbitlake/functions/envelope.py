@@ -8,6 +8,8 @@ while the rest of the record survives, and a bare ``NaN`` is a number.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ _NUMBER_KEYS = "|".join(schemas.FIX_FIELDS[:7])
 # A name that is no text, or text in place of a number. Spark's reader would convert both.
 # Both begin with the same quote, so the search passes over all other characters at once.
 _MISTYPED = rf'"(?:satname"\s*:\s*+(?=[^"])|(?:{_NUMBER_KEYS})"\s*:\s*+(?="))'
+# Only these can hold such values: a name that is no text, and text that Spark takes for a number.
+_ODD_NAME = r'"satname"\s*:\s*+(?!"|null)'
+_ODD_NUMBERS = ('NaN"', 'INF"', 'Infinity"', "\\")
 _QUOTED_NUMBER = rf'("(?:{_NUMBER_KEYS})":)"(NaN|-?Infinity)"'
 
 
@@ -60,6 +65,15 @@ def _only_object(text: Column, schema: str) -> Column:
     return once(text, parsed)
 
 
+def _without_mistyped(text: Column) -> Column:
+    """The text with NULL for names that are no text and for text in place of numbers.
+
+    The full search takes as long as parsing, so it is left to the few texts that a quick look finds.
+    """
+    odd = reduce(or_, [text.contains(end) for end in _ODD_NUMBERS], text.rlike(_ODD_NAME))
+    return F.when(odd, F.regexp_replace(text, _MISTYPED, '$0null,"_":')).otherwise(text)
+
+
 def _fixes_one_by_one(text: Column) -> Column:
     """Array of fixes in which elements that are no objects are NULL."""
     elements = _only_object(text, "struct<positions: array<variant>>").getField("positions")
@@ -73,7 +87,7 @@ def parse_envelope(text) -> Column:
     The reader gives up a whole array for one element that is no object. Such
     arrays, which are rare, are read again element by element.
     """
-    typed = F.regexp_replace(_col(text), _MISTYPED, '$0null,"_":')
+    typed = _without_mistyped(_col(text))
     return once(_only_object(typed, schemas.ENVELOPE.simpleString()), lambda e: F.when(e.isNotNull(), F.struct(
         e.getField("info").alias("info"),
         F.coalesce(e.getField("positions"), _fixes_one_by_one(typed)).alias("positions"))))

@@ -39,13 +39,13 @@ def _drawn(rows: DataFrame, order: Sequence[str], draw_by: Sequence[str], wanted
     return drawn.dropDuplicates(list(order))
 
 
-def range_columns(df: DataFrame, order: Sequence[str], carry: Sequence[str] = (),
-                  draw_by: Sequence[str] = ()) -> tuple[Column, Column]:
-    """The number of the even range of ``order`` that holds a row, and the row before that range.
+def number_ranges(df: DataFrame, order: Sequence[str], carry: Sequence[str] = (),
+                  draw_by: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    """Add ``_range``, the number of the even range of ``order`` that holds a row; also name the row before it.
 
-    Ranges ascend in the order, NULL first. The second column reads the number from
-    ``_range`` and gives the ``order`` and ``carry`` columns of the last row of the
-    range before, NULL in the first range.
+    Ranges ascend in the order, NULL first. The column returned beside the rows reads the
+    number from ``_range`` and gives the ``order`` and ``carry`` columns of the last row of
+    the range before, NULL in the first range.
     ``draw_by`` names order columns that tell the records of the source apart, if
     fewer than all do; bounds are then drawn without parsing the other records.
     The order columns must come out alike whenever ``df`` is computed.
@@ -60,16 +60,18 @@ def range_columns(df: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
     cuts = dict(tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges)) if sample else {}
     listed = lambda texts, names: F.from_json(
         F.lit(f"[{','.join(texts)}]"), T.ArrayType(rows.select(*names).schema), JSON)
-    keys = listed(cuts.keys(), order)
-    steps = F.array(*[F.lit(1 << b) for b in reversed(range(max(1, len(cuts).bit_length())))])
-    further = lambda at, step: F.when(
-        (at + step <= len(cuts)) & (F.get(keys, at + step - 1) < F.struct(*order)), at + step).otherwise(at)
-    return F.aggregate(steps, F.lit(0), further), F.get(listed(cuts.values(), columns), F.col("_range") - 1)
+    keys, at = listed(cuts.keys(), order), F.col("_range")
+    # A search by halves, one column for each step: Spark compiles these, but not a loop in one expression.
+    ranged = df.withColumns({"_range": F.lit(0), "_key": F.struct(*order)})
+    for step in [1 << b for b in reversed(range(len(cuts).bit_length()))]:
+        further = (at + step <= len(cuts)) & (F.get(keys, at + step - 1) < F.col("_key"))
+        ranged = ranged.withColumn("_range", F.when(further, at + step).otherwise(at))
+    return ranged.drop("_key"), F.get(listed(cuts.values(), columns), at - 1)
 
 
 def with_ranges(df: DataFrame, order: Sequence[str], draw_by: Sequence[str] = ()) -> DataFrame:
     """Add ``_range``, the number of the even range of ``order`` that holds the row."""
-    return df.withColumn("_range", range_columns(df, order, draw_by=draw_by)[0])
+    return number_ranges(df, order, draw_by=draw_by)[0]
 
 
 def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str, tiebreak: Sequence[str],
@@ -80,12 +82,12 @@ def previous_in_order(df: DataFrame, track: Sequence[str], time_col: str, tiebre
     ``carry`` maps each output column to the input column copied from the
     previous row; they are NULL on a track's first row. NULL track values
     form one track. Rows tied on the whole order are taken in an arbitrary order.
-    ``draw_by`` is that of ``range_columns``. With ``keep_range``, rows keep ``_range``
+    ``draw_by`` is that of ``number_ranges``. With ``keep_range``, rows keep ``_range``
     for a ``running_max_before`` over the same order, which then shuffles no more.
     """
     order = [*track, time_col, *tiebreak]
-    number, last = range_columns(df, order, list(carry.values()), draw_by)
-    ranged = df.withColumn("_range", number).repartition("_range").withColumn("_handed", last)
+    numbered, last = number_ranges(df, order, list(carry.values()), draw_by)
+    ranged = numbered.repartition("_range").withColumn("_handed", last)
     row = lambda at: F.struct(F.struct(*[at(c).alias(c) for c in track]).alias("_track"),
                               *[at(src).alias(dst) for dst, src in carry.items()])
     inside = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])

@@ -86,3 +86,13 @@ def test_a_large_hour_is_written_by_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     back = archive.scan(spark, root)
     assert back.count() == 40_000 and len(back.inputFiles()) > 1
+
+
+def test_ranges_are_found_without_loops_in_an_expression(spark):
+    """Spark interprets such a loop for every row."""
+    from orbitlake.operators.ordered import with_ranges
+    rows = spark.range(3000).selectExpr("nullif(id % 7, 0) as satid", "id * 31 % 3001 as timestamp")
+    ranged = with_ranges(rows, ["satid", "timestamp"])
+    assert "lambda" not in _plan(ranged)
+    found = [r["_range"] for r in sorted(ranged.collect(), key=lambda r: (r["satid"] or 0, r["timestamp"]))]
+    assert found == sorted(found) and len(set(found)) > 8

@@ -319,6 +319,14 @@ def test_envelopes_that_break_the_format(spark):
                      spark_rows(first.select("offset", F.to_json("_env"))))
 
 
+def test_text_is_no_number_however_it_is_written(spark):
+    # Made up for the test: a latitude as text that a lenient reader would take for a number.
+    texts = ['"NaN"', '"INF"', '"-INF"', '"+Infinity"', '"-Infinity"', '"\\u004eaN"', '"1.5"', '"n/a"']
+    made = [f'{{"positions": [{{"satlatitude" : {t}, "satlongitude": 2.5, "timestamp": 9}}]}}'.encode() for t in texts]
+    got = envelopes.flatten_positions(records(spark, made)).select("satlatitude", "satlongitude", "timestamp")
+    assert [tuple(r) for r in got.collect()] == [(None, 2.5, 9)] * len(texts)
+
+
 def test_only_top_level_keys_count(spark):
     bodies = ['{"meta": {"positions": [1]}, "x": NaN}', '{"positions": null}', "{}", '{"a": 1} trailing', None]
     rows = [(i, dt.datetime(2026, 2, 1), 7, 200, b) for i, b in enumerate(bodies)]
