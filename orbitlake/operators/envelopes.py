@@ -69,6 +69,12 @@ def flatten_positions(records: DataFrame) -> DataFrame:
     return flatten_parsed(with_parsed(records), ["offset"]).select(*schemas.FLAT_FIX_COLUMNS)
 
 
+def flatten_sound(records: DataFrame) -> DataFrame:
+    """The flat fixes of the records without a defect, parsing each record once."""
+    sound = env.once(env.parse_envelope(env.decode_value("value")), lambda e: F.when(_first_defect(e).isNull(), e))
+    return flatten_parsed(records.withColumn("_env", sound), ["offset"]).select(*schemas.FLAT_FIX_COLUMNS)
+
+
 def flatten_with_broker_time(records: DataFrame) -> DataFrame:
     """Flat fixes that also keep the record's broker timestamp as ``broker_time``."""
     parsed = with_parsed(records).withColumn("broker_time", F.col("timestamp"))

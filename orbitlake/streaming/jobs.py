@@ -42,13 +42,8 @@ def quarantine(records: DataFrame, good_target: str, bad_target: str, checkpoint
     Each sink is its own query with its own checkpoint, so each is
     exactly-once; a record lands in exactly one of them.
     """
-    text = envelopes.env.decode_value("value")
-    tagged = records.withColumn("_reason", envelopes.defect_reason(text))
-    bad = tagged.where(F.col("_reason").isNotNull()).select(
-        "offset", F.col("_reason").alias("reason"), text.alias("value"))
-    good = envelopes.flatten_positions(tagged.where(F.col("_reason").isNull()).drop("_reason"))
-    q_bad = to_files(bad, bad_target, f"{checkpoint}/quarantine", trigger)
-    q_good = to_files(good, good_target, f"{checkpoint}/flattened", trigger)
+    q_bad = to_files(envelopes.malformed_messages(records), bad_target, f"{checkpoint}/quarantine", trigger)
+    q_good = to_files(envelopes.flatten_sound(records), good_target, f"{checkpoint}/flattened", trigger)
     return q_bad, q_good
 
 

@@ -7,7 +7,7 @@ from orbitlake.operators import envelopes, tracks
 from orbitlake.plans import jobs, queries as q
 from orbitlake.session import new_work_dir
 from orbitlake.sources import archive
-from tests.helpers import folder
+from tests.helpers import assert_same_rows, folder, spark_rows
 
 
 def _plan(df) -> str:
@@ -96,3 +96,11 @@ def test_ranges_are_found_without_loops_in_an_expression(spark):
     assert "lambda" not in _plan(ranged)
     found = [r["_range"] for r in sorted(ranged.collect(), key=lambda r: (r["satid"] or 0, r["timestamp"]))]
     assert found == sorted(found) and len(set(found)) > 8
+
+
+def test_sound_records_are_parsed_once(spark):
+    recs = spark.read.parquet(f"{folder('odd')}/feed_messages.parquet")
+    every, sound = envelopes.flatten_positions(recs), envelopes.flatten_sound(recs)
+    assert _plan(sound).count("from_json") == _plan(every).count("from_json")
+    bad = envelopes.malformed_messages(recs).select("offset")
+    assert_same_rows(spark_rows(sound), spark_rows(every.join(bad, "offset", "left_anti")))
