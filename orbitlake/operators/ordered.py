@@ -62,10 +62,12 @@ def number_ranges(df: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
         F.lit(f"[{','.join(texts)}]"), T.ArrayType(rows.select(*names).schema), JSON)
     keys, at = listed(cuts.keys(), order), F.col("_range")
     # A search by halves, one column for each step: Spark compiles these, but not a loop in one expression.
+    # Where Spark moves a filter on the range below the search, it writes out each step as often as the
+    # next one names it. So that is twice at most; a place past the last key gives NULL, which is no step.
     ranged = df.withColumns({"_range": F.lit(0), "_key": F.struct(*order)})
     for step in [1 << b for b in reversed(range(len(cuts).bit_length()))]:
-        further = (at + step <= len(cuts)) & (F.get(keys, at + step - 1) < F.col("_key"))
-        ranged = ranged.withColumn("_range", F.when(further, at + step).otherwise(at))
+        further = F.get(keys, at + (step - 1)) < F.col("_key")
+        ranged = ranged.withColumn("_range", at + F.when(further, step).otherwise(0))
     return ranged.drop("_key"), F.get(listed(cuts.values(), columns), at - 1)
 
 

@@ -104,3 +104,17 @@ def test_sound_records_are_parsed_once(spark):
     assert _plan(sound).count("from_json") == _plan(every).count("from_json")
     bad = envelopes.malformed_messages(recs).select("offset")
     assert_same_rows(spark_rows(sound), spark_rows(every.join(bad, "offset", "left_anti")))
+
+
+def test_the_search_for_ranges_stays_small_in_a_plan(spark):
+    """With many ranges, a filter on the range must not make planning take minutes."""
+    from orbitlake.operators.ordered import with_ranges
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(3000).selectExpr("id % 7 as satid", "id * 31 % 3001 as timestamp")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        ranged = with_ranges(rows, ["satid", "timestamp"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    steps = [line for line in ranged._jdf.queryExecution().analyzed().toString().splitlines() if "CASE WHEN" in line]
+    assert len(steps) >= 8 and max(line.count("_range#") for line in steps) <= 3
