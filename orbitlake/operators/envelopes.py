@@ -81,6 +81,15 @@ def flatten_with_broker_time(records: DataFrame) -> DataFrame:
     return flatten_parsed(parsed, ["offset", "broker_time"])
 
 
+def with_satellite_and_time(fixes: DataFrame) -> DataFrame:
+    """The flat fixes that have both.
+
+    Spark moves a plain filter on ``satid`` below the parser, which then parses every record twice.
+    """
+    time = F.col("timestamp")
+    return fixes.where(F.when(F.col("satid").isNotNull(), time) == time)
+
+
 def _bad_number(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 

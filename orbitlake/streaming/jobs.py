@@ -101,7 +101,7 @@ _LATEST_VALUES = ["satname", "satlatitude", "satlongitude", "sataltitude", "ecli
 
 def newest_per_satellite(fixes: DataFrame) -> DataFrame:
     """The newest fix of every satellite by (timestamp, offset, pos); a partial aggregation."""
-    known = fixes.where(F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
+    known = envelopes.with_satellite_and_time(fixes)
     pick = F.max(F.struct("timestamp", "offset", "pos", *_LATEST_VALUES)).alias("_n")
     return known.groupBy("satid").agg(pick).select(
         "satid", *[F.col(f"_n.{c}").alias(c) for c in ["timestamp", "offset", "pos", *_LATEST_VALUES]])

@@ -106,6 +106,17 @@ def test_sound_records_are_parsed_once(spark):
     assert_same_rows(spark_rows(sound), spark_rows(every.join(bad, "offset", "left_anti")))
 
 
+def test_streams_that_need_a_satellite_parse_records_once(spark):
+    from orbitlake.streaming import jobs as sjobs
+    recs = spark.read.parquet(f"{folder('odd')}/feed_messages.parquet")
+    every = envelopes.flatten_positions(recs)
+    once = _plan(every).count("from_json")
+    for found in (sjobs.newest_per_satellite(every),):
+        assert _plan(found).count("from_json") == once
+    known = envelopes.with_satellite_and_time(every)
+    assert_same_rows(spark_rows(known), spark_rows(every.where("satid is not null and timestamp is not null")))
+
+
 def test_the_search_for_ranges_stays_small_in_a_plan(spark):
     """With many ranges, a filter on the range must not make planning take minutes."""
     from orbitlake.operators.ordered import with_ranges
