@@ -170,6 +170,14 @@ def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     return KeyedTable(spark, table_path).read().select("offset", "timestamp", "value")
 
 
+def with_event_time(records: DataFrame) -> DataFrame:
+    """Fixes with the hour they name and the time by which they move the watermark."""
+    fixes = envelopes.with_satellite_and_time(envelopes.flatten_with_broker_time(records))
+    event = to_instant(F.col("timestamp"))
+    latest = F.coalesce(F.col("broker_time") + F.expr("INTERVAL 1 HOUR"), event)
+    return fixes.withColumns({"event_time": F.least(event, latest), "hour": F.date_trunc("hour", event)})
+
+
 def hourly_counts_watermark(records: DataFrame, target: str, checkpoint: str,
                             trigger: dict | None = None, delay: str = "1 hour"):
     """Fixes per satellite and event-time hour, each hour emitted once the watermark passes it.
@@ -178,12 +186,7 @@ def hourly_counts_watermark(records: DataFrame, target: str, checkpoint: str,
     it names, but moves the watermark no further than that: a wrong date must
     not close the hours whose fixes are still to come.
     """
-    fixes = envelopes.flatten_with_broker_time(records).where(
-        F.col("satid").isNotNull() & F.col("timestamp").isNotNull())
-    event = to_instant(F.col("timestamp"))
-    latest = F.coalesce(F.col("broker_time") + F.expr("INTERVAL 1 HOUR"), event)
-    timed = fixes.withColumns({"event_time": F.least(event, latest), "hour": F.date_trunc("hour", event)})
-    counts = (timed.withWatermark("event_time", delay)
+    counts = (with_event_time(records).withWatermark("event_time", delay)
               .groupBy("satid", "hour", F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("fixes"))
               .select("satid", "hour", "fixes"))

@@ -111,7 +111,7 @@ def test_streams_that_need_a_satellite_parse_records_once(spark):
     recs = spark.read.parquet(f"{folder('odd')}/feed_messages.parquet")
     every = envelopes.flatten_positions(recs)
     once = _plan(every).count("from_json")
-    for found in (sjobs.newest_per_satellite(every),):
+    for found in (sjobs.newest_per_satellite(every), sjobs.with_event_time(recs)):
         assert _plan(found).count("from_json") == once
     known = envelopes.with_satellite_and_time(every)
     assert_same_rows(spark_rows(known), spark_rows(every.where("satid is not null and timestamp is not null")))
