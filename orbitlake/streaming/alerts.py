@@ -55,8 +55,9 @@ def orbit_alerts(records: DataFrame, norms: DataFrame, sigmas: float = SIGMAS) -
     the lowest altitude. NULL and NaN raise no alert, nor do satellites without norms.
     """
     e = F.col("_env")
-    parsed = envelopes.with_parsed(records).where(F.size(e["positions"]) > 0).select(
-        "offset", e["info"]["satid"].alias("satid"), _measured_fixes(e["positions"]).alias("all"))
+    # As a row of its own, what is parsed stays below all filters; they would parse each record once more.
+    parsed = envelopes.with_parsed(records).select("offset", F.inline_outer(F.array(F.struct(
+        e["info"]["satid"].alias("satid"), _measured_fixes(e["positions"]).alias("all"))))).where(F.size("all") > 0)
     # The norms are one row per satellite; Spark sends them to all tasks when they are small.
     judged = parsed.join(norms, F.col("satid") == F.col("norm_satid"))
     off = lambda f: F.abs(f["speed"] - F.col("mean_speed"))

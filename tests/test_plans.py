@@ -107,11 +107,12 @@ def test_sound_records_are_parsed_once(spark):
 
 
 def test_streams_that_need_a_satellite_parse_records_once(spark):
-    from orbitlake.streaming import jobs as sjobs
+    from orbitlake.streaming import alerts, jobs as sjobs
     recs = spark.read.parquet(f"{folder('odd')}/feed_messages.parquet")
     every = envelopes.flatten_positions(recs)
+    norms = alerts.orbit_norms(q._archive(spark, folder("odd")))
     once = _plan(every).count("from_json")
-    for found in (sjobs.newest_per_satellite(every), sjobs.with_event_time(recs)):
+    for found in (sjobs.newest_per_satellite(every), sjobs.with_event_time(recs), alerts.orbit_alerts(recs, norms)):
         assert _plan(found).count("from_json") == once
     known = envelopes.with_satellite_and_time(every)
     assert_same_rows(spark_rows(known), spark_rows(every.where("satid is not null and timestamp is not null")))
